@@ -15,18 +15,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from peerscope.functions.timeutil import epoch_us
+
 # Rows of one key that share a block: line positions per block.
 LINE_BLOCK = 65536
 
 _UNBOUNDED = Window.unboundedPreceding
 
 
-def epoch_us(ts: Column | str) -> Column:
-    """Microseconds since 1970-01-01 of a TIMESTAMP_NTZ value, with no time-zone step."""
-    col = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), col)
-
-
 def line_block(pos: str = "line_pos", size: int = LINE_BLOCK) -> Column:
     return F.floor(F.col(pos) / F.lit(size))
 

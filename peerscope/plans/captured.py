@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from peerscope.functions.layout import time_of_day_ms
+from peerscope.functions.layout import strip_cr, time_of_day_ms
+from peerscope.functions.timeutil import epoch_us
+from peerscope.operators.core import parsed_columns
 from peerscope.functions.levels import ERROR_LEVELS, at_or_above, threshold_rank
-from peerscope.operators.sequence import previous_match, running_sum, line_block
+from peerscope.operators.sequence import line_block, previous_match, row_numbers, running_sum, time_block
 from peerscope.plans.common import (
     caused_by_name,
     classpath_line,
@@ -182,8 +184,6 @@ def classpath_jar_drift(spark: SparkSession, root: str) -> DataFrame:
 def capture_validation(spark: SparkSession, root: str) -> DataFrame:
     """Per captured run: classpath first, line endings as launched, share of unparsed lines, restarts."""
     raw = tables.peer_lines(spark, root)
-    from peerscope.operators.core import parsed_columns
-
     d = raw.select(
         "run_id",
         "line_pos",
@@ -222,8 +222,6 @@ def capture_validation(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_line_collapse(spark: SparkSession, root: str) -> DataFrame:
     """Stretches of two or more identical consecutive lines of a capture, one row each."""
-    from peerscope.functions.layout import strip_cr
-
     lines = tables.peer_lines(spark, root).select("run_id", "line_pos", "peer_id", strip_cr("line").alias("line"))
     prev = previous_match(lines, ["run_id"], "line_pos", ["line"], F.lit(True))
     starts = prev.withColumn(
@@ -264,8 +262,6 @@ def dated_records(spark: SparkSession, root: str) -> DataFrame:
     of day is more than 12 hours earlier than the previous record's (the run
     start's time of day precedes the first record).
     """
-    from peerscope.operators.sequence import epoch_us
-
     rec = record_lines(spark, root).select(
         "run_id", "line_pos", "peer_id", "level", "time_of_day", "thread", "logger", "line_no", "message"
     )
@@ -291,8 +287,6 @@ def dated_records(spark: SparkSession, root: str) -> DataFrame:
 
 def captured_timeline_merge(spark: SparkSession, root: str) -> DataFrame:
     """Dated record lines of all peers of each ensemble in one numbered order."""
-    from peerscope.operators.sequence import row_numbers, time_block
-
     hosts = small(tables.peer_hosts(spark, root).select("peer_id", "ensemble"))
     dated = dated_records(spark, root).join(hosts, "peer_id")
     numbered = row_numbers(
