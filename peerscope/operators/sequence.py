@@ -97,31 +97,27 @@ def row_numbers(df: DataFrame, group: Sequence[str], order: Sequence[str], out:
     return running_sum(df, group, order, F.lit(1).cast("long"), out, block)
 
 
-def gap_sessions(
-    df: DataFrame,
-    group: Sequence[str],
-    ts: str,
-    gap_us: int,
-    measures: dict[str, Column] | None = None,
-    merges: dict[str, str] | None = None,
+def bucket_summaries(
+    df: DataFrame, group: Sequence[str], ts: str, gap_us: int, measures: dict[str, Column] | None = None
 ) -> DataFrame:
-    """Sessions per ``group``: a new one starts when ``ts`` is more than ``gap_us`` after the previous row's.
+    """One row per (group, gap-wide time bucket): ``_bucket``, least ``_lo`` and greatest ``_hi`` ts, measures."""
+    measures = measures or {}
+    return df.groupBy(*group, time_block(ts, gap_us).alias("_bucket")).agg(
+        F.min(ts).alias("_lo"), F.max(ts).alias("_hi"), *[c.alias(n) for n, c in measures.items()]
+    )
 
-    Rows are first bucketed into spans of ``gap_us``; two rows in one bucket are
-    less than the gap apart, so splits only fall between buckets. The ordered
-    pass then runs over one summary row per (group, bucket).
 
-    ``measures`` are per-bucket aggregate columns; ``merges`` says how each one
-    combines across the buckets of a session: 'sum', 'min', 'max' or 'union'
-    (arrays: distinct union, sorted). Returns ``group``, ``session_start``,
-    ``session_end`` and the merged measures.
+def sessions_from_buckets(
+    buckets: DataFrame, group: Sequence[str], gap_us: int, merges: dict[str, str] | None = None
+) -> DataFrame:
+    """Cut bucket summaries into sessions; see :func:`gap_sessions`.
+
+    ``merges`` names every measure column and how it combines across the
+    buckets of a session: 'sum', 'min', 'max' or 'union' (arrays: distinct
+    union, sorted).
     """
     group = list(group)
-    measures = measures or {}
     merges = merges or {}
-    buckets = df.groupBy(*group, time_block(ts, gap_us).alias("_bucket")).agg(
-        F.min(ts).alias("_lo"), F.max(ts).alias("_hi"), *[c.alias(n) for n, c in measures.items()]
-    )
     w = Window.partitionBy(*group).orderBy("_bucket")
     prev_hi = F.lag("_hi").over(w)
     starts = buckets.withColumn(
@@ -130,7 +126,7 @@ def gap_sessions(
     ).withColumn("_session", F.sum("_new").over(w.rowsBetween(_UNBOUNDED, 0)))
 
     def merge(name: str) -> Column:
-        how = merges.get(name, "sum")
+        how = merges[name]
         if how == "sum":
             return F.sum(name)
         if how == "min":
@@ -144,5 +140,29 @@ def gap_sessions(
     return starts.groupBy(*group, "_session").agg(
         F.min("_lo").alias("session_start"),
         F.max("_hi").alias("session_end"),
-        *[merge(n).alias(n) for n in measures],
+        *[merge(n).alias(n) for n in merges],
     ).drop("_session")
+
+
+def gap_sessions(
+    df: DataFrame,
+    group: Sequence[str],
+    ts: str,
+    gap_us: int,
+    measures: dict[str, Column] | None = None,
+    merges: dict[str, str] | None = None,
+) -> DataFrame:
+    """Sessions per ``group``: a new one starts when ``ts`` is more than ``gap_us`` after the previous row's.
+
+    Rows are first bucketed into spans of ``gap_us``; two rows in one bucket are
+    less than the gap apart, so splits only fall between buckets. The ordered
+    pass then runs over one summary row per (group, bucket), whose count
+    follows the time span, not the row count, so a hot key costs nothing extra.
+
+    ``measures`` are per-bucket aggregate columns, merged per ``merges``
+    (default 'sum'). Returns ``group``, ``session_start``, ``session_end`` and
+    the merged measures.
+    """
+    measures = measures or {}
+    merges = {n: (merges or {}).get(n, "sum") for n in measures}
+    return sessions_from_buckets(bucket_summaries(df, group, ts, gap_us, measures), group, gap_us, merges)

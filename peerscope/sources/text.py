@@ -7,7 +7,7 @@ as LF ones and a lone CR inside a line never splits it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,3 +49,41 @@ def log_read(spark: SparkSession, path: str) -> DataFrame:
     """All peers' output as one table ``(peer_id, line)``; LF or CRLF files, no trailing CR."""
     df = read_text_folder(spark, path)
     return df.select("peer_id", strip_cr(F.col("value")).alias("line"))
+
+
+def read_captures(spark: SparkSession, path: str) -> DataFrame:
+    """Captured stdout stored one file per run under ``peer_id=<n>/run_id=<r>/``.
+
+    Returns ``run_id, peer_id, line_pos, line`` with ``line_pos`` the 1-based
+    position of the line in its file and one trailing CR removed.
+
+    A text scan gives no line numbers, so positions are rebuilt from file
+    offsets: each scan split (file, block start) yields its lines in file
+    order, a row number inside the split gives the local position, and a
+    running count over the splits of a file gives the offset. Every window
+    covers one split (bounded by ``spark.sql.files.maxPartitionBytes``), so a
+    huge capture is numbered by many tasks.
+    """
+    parts = T.StructType(
+        [T.StructField("peer_id", T.IntegerType()), T.StructField("run_id", T.LongType())]
+    )
+    raw = read_text_folder(spark, path, parts).select(
+        "peer_id",
+        "run_id",
+        "value",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_seq"),
+    )
+    local = raw.withColumn("_n", F.row_number().over(Window.partitionBy("_file", "_split").orderBy("_seq")))
+    sizes = raw.groupBy("_file", "_split").agg(F.count(F.lit(1)).alias("_cnt"))
+    before = F.sum("_cnt").over(
+        Window.partitionBy("_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    offsets = sizes.select("_file", "_split", F.coalesce(before, F.lit(0)).alias("_off"))
+    return local.join(offsets, ["_file", "_split"]).select(
+        "run_id",
+        "peer_id",
+        (F.col("_off") + F.col("_n")).cast("int").alias("line_pos"),
+        strip_cr(F.col("value")).alias("line"),
+    )
