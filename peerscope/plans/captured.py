@@ -11,6 +11,8 @@ from peerscope.operators.core import parsed_columns
 from peerscope.functions.levels import ERROR_LEVELS, at_or_above, threshold_rank
 from peerscope.operators.sequence import line_block, previous_match, row_numbers, running_sum, time_block
 from peerscope.plans.common import (
+    EXCEPTION_HEAD_SQL,
+    PARSED_LINES_SQL,
     caused_by_name,
     classpath_line,
     exception_head,
@@ -380,3 +382,191 @@ def stack_signature_counts(spark: SparkSession, root: str) -> DataFrame:
         F.col("_ex.record_pos").alias("example_line_pos"),
     )
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs above, used by the tests.
+# ---------------------------------------------------------------------------
+
+_P = f"({PARSED_LINES_SQL})"
+_ERR = "('ERROR', 'FATAL')"
+
+PARSED_LINES_RESULT_SQL = f"SELECT * FROM {_P}"
+
+LEVEL_COUNTS_PER_PEER_SQL = f"""
+SELECT peer_id, level, count(*) AS n_lines FROM {_P} WHERE parsed GROUP BY peer_id, level
+"""
+
+NOISIEST_THREADS_SQL = f"""
+SELECT peer_id, CAST(rk AS INTEGER) AS rank, thread, n_lines FROM (
+  SELECT peer_id, thread, n_lines,
+         row_number() OVER (PARTITION BY peer_id ORDER BY n_lines DESC, thread) AS rk
+  FROM (SELECT peer_id, thread, count(*) AS n_lines FROM {_P} WHERE parsed GROUP BY peer_id, thread)
+) WHERE rk <= 3
+"""
+
+FIRST_ERROR_PER_RUN_SQL = f"""
+SELECT run_id, peer_id, line_pos, level, time_of_day, thread, logger, message FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY line_pos) AS rn
+  FROM {_P} WHERE parsed AND level IN {_ERR}
+) WHERE rn = 1
+"""
+
+RUN_SUMMARY_SQL = f"""
+SELECT s.run_id, r.peer_id, n_lines, n_records, n_errors, n_lines - n_records AS n_unparsed,
+       first_time, last_time, r.exit_code
+FROM (
+  SELECT run_id, count(*) AS n_lines,
+         count(*) FILTER (WHERE parsed) AS n_records,
+         count(*) FILTER (WHERE parsed AND level IN {_ERR}) AS n_errors,
+         arg_min(time_of_day, line_pos) FILTER (WHERE parsed) AS first_time,
+         arg_max(time_of_day, line_pos) FILTER (WHERE parsed) AS last_time
+  FROM {_P} GROUP BY run_id
+) s JOIN peer_runs r USING (run_id)
+"""
+
+QUERY_LOGS_AT_LEVEL_SQL = f"""
+SELECT run_id, line_pos, peer_id, level, time_of_day, thread, logger, line_no, message
+FROM {_P} WHERE parsed AND level IN ('INFO', 'WARN', 'ERROR', 'FATAL')
+"""
+
+_KIND_SQL = f"""
+CASE WHEN regexp_matches(line, '^\\s*$') THEN 'blank'
+     WHEN (starts_with(line, ';') AND suffix(line, ';conf')) OR contains(line, ';lib\\') THEN 'classpath'
+     WHEN starts_with(line, chr(9) || 'at ') OR starts_with(line, chr(9) || '... ') THEN 'frame'
+     WHEN starts_with(line, 'Caused by: ') OR ({EXCEPTION_HEAD_SQL}) IS NOT NULL THEN 'exception'
+     WHEN starts_with(line, '[') THEN 'header'
+     ELSE 'other' END
+"""
+
+UNPARSED_LINE_KINDS_SQL = f"""
+SELECT peer_id, kind, count(*) AS n_lines
+FROM (SELECT peer_id, {_KIND_SQL} AS kind FROM {_P} WHERE NOT parsed)
+GROUP BY peer_id, kind
+"""
+
+_CP_SQL = f"""
+SELECT run_id, line_pos, peer_id, list_filter(string_split(line, ';'), lambda x: x <> '') AS entries
+FROM {_P} WHERE suffix(line, ';conf') AND NOT parsed
+"""
+
+CLASSPATH_ENTRIES_SQL = f"""
+SELECT run_id, line_pos, peer_id, entries,
+  CAST(len(list_filter(entries, lambda x: suffix(lower(x), '.jar'))) AS INTEGER) AS n_jars,
+  list_transform(list_filter(entries, lambda x: suffix(lower(x), '.jar')), lambda x: string_split(x, '\\')[-1]) AS jars
+FROM ({_CP_SQL})
+"""
+
+CLASSPATH_JAR_DRIFT_SQL = f"""
+WITH cp AS (SELECT c.*, h.ensemble FROM ({CLASSPATH_ENTRIES_SQL}) c JOIN peer_hosts h USING (peer_id)),
+totals AS (SELECT ensemble, count(DISTINCT peer_id) AS n_peers_total FROM cp GROUP BY ensemble),
+pj AS (SELECT DISTINCT ensemble, peer_id, unnest(jars) AS jar FROM cp)
+SELECT pj.ensemble, jar, count(DISTINCT peer_id) AS n_peers, n_peers_total
+FROM pj JOIN totals USING (ensemble)
+GROUP BY pj.ensemble, jar, n_peers_total
+HAVING count(DISTINCT peer_id) < n_peers_total
+"""
+
+CAPTURE_VALIDATION_SQL = f"""
+WITH l AS (
+  SELECT p.run_id, p.line_pos, p.peer_id, p.parsed, suffix(r.line, chr(13)) AS has_cr,
+         suffix(p.line, ';conf') AND NOT p.parsed AS cp
+  FROM {_P} p JOIN peer_lines r USING (run_id, line_pos)
+), s AS (
+  SELECT run_id, min(peer_id) AS peer_id, count(*) AS n_lines,
+         count(*) FILTER (WHERE has_cr) AS n_cr,
+         count(*) FILTER (WHERE NOT parsed) AS n_unparsed,
+         bool_or(cp) FILTER (WHERE line_pos = 1) AS first_cp,
+         count(*) FILTER (WHERE line_pos > 1 AND cp) AS n_restarts,
+         count(*) FILTER (WHERE NOT has_cr AND line_pos < (SELECT max(line_pos) FROM peer_lines x WHERE x.run_id = l.run_id)) AS n_bad
+  FROM l GROUP BY run_id
+)
+SELECT s.run_id, s.peer_id, coalesce(first_cp, false) AS starts_with_classpath, n_cr,
+  CASE WHEN r.line_sep = 'LF' THEN n_cr = 0 WHEN r.line_sep = 'CRLF' THEN n_bad = 0 ELSE false END AS endings_ok,
+  CAST(n_unparsed AS DOUBLE) / n_lines AS unparsed_share, n_restarts
+FROM s LEFT JOIN peer_runs r USING (run_id)
+"""
+
+REPEATED_LINE_COLLAPSE_SQL = """
+WITH l AS (SELECT run_id, line_pos, peer_id, regexp_replace(line, '\\r$', '') AS line FROM peer_lines),
+f AS (SELECT *, CASE WHEN lag(line) OVER w IS DISTINCT FROM line THEN 1 ELSE 0 END AS st
+      FROM l WINDOW w AS (PARTITION BY run_id ORDER BY line_pos)),
+g AS (SELECT *, sum(st) OVER (PARTITION BY run_id ORDER BY line_pos ROWS UNBOUNDED PRECEDING) AS grp FROM f)
+SELECT run_id, min(line_pos) AS first_pos, min(peer_id) AS peer_id, any_value(line) AS line,
+       CAST(count(*) AS INTEGER) AS n_repeats
+FROM g GROUP BY run_id, grp HAVING count(*) >= 2
+"""
+
+_MS = (
+    "(CAST(substr({t}, 1, 2) AS BIGINT) * 3600000 + CAST(substr({t}, 4, 2) AS BIGINT) * 60000"
+    " + CAST(substr({t}, 7, 2) AS BIGINT) * 1000 + CAST(substr({t}, 10, 3) AS BIGINT))"
+)
+
+OUT_OF_ORDER_LINES_SQL = f"""
+SELECT run_id, line_pos, peer_id, time_of_day, prev_time_of_day,
+       {_MS.format(t='prev_time_of_day')} - {_MS.format(t='time_of_day')} AS back_ms
+FROM (SELECT run_id, line_pos, peer_id, time_of_day,
+             lag(time_of_day) OVER (PARTITION BY run_id ORDER BY line_pos) AS prev_time_of_day
+      FROM {_P} WHERE parsed)
+WHERE {_MS.format(t='prev_time_of_day')} - {_MS.format(t='time_of_day')} BETWEEN 1 AND 43200000
+"""
+
+DATED_RECORDS_SQL = f"""
+WITH r AS (
+  SELECT p.*, {_MS.format(t='time_of_day')} * 1000 AS tod_us, pr.started_at
+  FROM {_P} p JOIN peer_runs pr USING (run_id) WHERE parsed
+), w AS (
+  SELECT *, CASE WHEN coalesce(lag(tod_us) OVER (PARTITION BY run_id ORDER BY line_pos),
+                               epoch_us(started_at) - epoch_us(date_trunc('day', started_at)))
+                      - tod_us > 43200000000 THEN 1 ELSE 0 END AS wrap
+  FROM r
+), d AS (
+  SELECT *, sum(wrap) OVER (PARTITION BY run_id ORDER BY line_pos ROWS UNBOUNDED PRECEDING) AS day_no FROM w
+)
+SELECT run_id, line_pos, peer_id,
+       date_trunc('day', started_at) + to_microseconds(CAST(day_no AS BIGINT) * 86400000000 + tod_us) AS ts,
+       level, thread, logger, line_no, message
+FROM d
+"""
+
+CAPTURED_TIMELINE_MERGE_SQL = f"""
+SELECT h.ensemble, row_number() OVER (PARTITION BY h.ensemble ORDER BY ts, d.peer_id, run_id, line_pos) AS seq,
+       ts, d.peer_id, run_id, line_pos, level, message
+FROM ({DATED_RECORDS_SQL}) d JOIN peer_hosts h USING (peer_id)
+"""
+
+_BLOCKS_SQL = f"""
+WITH p AS (SELECT *, parsed OR (suffix(line, ';conf') AND NOT parsed) AS anchor FROM {_P}),
+a AS (SELECT *, max(CASE WHEN anchor THEN line_pos END) OVER (
+        PARTITION BY run_id ORDER BY line_pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS apos
+      FROM p)
+SELECT a.run_id, a.apos AS record_pos, a.peer_id, r.level, a.line_pos AS pos, a.line
+FROM a JOIN p r ON r.run_id = a.run_id AND r.line_pos = a.apos
+WHERE NOT a.anchor AND r.parsed
+"""
+
+_CAUSE_SQL = "CASE WHEN starts_with(line, 'Caused by: ') THEN split_part(substr(line, 12), ': ', 1) END"
+
+STACK_TRACE_GROUPING_SQL = f"""
+SELECT run_id, record_pos AS line_pos, min(peer_id) AS peer_id, any_value(level) AS level,
+       CAST(count(*) AS INTEGER) AS n_extra, list(line ORDER BY pos) AS extra,
+       arg_min({EXCEPTION_HEAD_SQL}, pos) FILTER (WHERE ({EXCEPTION_HEAD_SQL}) IS NOT NULL) AS exception,
+       arg_max({_CAUSE_SQL}, pos) FILTER (WHERE ({_CAUSE_SQL}) IS NOT NULL) AS root_cause
+FROM ({_BLOCKS_SQL}) GROUP BY run_id, record_pos
+"""
+
+TOP_EXCEPTION_CLASSES_SQL = f"""
+SELECT exception, count(*) AS n_records, count(DISTINCT run_id) AS n_runs, count(DISTINCT peer_id) AS n_peers
+FROM ({STACK_TRACE_GROUPING_SQL}) WHERE exception IS NOT NULL GROUP BY exception
+"""
+
+STACK_SIGNATURE_COUNTS_SQL = f"""
+SELECT signature, count(*) AS n_blocks, arg_min(run_id, (run_id, record_pos)) AS example_run_id,
+       arg_min(record_pos, (run_id, record_pos)) AS example_line_pos
+FROM (
+  SELECT run_id, record_pos,
+         list(regexp_replace(substr(line, 5), ':[0-9]+\\)', ')', 'g') ORDER BY pos) AS signature
+  FROM ({_BLOCKS_SQL}) WHERE starts_with(line, chr(9) || 'at ')
+  GROUP BY run_id, record_pos
+) GROUP BY signature
+"""

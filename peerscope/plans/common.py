@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerscope.functions.layout import CLASSPATH_SUFFIX
+from peerscope.functions.layout import CLASSPATH_SUFFIX, RECORD_LINE_PATTERN
 from peerscope.operators.core import log_parse
 from peerscope.sources import tables
 
@@ -56,3 +56,52 @@ def caused_by_name(line: Column) -> Column:
 
 def classpath_line(clean: Column, parsed: Column) -> Column:
     return clean.endswith(CLASSPATH_SUFFIX) & ~parsed
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the tables registered as views under
+# their names. Tests run it next to the Spark jobs; it states each result
+# directly with whole-partition windows and joins.
+# ---------------------------------------------------------------------------
+
+_RE = RECORD_LINE_PATTERN
+
+# peer_lines with one trailing CR removed, the record flag and the six fields.
+PARSED_LINES_SQL = f"""
+SELECT run_id, line_pos, peer_id, line, parsed,
+  CASE WHEN parsed THEN rtrim(regexp_extract(line, '{_RE}', 1)) END AS level,
+  CASE WHEN parsed THEN regexp_extract(line, '{_RE}', 2) END AS time_of_day,
+  CASE WHEN parsed THEN regexp_extract(line, '{_RE}', 3) END AS thread,
+  CASE WHEN parsed THEN regexp_extract(line, '{_RE}', 4) END AS logger,
+  CASE WHEN parsed THEN TRY_CAST(regexp_extract(line, '{_RE}', 5) AS INTEGER) END AS line_no,
+  CASE WHEN parsed THEN regexp_extract(line, '{_RE}', 6) END AS message
+FROM (
+  SELECT run_id, line_pos, peer_id, l AS line, regexp_matches(l, '{_RE}') AS parsed
+  FROM (SELECT run_id, line_pos, peer_id, regexp_replace(line, '\\r$', '') AS l FROM peer_lines)
+)
+"""
+
+# One row per event_id: copies differ only in ingest_ts, the earliest is kept.
+DISTINCT_EVENTS_SQL = """
+SELECT event_id, any_value(peer_id) AS peer_id, any_value(run_id) AS run_id, any_value(ts) AS ts,
+  any_value(level) AS level, any_value(thread) AS thread, any_value(logger) AS logger,
+  any_value(line_no) AS line_no, any_value(message) AS message, min(ingest_ts) AS ingest_ts
+FROM log_events GROUP BY event_id
+"""
+
+# The console layout as a SQL expression over level, ts, thread, logger, line_no, message.
+RENDER_SQL = (
+    "('[' || coalesce(level, '') || repeat(' ', greatest(0, 5 - length(coalesce(level, '')))) || ']'"
+    " || strftime(ts, '%H:%M:%S,%g') || ', [' || coalesce(thread, '') || ':'"
+    " || coalesce(string_split(logger, '.')[-1], '') || '@' || coalesce(CAST(line_no AS VARCHAR), '?')"
+    " || '], ' || coalesce(message, ''))"
+)
+
+TEMPLATE_SQL = (
+    "regexp_replace(regexp_replace(message, '0x[0-9a-fA-F]+', '<hex>', 'g'), '[0-9]+', '<num>', 'g')"
+)
+
+EXCEPTION_HEAD_SQL = (
+    f"CASE WHEN regexp_matches(split_part(line, ': ', 1), '^{EXCEPTION_NAME}$') "
+    "THEN split_part(line, ': ', 1) END"
+)

@@ -6,13 +6,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from peerscope.functions.layout import render_line
 from peerscope.functions.levels import LEVELS, at_or_above, threshold_rank
 from peerscope.operators.core import distinct_events, log_format, log_parse
 from peerscope.schema import PARSED_COLUMNS
+from peerscope.session import fresh_dir
+from peerscope.plans.captured import dated_records
 from peerscope.sources import tables
-from peerscope.sources.text import log_read, log_write, read_text_folder
+from peerscope.sources.text import log_read, log_write as write_lines, read_captures, read_text_folder
 
 _RENDER_COLS = ["peer_id", "ts", "level", "thread", "logger", "line_no", "message"]
 
@@ -38,7 +41,7 @@ def invalid_level_events(events: DataFrame) -> DataFrame:
     return bad.dropDuplicates(["event_id"])
 
 
-def export_peer_logs(events: DataFrame, path: str, min_level: str = "INFO", overwrite: bool = False) -> ExportResult:
+def write_peer_logs(events: DataFrame, path: str, min_level: str = "INFO", overwrite: bool = False) -> ExportResult:
     """Write rendered lines as UTF-8 text under ``<path>/peer_id=<n>/`` and set invalid-level events aside.
 
     Refuses an existing target unless ``overwrite``. Quarantined events go to
@@ -46,7 +49,7 @@ def export_peer_logs(events: DataFrame, path: str, min_level: str = "INFO", over
     """
     mode = "overwrite" if overwrite else "errorifexists"
     lines = export_lines(events, min_level).select("peer_id", "line")
-    log_write(lines, path, mode=mode)
+    write_lines(lines, path, mode=mode)
     quarantine = f"{path.rstrip('/')}/_quarantine"
     bad = invalid_level_events(events)
     bad.write.mode("overwrite").parquet(quarantine)
@@ -54,7 +57,7 @@ def export_peer_logs(events: DataFrame, path: str, min_level: str = "INFO", over
     return ExportResult(lines, path, quarantine, n_bad)
 
 
-def export_peer_logs_by_day(events: DataFrame, path: str, min_level: str = "INFO") -> DataFrame:
+def write_peer_logs_by_day(events: DataFrame, path: str, min_level: str = "INFO") -> DataFrame:
     """Write rendered lines under ``<path>/peer_id=<n>/day=<date>/``, replacing only the days written.
 
     Dynamic partition overwrite keeps every day folder the input does not touch.
@@ -71,15 +74,13 @@ def export_peer_logs_by_day(events: DataFrame, path: str, min_level: str = "INFO
 
 
 def read_by_day(spark: SparkSession, path: str) -> DataFrame:
-    from pyspark.sql import types as T
-
     parts = T.StructType([T.StructField("peer_id", T.IntegerType()), T.StructField("day", T.DateType())])
     return read_text_folder(spark, path, parts).select("peer_id", "day", F.col("value").alias("line"))
 
 
 def write_rendered(events: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Render every row of ``events`` and write the lines per peer (no filter, copies kept)."""
-    log_write(log_format(events), path, mode=mode)
+    write_lines(log_format(events), path, mode=mode)
 
 
 def ingest_table(parsed: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
@@ -94,8 +95,6 @@ def ingest_captures(spark: SparkSession, text_path: str, table_path: str, mode:
 
     Returns the per-peer count of unparsed lines; the table is at ``table_path``.
     """
-    from peerscope.sources.text import read_captures
-
     parsed = log_parse(read_captures(spark, text_path), keep=["run_id", "line_pos", "peer_id"])
     return ingest_table(parsed, table_path, mode)
 
@@ -110,12 +109,28 @@ def lines_from_folder(spark: SparkSession, path: str) -> DataFrame:
 
 def rebuild_records_table(spark: SparkSession, root: str, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write the dated records rebuilt from captured output, partitioned by peer, and read them back."""
-    from peerscope.plans.captured import dated_records
-
     dated_records(spark, root).write.mode(mode).partitionBy("peer_id").parquet(path)
     back = spark.read.parquet(path)
     return back.select("run_id", "line_pos", "peer_id", "ts", "level", "thread", "logger", "line_no", "message")
 
 
-def peer_lines_table(spark: SparkSession, root: str) -> DataFrame:
-    return tables.peer_lines(spark, root)
+def export_peer_logs(spark: SparkSession, root: str, out: str | None = None, min_level: str = "INFO") -> DataFrame:
+    """Export the collector table's lines to ``out`` (default: a fresh work folder); one row per kept event."""
+    path = out or fresh_dir(spark, "export")
+    return write_peer_logs(tables.log_events(spark, root), path, min_level).lines
+
+
+def export_peer_logs_by_day(spark: SparkSession, root: str, out: str | None = None, min_level: str = "INFO") -> DataFrame:
+    path = out or fresh_dir(spark, "export-by-day")
+    return write_peer_logs_by_day(tables.log_events(spark, root), path, min_level)
+
+
+def log_write(spark: SparkSession, root: str, mode: str = "errorifexists", out: str | None = None) -> DataFrame:
+    """Render every collector row, write the lines per peer with ``mode`` and read the files back."""
+    path = out or fresh_dir(spark, "rendered")
+    write_rendered(tables.log_events(spark, root), path, mode)
+    return read_text_folder(spark, path).select("peer_id", F.col("value").alias("line"))
+
+
+def rebuild_records_from_output(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return rebuild_records_table(spark, root, out or fresh_dir(spark, "rebuilt"))
