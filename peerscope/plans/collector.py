@@ -26,6 +26,8 @@ from peerscope.functions.templates import message_template
 from peerscope.functions.timeutil import DAY_US, HOUR_US, MINUTE_US, diff_us, floor_ts
 from peerscope.operators.core import distinct_events, log_format, log_level_filter
 from peerscope.operators.sequence import gap_sessions, previous_match, running_sum, time_block
+from peerscope.plans.common import DISTINCT_EVENTS_SQL, RENDER_SQL, TEMPLATE_SQL
+from peerscope.functions.layout import RECORD_LINE_PATTERN
 from peerscope.sources import tables
 
 LATE_LIMIT_US = HOUR_US
@@ -349,3 +351,159 @@ def heavy_hitter_templates_approx(spark: SparkSession, root: str, support: float
     counts = t.groupBy("template").agg(F.count(F.lit(1)).alias("est_count"))
     total = t.select(F.count(F.lit(1))).scalar()
     return counts.where(F.col("est_count") >= F.lit(0.75 * support) * total).select("template", "est_count")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs above, used by the tests.
+# ---------------------------------------------------------------------------
+
+_EV = f"({DISTINCT_EVENTS_SQL})"
+_VALID = "('TRACE', 'DEBUG', 'INFO', 'WARN', 'ERROR', 'FATAL')"
+_INFO_UP = "('INFO', 'WARN', 'ERROR', 'FATAL')"
+_RANK = (
+    "CASE level WHEN 'TRACE' THEN 1 WHEN 'DEBUG' THEN 2 WHEN 'INFO' THEN 3 "
+    "WHEN 'WARN' THEN 4 WHEN 'ERROR' THEN 5 WHEN 'FATAL' THEN 6 END"
+)
+
+LEVEL_FILTER_SQL = f"SELECT * FROM log_events WHERE level IN {_INFO_UP}"
+
+RENDERED_LINES_SQL = f"SELECT event_id, peer_id, {RENDER_SQL} AS line FROM log_events"
+
+ERRORS_PER_PEER_HOUR_SQL = f"""
+SELECT peer_id, date_trunc('hour', ts) AS hour,
+       count(*) FILTER (WHERE level = 'ERROR') AS n_error, count(*) FILTER (WHERE level = 'FATAL') AS n_fatal
+FROM {_EV} WHERE level IN ('ERROR', 'FATAL') GROUP BY peer_id, date_trunc('hour', ts)
+"""
+
+TOP_LOGGERS_BY_VOLUME_SQL = f"""
+SELECT CAST(rk AS INTEGER) AS rank, logger, n_events FROM (
+  SELECT logger, n_events, row_number() OVER (ORDER BY n_events DESC, logger) AS rk
+  FROM (SELECT logger, count(*) AS n_events FROM {_EV} GROUP BY logger)
+) WHERE rk <= 10
+"""
+
+LEVEL_MIX_BY_LOGGER_SQL = f"""
+SELECT logger, level, n_events, CAST(n_events AS DOUBLE) / sum(n_events) OVER (PARTITION BY logger) AS share
+FROM (SELECT logger, level, count(*) AS n_events FROM {_EV} WHERE level IN {_VALID} GROUP BY logger, level)
+"""
+
+DAILY_VOLUME_PER_PEER_SQL = f"""
+SELECT peer_id, CAST(ts AS DATE) AS day, count(*) AS n_lines, CAST(sum(strlen({RENDER_SQL}) + 1) AS BIGINT) AS n_bytes
+FROM {_EV} WHERE level IN {_INFO_UP} GROUP BY peer_id, CAST(ts AS DATE)
+"""
+
+MESSAGE_TEMPLATES_SQL = f"""
+SELECT {TEMPLATE_SQL} AS template, count(*) AS n_events, count(DISTINCT peer_id) AS n_peers,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM {_EV} WHERE message IS NOT NULL GROUP BY template
+"""
+
+RARE_TEMPLATES_SQL = f"""
+SELECT {TEMPLATE_SQL} AS template, count(*) AS n_events, min(event_id) AS example_event_id,
+       list_sort(list(DISTINCT peer_id)) AS peers
+FROM {_EV} WHERE message IS NOT NULL GROUP BY template HAVING count(*) <= 2
+"""
+
+THRESHOLD_VOLUME_WHATIF_SQL = f"""
+WITH ev AS (SELECT peer_id, CAST(ts AS DATE) AS day, {_RANK} AS rk, strlen({RENDER_SQL}) + 1 AS sz
+            FROM {_EV} WHERE level IN {_VALID}),
+days AS (SELECT DISTINCT peer_id, day FROM ev),
+t(min_level, trk) AS (VALUES ('ALL', 0), ('TRACE', 1), ('DEBUG', 2), ('INFO', 3), ('WARN', 4),
+                             ('ERROR', 5), ('FATAL', 6), ('OFF', 7))
+SELECT d.peer_id, d.day, t.min_level,
+       (SELECT count(*) FROM ev WHERE ev.peer_id = d.peer_id AND ev.day = d.day AND ev.rk >= t.trk) AS n_lines,
+       (SELECT CAST(coalesce(sum(sz), 0) AS BIGINT) FROM ev
+         WHERE ev.peer_id = d.peer_id AND ev.day = d.day AND ev.rk >= t.trk) AS n_bytes
+FROM days d, t
+"""
+
+DUPLICATE_EVENT_REPORT_SQL = """
+SELECT event_id, min(peer_id) AS peer_id, count(*) AS n_rows, count(DISTINCT ingest_ts) AS n_arrivals,
+       min(ingest_ts) AS first_ingest, max(ingest_ts) AS last_ingest
+FROM log_events GROUP BY event_id HAVING count(*) > 1
+"""
+
+_LAGS = f"(SELECT *, date_diff('microsecond', ts, ingest_ts) AS lag_us FROM {_EV})"
+
+LATE_EVENT_REPORT_SQL = f"""
+SELECT peer_id, CAST(ts AS DATE) AS day, count(*) FILTER (WHERE lag_us > 3600000000) AS n_late,
+       count(*) AS n_events, max(lag_us) AS max_lag_us
+FROM {_LAGS} GROUP BY peer_id, CAST(ts AS DATE) HAVING count(*) FILTER (WHERE lag_us > 3600000000) > 0
+"""
+
+INGEST_LAG_PERCENTILES_SQL = f"""
+SELECT peer_id, any_value(n) AS n_events,
+       min(lag_us) FILTER (WHERE rn = CAST(ceil(0.5 * n) AS BIGINT)) AS p50_us,
+       min(lag_us) FILTER (WHERE rn = CAST(ceil(0.95 * n) AS BIGINT)) AS p95_us,
+       min(lag_us) FILTER (WHERE rn = CAST(ceil(0.99 * n) AS BIGINT)) AS p99_us,
+       max(lag_us) AS max_lag_us
+FROM (SELECT peer_id, lag_us, row_number() OVER (PARTITION BY peer_id ORDER BY lag_us) AS rn,
+             count(*) OVER (PARTITION BY peer_id) AS n FROM {_LAGS})
+GROUP BY peer_id
+"""
+
+SEARCH_MESSAGES_SQL = f"""
+SELECT event_id, peer_id, ts, level, logger, message FROM {_EV}
+WHERE message IS NOT NULL AND contains(lower(message), lower('expired'))
+"""
+
+MESSAGE_LENGTH_BY_LOGGER_SQL = f"""
+SELECT logger, count(*) AS n_events, count(*) FILTER (WHERE message IS NULL) AS n_null,
+       avg(length(message)) AS avg_chars, CAST(max(length(message)) AS INTEGER) AS max_chars
+FROM {_EV} GROUP BY logger
+"""
+
+INVALID_LEVEL_REPORT_SQL = f"""
+SELECT level AS raw_level, count(*) AS n_events,
+       CASE WHEN upper(trim(level)) IN {_VALID} THEN upper(trim(level)) END AS canonical
+FROM {_EV} WHERE level IS NULL OR level NOT IN {_VALID} GROUP BY level
+"""
+
+LOGGER_SHORT_NAME_COLLISIONS_SQL = f"""
+SELECT string_split(logger, '.')[-1] AS short_name, count(DISTINCT logger) AS n_loggers,
+       list_sort(list(DISTINCT logger)) AS loggers, count(*) AS n_events
+FROM {_EV} GROUP BY short_name HAVING count(DISTINCT logger) >= 2
+"""
+
+_RT_LINE = f"regexp_replace({RENDER_SQL}, '\\r$', '')"
+
+ROUND_TRIP_CHECK_SQL = f"""
+WITH r AS (SELECT *, {_RT_LINE} AS line FROM {_EV} WHERE level IN {_VALID}),
+p AS (SELECT *, regexp_matches(line, '{RECORD_LINE_PATTERN}') AS ok FROM r),
+f AS (SELECT event_id, ok,
+        CASE WHEN NOT ok OR rtrim(regexp_extract(line, '{RECORD_LINE_PATTERN}', 1)) IS DISTINCT FROM level THEN 'level' END AS c1,
+        CASE WHEN NOT ok OR regexp_extract(line, '{RECORD_LINE_PATTERN}', 2) IS DISTINCT FROM strftime(ts, '%H:%M:%S,%g') THEN 'time_of_day' END AS c2,
+        CASE WHEN NOT ok OR regexp_extract(line, '{RECORD_LINE_PATTERN}', 3) IS DISTINCT FROM thread THEN 'thread' END AS c3,
+        CASE WHEN NOT ok OR regexp_extract(line, '{RECORD_LINE_PATTERN}', 4) IS DISTINCT FROM string_split(logger, '.')[-1] THEN 'logger' END AS c4,
+        CASE WHEN NOT ok OR TRY_CAST(regexp_extract(line, '{RECORD_LINE_PATTERN}', 5) AS INTEGER) IS DISTINCT FROM line_no THEN 'line_no' END AS c5,
+        CASE WHEN NOT ok OR regexp_extract(line, '{RECORD_LINE_PATTERN}', 6) IS DISTINCT FROM coalesce(message, '') THEN 'message' END AS c6
+      FROM p)
+SELECT event_id, len(list_filter([c1, c2, c3, c4, c5, c6], lambda x: x IS NOT NULL)) = 0 AS ok,
+       list_filter([c1, c2, c3, c4, c5, c6], lambda x: x IS NOT NULL) AS mismatched
+FROM f
+"""
+
+SESSIONIZE_PEER_ACTIVITY_SQL = f"""
+WITH e AS (SELECT peer_id, ts, CASE WHEN lag(ts) OVER w IS NULL
+                  OR date_diff('microsecond', lag(ts) OVER w, ts) > 1800000000 THEN 1 ELSE 0 END AS st
+           FROM {_EV} WINDOW w AS (PARTITION BY peer_id ORDER BY ts)),
+g AS (SELECT *, sum(st) OVER (PARTITION BY peer_id ORDER BY ts, st DESC ROWS UNBOUNDED PRECEDING) AS s FROM e)
+SELECT peer_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS n_events FROM g GROUP BY peer_id, s
+"""
+
+PEER_SILENCE_GAPS_SQL = """
+SELECT run_id, peer_id, prev_ts AS gap_start, ts AS gap_end, date_diff('microsecond', prev_ts, ts) AS gap_us
+FROM (SELECT run_id, peer_id, ts, lag(ts) OVER (PARTITION BY run_id ORDER BY ts) AS prev_ts
+      FROM (SELECT run_id, ts, min(peer_id) AS peer_id FROM log_events WHERE run_id IS NOT NULL GROUP BY run_id, ts))
+WHERE date_diff('microsecond', prev_ts, ts) > 600000000
+"""
+
+ERROR_BURST_DETECTION_SQL = f"""
+WITH c AS (SELECT peer_id, time_bucket(INTERVAL 5 MINUTE, ts) AS window_start, count(*) AS n_errors
+           FROM {_EV} WHERE level IN ('ERROR', 'FATAL') GROUP BY ALL),
+b AS (SELECT peer_id, n_errors AS baseline FROM (
+        SELECT *, row_number() OVER (PARTITION BY peer_id ORDER BY n_errors) AS rn,
+               count(*) OVER (PARTITION BY peer_id) AS n FROM c) WHERE rn = CAST(ceil(n / 2.0) AS BIGINT))
+SELECT c.peer_id, window_start, n_errors, baseline FROM c JOIN b USING (peer_id)
+WHERE n_errors >= 10 AND n_errors > 3 * baseline
+"""

@@ -18,7 +18,7 @@ from peerscope.functions.properties import (
     property_value,
 )
 from peerscope.operators.core import distinct_events
-from peerscope.plans.common import small
+from peerscope.plans.common import DISTINCT_EVENTS_SQL, RENDER_SQL, small
 from peerscope.sources import tables
 
 # Threshold for records of peers that have no properties on file.
@@ -95,3 +95,63 @@ def conf_drift_report(spark: SparkSession, root: str) -> DataFrame:
         .select("ensemble", "key", "values", (F.col("_n") - F.col("_have")).alias("n_missing"))
         .where((F.size("values") > 1) | (F.col("n_missing") > 0))
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs above, used by the tests.
+# ---------------------------------------------------------------------------
+
+_WS = "[ \\t\\f]"
+EFFECTIVE_PROPERTIES_SQL = f"""
+SELECT peer_id, k AS key, arg_max(v, line_no) AS value FROM (
+  SELECT peer_id, line_no, regexp_extract(text, '^{_WS}*([^=:\\s]*)', 1) AS k,
+         regexp_extract(text, '^{_WS}*[^=:\\s]*{_WS}*[=:]?{_WS}*(.*)$', 1) AS v
+  FROM peer_conf_lines
+  WHERE regexp_replace(text, '^{_WS}+', '') <> ''
+    AND NOT starts_with(regexp_replace(text, '^{_WS}+', ''), '#')
+    AND NOT starts_with(regexp_replace(text, '^{_WS}+', ''), '!')
+) GROUP BY peer_id, k
+"""
+
+_LVL = (
+    "CASE WHEN upper(trim(split_part({v}, ',', 1))) IN ('TRACE', 'DEBUG', 'INFO', 'WARN', 'ERROR', 'FATAL') "
+    "THEN upper(trim(split_part({v}, ',', 1))) ELSE 'DEBUG' END"
+)
+_RK = (
+    "CASE {v} WHEN 'TRACE' THEN 1 WHEN 'DEBUG' THEN 2 WHEN 'INFO' THEN 3 WHEN 'WARN' THEN 4 "
+    "WHEN 'ERROR' THEN 5 WHEN 'FATAL' THEN 6 END"
+)
+
+PEER_EFFECTIVE_CONFIG_SQL = f"""
+WITH p AS (SELECT peer_id,
+             max(value) FILTER (WHERE key = 'log4j.rootLogger') AS r,
+             max(value) FILTER (WHERE key = 'log4j.appender.CONSOLE.Threshold') AS t,
+             bool_or(key = 'log4j.appender.Threshold') AS bare,
+             max(value) FILTER (WHERE key = 'log4j.appender.CONSOLE.layout.ConversionPattern') AS pattern
+           FROM ({EFFECTIVE_PROPERTIES_SQL}) GROUP BY peer_id),
+c AS (SELECT h.peer_id, CASE WHEN r IS NULL THEN 'DEBUG' ELSE {_LVL.format(v='r')} END AS root_level,
+             CASE WHEN t IS NOT NULL THEN {_LVL.format(v='t')} END AS appender_threshold,
+             coalesce(bare, false) AS ignored_threshold_key, pattern
+      FROM peer_hosts h LEFT JOIN p USING (peer_id))
+SELECT peer_id, root_level, appender_threshold,
+       CASE WHEN appender_threshold IS NOT NULL
+                 AND {_RK.format(v='appender_threshold')} > {_RK.format(v='root_level')}
+            THEN appender_threshold ELSE root_level END AS effective_level,
+       ignored_threshold_key, pattern
+FROM c
+"""
+
+PEER_CONSOLE_LINES_SQL = f"""
+SELECT e.peer_id, e.event_id, {RENDER_SQL} AS line
+FROM ({DISTINCT_EVENTS_SQL}) e LEFT JOIN ({PEER_EFFECTIVE_CONFIG_SQL}) c USING (peer_id)
+WHERE level IN ('TRACE', 'DEBUG', 'INFO', 'WARN', 'ERROR', 'FATAL')
+  AND {_RK.format(v='level')} >= {_RK.format(v="coalesce(c.effective_level, 'INFO')")}
+"""
+
+CONF_DRIFT_REPORT_SQL = f"""
+WITH p AS (SELECT h.ensemble, e.* FROM ({EFFECTIVE_PROPERTIES_SQL}) e JOIN peer_hosts h USING (peer_id)),
+n AS (SELECT ensemble, count(*) AS n FROM peer_hosts GROUP BY ensemble)
+SELECT p.ensemble, key, list_sort(list(DISTINCT value)) AS "values", any_value(n.n) - count(DISTINCT peer_id) AS n_missing
+FROM p JOIN n USING (ensemble) GROUP BY p.ensemble, key
+HAVING len(list(DISTINCT value)) > 1 OR any_value(n.n) - count(DISTINCT peer_id) > 0
+"""

@@ -11,7 +11,7 @@ from peerscope.functions.levels import ERROR_LEVELS
 from peerscope.functions.timeutil import HOUR_US, MINUTE_US, epoch_us, floor_ts
 from peerscope.operators.core import distinct_events
 from peerscope.operators.sequence import gap_sessions, row_numbers, time_block
-from peerscope.plans.common import small
+from peerscope.plans.common import DISTINCT_EVENTS_SQL, small
 from peerscope.sources import tables
 
 # Hours the anomaly baseline covers: the month starting at this hour.
@@ -113,3 +113,45 @@ def error_rate_anomaly(
         .select("peer_id", "hour", "n_errors", mean.alias("mean"), std.alias("std"), z.alias("z"))
         .where(F.col("z") >= min_z)
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs above, used by the tests.
+# ---------------------------------------------------------------------------
+
+_EV = f"({DISTINCT_EVENTS_SQL})"
+_ERRS = f"(SELECT e.*, h.ensemble FROM {_EV} e JOIN peer_hosts h USING (peer_id) WHERE level IN ('ERROR', 'FATAL'))"
+
+CROSS_PEER_TIMELINE_MERGE_SQL = f"""
+SELECT h.ensemble, row_number() OVER (PARTITION BY h.ensemble ORDER BY ts, e.peer_id, event_id) AS seq,
+       ts, e.peer_id, event_id, level, logger, message
+FROM {_EV} e JOIN peer_hosts h USING (peer_id) WHERE level IN ('WARN', 'ERROR', 'FATAL')
+"""
+
+ENSEMBLE_CONCURRENT_ERRORS_SQL = f"""
+SELECT ensemble, date_trunc('minute', ts) AS minute, count(DISTINCT peer_id) AS n_peers, count(*) AS n_events,
+       list_sort(list(DISTINCT peer_id)) AS peers
+FROM {_ERRS} GROUP BY ensemble, date_trunc('minute', ts) HAVING count(DISTINCT peer_id) >= 2
+"""
+
+INCIDENT_GROUPING_SQL = f"""
+WITH e AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL
+                  OR date_diff('microsecond', lag(ts) OVER w, ts) > 60000000 THEN 1 ELSE 0 END AS st
+           FROM {_ERRS} WINDOW w AS (PARTITION BY ensemble ORDER BY ts, event_id)),
+g AS (SELECT *, sum(st) OVER (PARTITION BY ensemble ORDER BY ts, event_id ROWS UNBOUNDED PRECEDING) AS grp FROM e)
+SELECT ensemble, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n_events, count(DISTINCT peer_id) AS n_peers,
+       arg_min(event_id, (ts, event_id)) AS first_event_id
+FROM g GROUP BY ensemble, grp
+"""
+
+ERROR_RATE_ANOMALY_SQL = f"""
+WITH hours AS (SELECT h.peer_id, g.hr AS hour FROM peer_hosts h,
+               generate_series(TIMESTAMP '2026-03-02 00:00:00', TIMESTAMP '2026-03-31 23:00:00', INTERVAL 1 HOUR) g(hr)),
+c AS (SELECT peer_id, date_trunc('hour', ts) AS hour, count(*) AS n FROM {_EV}
+      WHERE level IN ('ERROR', 'FATAL') GROUP BY ALL),
+grid AS (SELECT hours.peer_id, hours.hour, coalesce(c.n, 0) AS n_errors FROM hours LEFT JOIN c USING (peer_id, hour)),
+s AS (SELECT *, avg(n_errors) OVER (PARTITION BY peer_id) AS mean,
+             stddev_pop(n_errors) OVER (PARTITION BY peer_id) AS std FROM grid)
+SELECT peer_id, hour, n_errors, mean, std, CASE WHEN std > 0 THEN (n_errors - mean) / std END AS z
+FROM s WHERE std > 0 AND (n_errors - mean) / std >= 3
+"""

@@ -14,6 +14,7 @@ from peerscope.operators.core import distinct_events, log_format, log_parse
 from peerscope.schema import PARSED_COLUMNS
 from peerscope.session import fresh_dir
 from peerscope.plans.captured import dated_records
+from peerscope.plans.common import DISTINCT_EVENTS_SQL, PARSED_LINES_SQL, RENDER_SQL
 from peerscope.sources import tables
 from peerscope.sources.text import log_read, log_write as write_lines, read_captures, read_text_folder
 
@@ -134,3 +135,38 @@ def log_write(spark: SparkSession, root: str, mode: str = "errorifexists", out:
 
 def rebuild_records_from_output(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     return rebuild_records_table(spark, root, out or fresh_dir(spark, "rebuilt"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs above, used by the tests.
+# ---------------------------------------------------------------------------
+
+_INFO_UP = "('INFO', 'WARN', 'ERROR', 'FATAL')"
+
+EXPORT_PEER_LOGS_SQL = f"""
+SELECT peer_id, {RENDER_SQL} AS line FROM ({DISTINCT_EVENTS_SQL}) WHERE level IN {_INFO_UP}
+"""
+
+EXPORT_PEER_LOGS_BY_DAY_SQL = f"""
+SELECT peer_id, CAST(ts AS DATE) AS day, {RENDER_SQL} AS line FROM ({DISTINCT_EVENTS_SQL}) WHERE level IN {_INFO_UP}
+"""
+
+# Written files read back split at LF: a line with LF inside gives several rows.
+LOG_WRITE_SQL = f"SELECT peer_id, unnest(string_split({RENDER_SQL}, chr(10))) AS line FROM log_events"
+
+LOG_READ_SQL = "SELECT peer_id, regexp_replace(line, '\\r$', '') AS line FROM peer_lines"
+
+STREAMED_CAPTURES_SQL = f"""
+SELECT peer_id, line, parsed, level, time_of_day, thread, logger, line_no, message FROM ({PARSED_LINES_SQL})
+"""
+
+# Rendered lines at INFO or above, every copy kept (the stateless stream).
+LEVEL_LINES_SQL = f"SELECT peer_id, {RENDER_SQL} AS line FROM log_events WHERE level IN {_INFO_UP}"
+
+FIRST_ARRIVALS_SQL = DISTINCT_EVENTS_SQL
+
+HOURLY_LEVEL_ROLLUP_SQL = f"""
+SELECT peer_id, date_trunc('hour', ts) AS hour, level, count(*) AS n_events
+FROM ({DISTINCT_EVENTS_SQL}) WHERE level IN ('TRACE', 'DEBUG', 'INFO', 'WARN', 'ERROR', 'FATAL')
+GROUP BY peer_id, date_trunc('hour', ts), level
+"""

@@ -12,7 +12,7 @@ from peerscope.functions.timeutil import MINUTE_US, diff_us, epoch_us
 from peerscope.operators.core import distinct_events
 from peerscope.operators.intervals import overlapping_pairs
 from peerscope.operators.sequence import gap_sessions, previous_match, running_sum, time_block
-from peerscope.plans.common import small
+from peerscope.plans.common import DISTINCT_EVENTS_SQL, small
 from peerscope.sources import tables
 
 # Reporting period of the daily health sheet (first and last day, inclusive).
@@ -236,3 +236,127 @@ def reference_integrity(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.sum("n").alias("n_rows"))
     )
     return unknown_peer.unionByName(line_rows).unionByName(event_rows)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs above, used by the tests.
+# ---------------------------------------------------------------------------
+
+_EV = f"({DISTINCT_EVENTS_SQL})"
+_IV = "stopped_at IS NOT NULL AND stopped_at >= started_at"
+
+RUN_ERROR_PROFILE_SQL = f"""
+SELECT e.run_id, r.peer_id,
+  count(*) FILTER (WHERE level = 'TRACE') AS n_trace, count(*) FILTER (WHERE level = 'DEBUG') AS n_debug,
+  count(*) FILTER (WHERE level = 'INFO') AS n_info, count(*) FILTER (WHERE level = 'WARN') AS n_warn,
+  count(*) FILTER (WHERE level = 'ERROR') AS n_error, count(*) FILTER (WHERE level = 'FATAL') AS n_fatal,
+  count(*) FILTER (WHERE level IS NULL OR level NOT IN ('TRACE', 'DEBUG', 'INFO', 'WARN', 'ERROR', 'FATAL')) AS n_invalid,
+  r.exit_code, CASE WHEN r.exit_code IS NULL THEN NULL ELSE r.exit_code <> 0 END AS failed
+FROM {_EV} e JOIN peer_runs r USING (run_id) GROUP BY e.run_id, r.peer_id, r.exit_code
+"""
+
+EVENTS_OUTSIDE_RUN_SQL = f"""
+SELECT e.event_id, e.run_id, e.ts, r.started_at, r.stopped_at, e.ts < r.started_at AS before_start
+FROM {_EV} e JOIN peer_runs r USING (run_id)
+WHERE e.ts < r.started_at OR (r.stopped_at IS NOT NULL AND e.ts > r.stopped_at)
+"""
+
+PEER_HEALTH_DAILY_SQL = f"""
+WITH days AS (SELECT h.peer_id, CAST(d AS DATE) AS day
+              FROM peer_hosts h, generate_series(DATE '2026-03-02', DATE '2026-03-31', INTERVAL 1 DAY) g(d)),
+s AS (SELECT peer_id, CAST(started_at AS DATE) AS day, count(*) AS n_starts,
+             count(*) FILTER (WHERE exit_code IS NOT NULL AND exit_code <> 0) AS n_abnormal
+      FROM peer_runs GROUP BY ALL),
+e AS (SELECT peer_id, CAST(ts AS DATE) AS day, count(*) AS n_events,
+             count(*) FILTER (WHERE level IN ('ERROR', 'FATAL')) AS n_errors FROM {_EV} GROUP BY ALL)
+SELECT days.peer_id, days.day, coalesce(n_starts, 0) AS n_starts, coalesce(n_abnormal, 0) AS n_abnormal,
+       coalesce(n_events, 0) AS n_events, coalesce(n_errors, 0) AS n_errors
+FROM days LEFT JOIN s USING (peer_id, day) LEFT JOIN e USING (peer_id, day)
+"""
+
+PEER_RESTARTS_DAILY_SQL = """
+SELECT peer_id, CAST(started_at AS DATE) AS day, count(*) AS n_starts,
+       count(*) FILTER (WHERE exit_code IS NOT NULL AND exit_code <> 0) AS n_abnormal,
+       count(*) FILTER (WHERE exit_code IS NULL) AS n_unknown
+FROM peer_runs GROUP BY ALL
+"""
+
+CRASH_LOOP_DETECTION_SQL = """
+WITH c AS (SELECT *, CASE WHEN lag(started_at) OVER w IS NULL
+                  OR date_diff('microsecond', lag(started_at) OVER w, started_at) > 1800000000 THEN 1 ELSE 0 END AS st
+           FROM peer_runs WHERE exit_code IS NOT NULL AND exit_code <> 0
+           WINDOW w AS (PARTITION BY peer_id ORDER BY started_at, run_id)),
+g AS (SELECT *, sum(st) OVER (PARTITION BY peer_id ORDER BY started_at, run_id ROWS UNBOUNDED PRECEDING) AS ep FROM c)
+SELECT peer_id, min(started_at) AS first_start, max(started_at) AS last_start, count(*) AS n_crashes,
+       arg_max(exit_code, (started_at, run_id)) AS last_exit_code
+FROM g GROUP BY peer_id, ep HAVING count(*) >= 3
+"""
+
+PEER_UPTIME_SQL = f"""
+WITH iv AS (SELECT peer_id, run_id, started_at, stopped_at FROM peer_runs WHERE {_IV} AND stopped_at > started_at),
+m AS (SELECT *, max(stopped_at) OVER (PARTITION BY peer_id ORDER BY started_at, run_id
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach FROM iv),
+g AS (SELECT *, sum(CASE WHEN reach IS NULL OR started_at > reach THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY peer_id ORDER BY started_at, run_id ROWS UNBOUNDED PRECEDING) AS grp FROM m),
+u AS (SELECT peer_id, sum(date_diff('microsecond', s, e)) AS up
+      FROM (SELECT peer_id, grp, min(started_at) AS s, max(stopped_at) AS e FROM g GROUP BY peer_id, grp)
+      GROUP BY peer_id),
+n AS (SELECT peer_id, count(*) AS n_runs, count(*) FILTER (WHERE NOT ({_IV})) AS n_open FROM peer_runs GROUP BY peer_id)
+SELECT n.peer_id, CAST(coalesce(u.up, 0) AS BIGINT) AS uptime_us, n_runs, n_open FROM n LEFT JOIN u USING (peer_id)
+"""
+
+OVERLAPPING_RUNS_SQL = f"""
+SELECT a.peer_id, a.run_id AS run_a, b.run_id AS run_b,
+       greatest(a.started_at, b.started_at) AS overlap_start, least(a.stopped_at, b.stopped_at) AS overlap_end
+FROM peer_runs a JOIN peer_runs b ON a.peer_id = b.peer_id AND a.run_id < b.run_id
+WHERE a.stopped_at IS NOT NULL AND a.stopped_at >= a.started_at
+  AND b.stopped_at IS NOT NULL AND b.stopped_at >= b.started_at
+  AND greatest(a.started_at, b.started_at) < least(a.stopped_at, b.stopped_at)
+"""
+
+LAUNCH_ARG_MISMATCH_SQL = """
+SELECT r.run_id, r.peer_id, h.folder, r.launch_arg, r.started_at
+FROM peer_runs r JOIN peer_hosts h USING (peer_id)
+WHERE TRY_CAST(regexp_extract(h.folder, 'peer([0-9]+)', 1) AS INTEGER) IS DISTINCT FROM r.launch_arg
+"""
+
+DUPLICATE_IDENTITY_WINDOWS_SQL = """
+WITH r AS (SELECT r.*, h.ensemble FROM peer_runs r JOIN peer_hosts h USING (peer_id)
+           WHERE stopped_at IS NOT NULL AND stopped_at >= started_at)
+SELECT a.ensemble, a.launch_arg, a.run_id AS run_a, b.run_id AS run_b,
+       greatest(a.started_at, b.started_at) AS overlap_start, least(a.stopped_at, b.stopped_at) AS overlap_end
+FROM r a JOIN r b ON a.ensemble = b.ensemble AND a.launch_arg = b.launch_arg AND a.run_id < b.run_id
+WHERE a.peer_id <> b.peer_id AND greatest(a.started_at, b.started_at) < least(a.stopped_at, b.stopped_at)
+"""
+
+TIME_TO_FIRST_ERROR_SQL = """
+SELECT r.run_id, r.peer_id, f.first_error_ts, date_diff('microsecond', r.started_at, f.first_error_ts) AS delay_us,
+       r.exit_code
+FROM (SELECT run_id, min(ts) AS first_error_ts FROM log_events WHERE level IN ('ERROR', 'FATAL') GROUP BY run_id) f
+JOIN peer_runs r USING (run_id)
+"""
+
+REFERENCE_INTEGRITY_SQL = """
+SELECT 'run_unknown_peer' AS "check", run_id AS ref_id, CAST(1 AS BIGINT) AS n_rows
+FROM peer_runs WHERE peer_id NOT IN (SELECT peer_id FROM peer_hosts)
+UNION ALL
+SELECT 'line_unknown_run', l.run_id, count(*) FROM peer_lines l
+WHERE l.run_id NOT IN (SELECT run_id FROM peer_runs) GROUP BY l.run_id
+UNION ALL
+SELECT 'line_peer_mismatch', l.run_id, count(*) FROM peer_lines l JOIN peer_runs r USING (run_id)
+WHERE l.peer_id <> r.peer_id GROUP BY l.run_id
+UNION ALL
+SELECT 'line_wrong_sink', l.run_id, count(*) FROM peer_lines l JOIN peer_runs r USING (run_id)
+WHERE r.sink <> 'stdout' GROUP BY l.run_id
+UNION ALL
+SELECT 'event_unknown_run', e.event_id, count(*) FROM log_events e
+WHERE e.run_id IS NOT NULL AND e.run_id NOT IN (SELECT run_id FROM peer_runs) GROUP BY e.event_id
+UNION ALL
+SELECT 'event_peer_mismatch', e.event_id, count(*) FROM log_events e JOIN peer_runs r USING (run_id)
+WHERE e.peer_id <> r.peer_id GROUP BY e.event_id
+UNION ALL
+SELECT 'event_wrong_sink', e.event_id, count(*) FROM log_events e JOIN peer_runs r USING (run_id)
+WHERE r.sink <> 'collector' GROUP BY e.event_id
+UNION ALL
+SELECT 'event_null_run', e.event_id, count(*) FROM log_events e WHERE e.run_id IS NULL GROUP BY e.event_id
+"""

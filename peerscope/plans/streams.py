@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from peerscope.session import fresh_dir
+from peerscope.plans.common import DISTINCT_EVENTS_SQL, TEMPLATE_SQL
 from peerscope.streaming import runs
 
 EVENTS_GLOB = "log_events.parquet"
@@ -52,3 +53,44 @@ def stream_first_seen_templates(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_activity_sessions(spark: SparkSession, root: str) -> DataFrame:
     return runs.run_activity_sessions(spark, root, fresh_dir(spark, "session-stream"), glob=EVENTS_GLOB)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the final results of the jobs above.
+# ---------------------------------------------------------------------------
+
+_EV = f"({DISTINCT_EVENTS_SQL})"
+
+LATE_EVENTS_SQL = """
+SELECT event_id, peer_id, ts, ingest_ts, level, message,
+       date_diff('microsecond', ts, ingest_ts) > 3600000000 AS late
+FROM log_events
+"""
+
+ERROR_COUNTS_PER_MINUTE_SQL = f"""
+SELECT peer_id, date_trunc('minute', ts) AS minute, count(*) AS n_errors
+FROM {_EV} WHERE level IN ('ERROR', 'FATAL') GROUP BY peer_id, date_trunc('minute', ts)
+"""
+
+ERROR_ALERTS_SQL = f"SELECT * FROM ({ERROR_COUNTS_PER_MINUTE_SQL}) WHERE n_errors >= 5"
+
+FIRST_SEEN_TEMPLATES_SQL = f"""
+SELECT template, arg_min(ingest_ts, (ingest_ts, event_id)) AS first_ingest,
+       arg_min(event_id, (ingest_ts, event_id)) AS first_event_id,
+       arg_min(peer_id, (ingest_ts, event_id)) AS peer_id
+FROM (SELECT {TEMPLATE_SQL} AS template, ingest_ts, event_id, peer_id FROM log_events WHERE message IS NOT NULL)
+GROUP BY template
+"""
+
+PEER_LAST_SEEN_SQL = f"""
+SELECT peer_id, max(ts) AS last_ts, arg_max(event_id, (ts, event_id)) AS last_event_id,
+       arg_max(level, (ts, event_id)) AS last_level, count(*) AS n_events
+FROM {_EV} GROUP BY peer_id
+"""
+
+INGEST_LAG_MONITOR_SQL = """
+SELECT date_trunc('minute', ingest_ts) AS arrival_minute, count(*) AS n_rows,
+       count(*) FILTER (WHERE date_diff('microsecond', ts, ingest_ts) > 3600000000) AS n_late,
+       max(date_diff('microsecond', ts, ingest_ts)) AS max_lag_us
+FROM log_events GROUP BY date_trunc('minute', ingest_ts)
+"""
