@@ -57,21 +57,27 @@ def log_parse(lines: DataFrame, keep: Iterable[str] | None = None, line_col: str
     return lines.select(*keep, *parsed_columns(line_col))
 
 
-def distinct_events(events: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
-    """One row per ``event_id`` (copies differ at most in ``ingest_ts``).
-
-    Only ``columns`` (plus ``event_id``) are carried, so the shuffle moves no
-    more than the caller needs. ``ingest_ts`` is not a valid column here; use
-    :func:`first_arrivals` for it.
+def distinct_events(
+    events: DataFrame, columns: Iterable[str] | None = None, where: Column | None = None
+) -> DataFrame:
+    """One row per ``event_id``: the values of its earliest delivery.
+
+    Only rows equal in (event_id, ingest_ts) are guaranteed identical, so the
+    event is represented by its first arrival, chosen with ``min_by`` (a
+    declarative aggregate: copies collapse map-side before the shuffle, so
+    an event delivered very often costs no more than one delivered once).
+    Only ``columns`` (plus ``event_id``) are carried. ``where`` is applied to
+    the representative rows, after collapsing, so a filter never picks a
+    different copy than an unfiltered job would.
     """
     cols = [c for c in (columns or events.columns) if c not in ("event_id", "ingest_ts")]
-    return events.select("event_id", *cols).dropDuplicates(["event_id"])
+    rep = events.groupBy("event_id").agg(F.min_by(F.struct(*cols), "ingest_ts").alias("_e"))
+    out = rep.select("event_id", *[F.col(f"_e.{c}").alias(c) for c in cols])
+    return out if where is None else out.where(where)
 
 
 def first_arrivals(events: DataFrame) -> DataFrame:
-    """One row per ``event_id`` with every column and the earliest ``ingest_ts`` of its copies."""
-    others = [c for c in events.columns if c not in ("event_id", "ingest_ts")]
-    return events.groupBy("event_id").agg(
-        *[F.first(c, ignorenulls=False).alias(c) for c in others],
-        F.min("ingest_ts").alias("ingest_ts"),
-    ).select(*events.columns)
+    """One row per ``event_id`` with every column of its earliest delivery."""
+    others = [c for c in events.columns if c != "event_id"]
+    rep = events.groupBy("event_id").agg(F.min_by(F.struct(*others), "ingest_ts").alias("_e"))
+    return rep.select("event_id", *[F.col(f"_e.{c}").alias(c) for c in others]).select(*events.columns)

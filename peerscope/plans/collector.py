@@ -19,12 +19,13 @@ from peerscope.functions.levels import (
     THRESHOLDS,
     at_or_above,
     canonical_level,
+    threshold_rank,
     is_valid_level,
     level_rank,
 )
 from peerscope.functions.templates import message_template
 from peerscope.functions.timeutil import DAY_US, HOUR_US, MINUTE_US, diff_us, floor_ts
-from peerscope.operators.core import distinct_events, log_format, log_level_filter
+from peerscope.operators.core import distinct_events, first_arrivals, log_format, log_level_filter
 from peerscope.operators.sequence import gap_sessions, previous_match, running_sum, time_block
 from peerscope.plans.common import DISTINCT_EVENTS_SQL, RENDER_SQL, TEMPLATE_SQL
 from peerscope.functions.layout import RECORD_LINE_PATTERN
@@ -45,8 +46,7 @@ def rendered_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def errors_per_peer_hour(spark: SparkSession, root: str) -> DataFrame:
     """ERROR and FATAL events per peer and hour of event time."""
-    ev = tables.log_events(spark, root).where(F.col("level").isin(*ERROR_LEVELS))
-    ev = distinct_events(ev, ["peer_id", "ts", "level"])
+    ev = distinct_events(tables.log_events(spark, root), ["peer_id", "ts", "level"], F.col("level").isin(*ERROR_LEVELS))
     return ev.groupBy("peer_id", floor_ts("ts", HOUR_US).alias("hour")).agg(
         F.count(F.when(F.col("level") == "ERROR", 1)).alias("n_error"),
         F.count(F.when(F.col("level") == "FATAL", 1)).alias("n_fatal"),
@@ -67,8 +67,8 @@ def top_loggers_by_volume(spark: SparkSession, root: str, k: int = 10) -> DataFr
 
 def level_mix_by_logger(spark: SparkSession, root: str) -> DataFrame:
     """Per logger and valid level: events and their share of the logger's valid events."""
-    ev = tables.log_events(spark, root).where(F.col("level").isin(*LEVELS))
-    counts = distinct_events(ev, ["logger", "level"]).groupBy("logger", "level").agg(
+    ev = distinct_events(tables.log_events(spark, root), ["logger", "level"], F.col("level").isin(*LEVELS))
+    counts = ev.groupBy("logger", "level").agg(
         F.count(F.lit(1)).alias("n_events")
     )
     total = F.sum("n_events").over(Window.partitionBy("logger"))
@@ -80,8 +80,8 @@ _RENDER_COLS = ["peer_id", "ts", "level", "thread", "logger", "line_no", "messag
 
 def daily_volume_per_peer(spark: SparkSession, root: str, min_level: str = "INFO") -> DataFrame:
     """Lines and UTF-8 bytes (LF included) each peer would print per day at ``min_level``."""
-    ev = log_level_filter(tables.log_events(spark, root), min_level)
-    ev = distinct_events(ev, _RENDER_COLS)
+    threshold_rank(min_level)
+    ev = distinct_events(tables.log_events(spark, root), _RENDER_COLS, at_or_above("level", min_level))
     return ev.groupBy("peer_id", F.to_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sum(F.octet_length(render_line()) + 1).cast("long").alias("n_bytes"),
@@ -89,8 +89,8 @@ def daily_volume_per_peer(spark: SparkSession, root: str, min_level: str = "INFO
 
 
 def _templated(spark: SparkSession, root: str) -> DataFrame:
-    ev = tables.log_events(spark, root).where(F.col("message").isNotNull())
-    return distinct_events(ev, ["peer_id", "ts", "message"]).select(
+    ev = distinct_events(tables.log_events(spark, root), ["peer_id", "ts", "message"], F.col("message").isNotNull())
+    return ev.select(
         "event_id", "peer_id", "ts", message_template("message").alias("template")
     )
 
@@ -121,8 +121,7 @@ def rare_templates(spark: SparkSession, root: str, max_events: int = 2) -> DataF
 
 def threshold_volume_whatif(spark: SparkSession, root: str) -> DataFrame:
     """Lines and bytes per peer and day under every threshold ALL .. OFF."""
-    ev = tables.log_events(spark, root).where(F.col("level").isin(*LEVELS))
-    ev = distinct_events(ev, _RENDER_COLS)
+    ev = distinct_events(tables.log_events(spark, root), _RENDER_COLS, F.col("level").isin(*LEVELS))
     rank = level_rank("level")
     size = F.octet_length(render_line()) + 1
     per_level = []
@@ -150,7 +149,7 @@ def duplicate_event_report(spark: SparkSession, root: str) -> DataFrame:
     return (
         ev.groupBy("event_id")
         .agg(
-            F.min("peer_id").alias("peer_id"),
+            F.min_by("peer_id", "ingest_ts").alias("peer_id"),
             F.count(F.lit(1)).alias("n_rows"),
             F.countDistinct("ingest_ts").alias("n_arrivals"),
             F.min("ingest_ts").alias("first_ingest"),
@@ -163,12 +162,7 @@ def duplicate_event_report(spark: SparkSession, root: str) -> DataFrame:
 def event_lags(spark: SparkSession, root: str) -> DataFrame:
     """One row per event: ``event_id, peer_id, run_id, ts, lag_us`` to its first arrival."""
     ev = tables.log_events(spark, root).select("event_id", "peer_id", "run_id", "ts", "ingest_ts")
-    first = ev.groupBy("event_id").agg(
-        F.first("peer_id").alias("peer_id"),
-        F.first("run_id").alias("run_id"),
-        F.first("ts").alias("ts"),
-        F.min("ingest_ts").alias("ingest_ts"),
-    )
+    first = first_arrivals(ev)
     return first.select("event_id", "peer_id", "run_id", "ts", diff_us("ingest_ts", "ts").alias("lag_us"))
 
 
@@ -212,9 +206,8 @@ def ingest_lag_percentiles(spark: SparkSession, root: str, probs=(0.5, 0.95, 0.9
 
 def search_messages(spark: SparkSession, root: str, term: str = "expired") -> DataFrame:
     """Events whose message contains ``term``, ignoring case."""
-    ev = tables.log_events(spark, root).where(F.col("message").isNotNull())
-    hit = F.lower(F.col("message")).contains(F.lower(F.lit(term)))
-    return distinct_events(ev.where(hit), ["peer_id", "ts", "level", "logger", "message"])
+    hit = F.col("message").isNotNull() & F.lower(F.col("message")).contains(F.lower(F.lit(term)))
+    return distinct_events(tables.log_events(spark, root), ["peer_id", "ts", "level", "logger", "message"], hit)
 
 
 def message_length_by_logger(spark: SparkSession, root: str) -> DataFrame:
@@ -231,9 +224,9 @@ def message_length_by_logger(spark: SparkSession, root: str) -> DataFrame:
 
 def invalid_level_report(spark: SparkSession, root: str) -> DataFrame:
     """Non-standard raw levels (null included) with counts and the level each plausibly means."""
-    ev = tables.log_events(spark, root).where(~is_valid_level("level") | F.col("level").isNull())
+    invalid = ~is_valid_level("level") | F.col("level").isNull()
     return (
-        distinct_events(ev, ["level"])
+        distinct_events(tables.log_events(spark, root), ["level"], invalid)
         .groupBy(F.col("level").alias("raw_level"))
         .agg(F.count(F.lit(1)).alias("n_events"))
         .select("raw_level", "n_events", canonical_level("raw_level").alias("canonical"))
@@ -260,8 +253,11 @@ def logger_short_name_collisions(spark: SparkSession, root: str) -> DataFrame:
 
 def round_trip_check(spark: SparkSession, root: str) -> DataFrame:
     """Render each valid-level event, parse the line back and list the fields that differ."""
-    ev = tables.log_events(spark, root).where(F.col("level").isin(*LEVELS))
-    ev = distinct_events(ev, ["ts", "level", "thread", "logger", "line_no", "message"])
+    ev = distinct_events(
+        tables.log_events(spark, root),
+        ["ts", "level", "thread", "logger", "line_no", "message"],
+        F.col("level").isin(*LEVELS),
+    )
     clean = strip_cr(render_line())
     ev = ev.select("*", clean.alias("_line")).withColumn("_ok", is_record_line("_line"))
     fields = parse_fields("_line", "_ok")
@@ -290,7 +286,7 @@ def sessionize_peer_activity(spark: SparkSession, root: str, gap_us: int = 30 *
 
 def peer_silence_gaps(spark: SparkSession, root: str, min_gap_us: int = 10 * MINUTE_US) -> DataFrame:
     """Stretches longer than ``min_gap_us`` between consecutive event times of a run."""
-    ev = tables.log_events(spark, root).where(F.col("run_id").isNotNull())
+    ev = distinct_events(tables.log_events(spark, root), ["run_id", "peer_id", "ts"], F.col("run_id").isNotNull())
     times = ev.groupBy("run_id", "ts").agg(F.min("peer_id").alias("peer_id"))
     prev = previous_match(times, ["run_id"], "ts", ["ts"], F.lit(True), block=time_block("ts", DAY_US))
     gap = diff_us("ts", "prev_ts")
@@ -301,8 +297,7 @@ def peer_silence_gaps(spark: SparkSession, root: str, min_gap_us: int = 10 * MIN
 
 def error_burst_detection(spark: SparkSession, root: str, min_errors: int = 10, factor: float = 3.0) -> DataFrame:
     """Five-minute windows with at least ``min_errors`` errors and over ``factor`` times the peer's median."""
-    ev = tables.log_events(spark, root).where(F.col("level").isin(*ERROR_LEVELS))
-    ev = distinct_events(ev, ["peer_id", "ts"])
+    ev = distinct_events(tables.log_events(spark, root), ["peer_id", "ts", "level"], F.col("level").isin(*ERROR_LEVELS))
     counts = ev.groupBy("peer_id", floor_ts("ts", 5 * MINUTE_US).alias("window_start")).agg(
         F.count(F.lit(1)).alias("n_errors")
     )
@@ -332,8 +327,7 @@ def distinct_templates_approx(spark: SparkSession, root: str, rsd: float = 0.01)
 
 def message_length_quantiles_approx(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
     """Per logger: approximate median and 99th percentile of message length (code points)."""
-    ev = tables.log_events(spark, root).where(F.col("message").isNotNull())
-    ev = distinct_events(ev, ["logger", "message"])
+    ev = distinct_events(tables.log_events(spark, root), ["logger", "message"], F.col("message").isNotNull())
     q = F.percentile_approx(F.char_length("message"), [0.5, 0.99], accuracy)
     return ev.groupBy("logger").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "logger", "n", F.col("_q")[0].cast("int").alias("p50"), F.col("_q")[1].cast("int").alias("p99")
@@ -418,7 +412,7 @@ FROM days d, t
 """
 
 DUPLICATE_EVENT_REPORT_SQL = """
-SELECT event_id, min(peer_id) AS peer_id, count(*) AS n_rows, count(DISTINCT ingest_ts) AS n_arrivals,
+SELECT event_id, arg_min(peer_id, ingest_ts) AS peer_id, count(*) AS n_rows, count(DISTINCT ingest_ts) AS n_arrivals,
        min(ingest_ts) AS first_ingest, max(ingest_ts) AS last_ingest
 FROM log_events GROUP BY event_id HAVING count(*) > 1
 """
@@ -491,10 +485,10 @@ g AS (SELECT *, sum(st) OVER (PARTITION BY peer_id ORDER BY ts, st DESC ROWS UNB
 SELECT peer_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS n_events FROM g GROUP BY peer_id, s
 """
 
-PEER_SILENCE_GAPS_SQL = """
+PEER_SILENCE_GAPS_SQL = f"""
 SELECT run_id, peer_id, prev_ts AS gap_start, ts AS gap_end, date_diff('microsecond', prev_ts, ts) AS gap_us
 FROM (SELECT run_id, peer_id, ts, lag(ts) OVER (PARTITION BY run_id ORDER BY ts) AS prev_ts
-      FROM (SELECT run_id, ts, min(peer_id) AS peer_id FROM log_events WHERE run_id IS NOT NULL GROUP BY run_id, ts))
+      FROM (SELECT run_id, ts, min(peer_id) AS peer_id FROM ({DISTINCT_EVENTS_SQL}) WHERE run_id IS NOT NULL GROUP BY run_id, ts))
 WHERE date_diff('microsecond', prev_ts, ts) > 600000000
 """
 

@@ -81,11 +81,13 @@ FROM (
 )
 """
 
-# One row per event_id: copies differ only in ingest_ts, the earliest is kept.
+# One row per event_id: the values of its earliest delivery.
 DISTINCT_EVENTS_SQL = """
-SELECT event_id, any_value(peer_id) AS peer_id, any_value(run_id) AS run_id, any_value(ts) AS ts,
-  any_value(level) AS level, any_value(thread) AS thread, any_value(logger) AS logger,
-  any_value(line_no) AS line_no, any_value(message) AS message, min(ingest_ts) AS ingest_ts
+SELECT event_id, arg_min_null(peer_id, ingest_ts) AS peer_id, arg_min_null(run_id, ingest_ts) AS run_id,
+  arg_min_null(ts, ingest_ts) AS ts, arg_min_null(level, ingest_ts) AS level,
+  arg_min_null(thread, ingest_ts) AS thread, arg_min_null(logger, ingest_ts) AS logger,
+  arg_min_null(line_no, ingest_ts) AS line_no, arg_min_null(message, ingest_ts) AS message,
+  min(ingest_ts) AS ingest_ts
 FROM log_events GROUP BY event_id
 """
 

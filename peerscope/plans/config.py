@@ -73,8 +73,11 @@ def peer_effective_config(spark: SparkSession, root: str) -> DataFrame:
 def peer_console_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines each peer would print: its events at or above its own effective level, rendered."""
     levels = small(peer_effective_config(spark, root).select("peer_id", "effective_level"))
-    ev = tables.log_events(spark, root).where(F.col("level").isin(*LEVELS))
-    ev = distinct_events(ev, ["peer_id", "ts", "level", "thread", "logger", "line_no", "message"])
+    ev = distinct_events(
+        tables.log_events(spark, root),
+        ["peer_id", "ts", "level", "thread", "logger", "line_no", "message"],
+        F.col("level").isin(*LEVELS),
+    )
     j = ev.join(levels, "peer_id", "left")
     threshold = F.coalesce(F.col("effective_level"), F.lit(FALLBACK_LEVEL))
     return j.where(level_rank("level") >= level_rank(threshold)).select(

@@ -24,14 +24,17 @@ def _hosts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _errors_with_ensemble(spark: SparkSession, root: str, cols: list[str]) -> DataFrame:
-    ev = tables.log_events(spark, root).where(F.col("level").isin(*ERROR_LEVELS))
-    return distinct_events(ev, cols).join(_hosts(spark, root), "peer_id")
+    ev = distinct_events(tables.log_events(spark, root), [*cols, "level"], F.col("level").isin(*ERROR_LEVELS))
+    return ev.join(_hosts(spark, root), "peer_id")
 
 
 def cross_peer_timeline_merge(spark: SparkSession, root: str) -> DataFrame:
     """WARN, ERROR and FATAL events of each ensemble in one order (ts, peer, event id), numbered."""
-    ev = tables.log_events(spark, root).where(F.col("level").isin("WARN", *ERROR_LEVELS))
-    ev = distinct_events(ev, ["peer_id", "ts", "level", "logger", "message"]).join(_hosts(spark, root), "peer_id")
+    ev = distinct_events(
+        tables.log_events(spark, root),
+        ["peer_id", "ts", "level", "logger", "message"],
+        F.col("level").isin("WARN", *ERROR_LEVELS),
+    ).join(_hosts(spark, root), "peer_id")
     numbered = row_numbers(ev, ["ensemble"], ["ts", "peer_id", "event_id"], "seq", time_block("ts", HOUR_US))
     return numbered.select("ensemble", "seq", "ts", "peer_id", "event_id", "level", "logger", "message")
 
@@ -91,10 +94,11 @@ def error_rate_anomaly(
     """
     begin = F.lit(start).cast("timestamp_ntz")
     end = F.lit(start + dt.timedelta(hours=hours)).cast("timestamp_ntz")
-    ev = tables.log_events(spark, root).where(
-        F.col("level").isin(*ERROR_LEVELS) & (F.col("ts") >= begin) & (F.col("ts") < end)
+    ev = distinct_events(
+        tables.log_events(spark, root),
+        ["peer_id", "ts", "level"],
+        F.col("level").isin(*ERROR_LEVELS) & (F.col("ts") >= begin) & (F.col("ts") < end),
     )
-    ev = distinct_events(ev, ["peer_id", "ts"])
     hosts = small(tables.peer_hosts(spark, root).select("peer_id"))
     hourly = (
         ev.join(hosts, "peer_id", "left_semi")

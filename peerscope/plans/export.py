@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from peerscope.functions.layout import render_line
 from peerscope.functions.levels import LEVELS, at_or_above, threshold_rank
-from peerscope.operators.core import distinct_events, log_format, log_parse
+from peerscope.operators.core import distinct_events, first_arrivals, log_format, log_parse
 from peerscope.schema import PARSED_COLUMNS
 from peerscope.session import fresh_dir
 from peerscope.plans.captured import dated_records
@@ -32,14 +32,13 @@ class ExportResult:
 def export_lines(events: DataFrame, min_level: str = "INFO") -> DataFrame:
     """One rendered line per distinct event with a valid level at or above ``min_level``."""
     threshold_rank(min_level)
-    kept = distinct_events(events.where(at_or_above("level", min_level)), _RENDER_COLS)
+    kept = distinct_events(events, _RENDER_COLS, at_or_above("level", min_level))
     return kept.select("peer_id", F.to_date("ts").alias("day"), render_line().alias("line"))
 
 
 def invalid_level_events(events: DataFrame) -> DataFrame:
     """Distinct events whose level is null or not exactly one of the six names."""
-    bad = events.where(F.col("level").isNull() | ~F.col("level").isin(*LEVELS))
-    return bad.dropDuplicates(["event_id"])
+    return first_arrivals(events).where(F.col("level").isNull() | ~F.col("level").isin(*LEVELS))
 
 
 def write_peer_logs(events: DataFrame, path: str, min_level: str = "INFO", overwrite: bool = False) -> ExportResult:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from peerscope.functions.levels import LEVELS
 from peerscope.functions.timeutil import HOUR_US, floor_ts
-from peerscope.operators.core import first_arrivals, log_parse
+from peerscope.operators.core import distinct_events, first_arrivals, log_parse
 from peerscope.schema import LOG_EVENTS, PARSED_COLUMNS
 from peerscope.sources import keyed_table
 
@@ -61,7 +61,7 @@ def merge_hourly_rollup(batch: DataFrame, root: str) -> int:
     )
     rollup = keyed_table.read_version(spark, rollup_root, version) if version else None
 
-    events = batch.select("event_id", "peer_id", "ts", "level").dropDuplicates(["event_id"])
+    events = distinct_events(batch, ["peer_id", "ts", "level"])
     fresh = events if seen is None else events.join(seen, "event_id", "left_anti")
     counts = (
         fresh.where(F.col("level").isin(*LEVELS))

@@ -30,8 +30,7 @@ def has_interval() -> F.Column:
 
 def run_error_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per collector run with events: counts by exact level, invalid ones, and how it ended."""
-    ev = tables.log_events(spark, root).where(F.col("run_id").isNotNull())
-    ev = distinct_events(ev, ["run_id", "level"])
+    ev = distinct_events(tables.log_events(spark, root), ["run_id", "level"], F.col("run_id").isNotNull())
     counts = ev.groupBy("run_id").agg(
         *[F.count(F.when(F.col("level") == name, 1)).alias(f"n_{name.lower()}") for name in LEVELS],
         F.count(F.when(~F.col("level").isin(*LEVELS) | F.col("level").isNull(), 1)).alias("n_invalid"),
@@ -50,7 +49,7 @@ def run_error_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def events_outside_run(spark: SparkSession, root: str) -> DataFrame:
     """Events whose time falls before their run's start or after its recorded stop."""
-    ev = distinct_events(tables.log_events(spark, root).where(F.col("run_id").isNotNull()), ["run_id", "ts"])
+    ev = distinct_events(tables.log_events(spark, root), ["run_id", "ts"], F.col("run_id").isNotNull())
     runs = tables.peer_runs(spark, root).select("run_id", "started_at", "stopped_at")
     before = F.col("ts") < F.col("started_at")
     after = F.col("stopped_at").isNotNull() & (F.col("ts") > F.col("stopped_at"))
@@ -185,7 +184,11 @@ def duplicate_identity_windows(spark: SparkSession, root: str) -> DataFrame:
 
 def time_to_first_error(spark: SparkSession, root: str) -> DataFrame:
     """Per run: first ERROR/FATAL event time and its delay after the run started."""
-    ev = tables.log_events(spark, root).where(F.col("level").isin(*ERROR_LEVELS) & F.col("run_id").isNotNull())
+    ev = distinct_events(
+        tables.log_events(spark, root),
+        ["run_id", "ts", "level"],
+        F.col("level").isin(*ERROR_LEVELS) & F.col("run_id").isNotNull(),
+    )
     first = ev.groupBy("run_id").agg(F.min("ts").alias("first_error_ts"))
     runs = tables.peer_runs(spark, root).select("run_id", "peer_id", "started_at", "exit_code")
     return first.join(runs, "run_id").select(
@@ -329,10 +332,10 @@ FROM r a JOIN r b ON a.ensemble = b.ensemble AND a.launch_arg = b.launch_arg AND
 WHERE a.peer_id <> b.peer_id AND greatest(a.started_at, b.started_at) < least(a.stopped_at, b.stopped_at)
 """
 
-TIME_TO_FIRST_ERROR_SQL = """
+TIME_TO_FIRST_ERROR_SQL = f"""
 SELECT r.run_id, r.peer_id, f.first_error_ts, date_diff('microsecond', r.started_at, f.first_error_ts) AS delay_us,
        r.exit_code
-FROM (SELECT run_id, min(ts) AS first_error_ts FROM log_events WHERE level IN ('ERROR', 'FATAL') GROUP BY run_id) f
+FROM (SELECT run_id, min(ts) AS first_error_ts FROM {_EV} WHERE level IN ('ERROR', 'FATAL') GROUP BY run_id) f
 JOIN peer_runs r USING (run_id)
 """
 

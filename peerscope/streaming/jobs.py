@@ -17,7 +17,7 @@ from peerscope.functions.layout import render_line
 from peerscope.functions.levels import ERROR_LEVELS, at_or_above, threshold_rank
 from peerscope.functions.templates import message_template
 from peerscope.functions.timeutil import HOUR_US, MINUTE_US, diff_us, floor_ts
-from peerscope.operators.core import parsed_columns
+from peerscope.operators.core import first_arrivals, parsed_columns
 from peerscope.operators.sequence import time_block
 from peerscope.sources.keyed_table import path_exists
 from peerscope.streaming.changelog import append_changes
@@ -76,6 +76,37 @@ def log_stream(
     return out
 
 
+def write_batch_partition(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet", partition_by=()) -> None:
+    """Write one micro-batch's rows under ``batch=<id>`` partitions, replacing only those.
+
+    Dynamic partition overwrite makes the write idempotent: a batch replayed
+    after a failure rewrites exactly the partitions it wrote before.
+    """
+    (
+        df.withColumn("batch", F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("lineSep", "\n")
+        .partitionBy(*partition_by, "batch")
+        .format(fmt)
+        .save(path)
+    )
+
+
+def unseen(batch_rows: DataFrame, key, seen_path: str, batch_id: int) -> DataFrame:
+    """Rows whose ``key`` (a column or list of columns) no earlier batch recorded under ``seen_path``.
+
+    Only partitions ``batch < id`` count, so replaying batch ``id`` sees the
+    same history as its first attempt.
+    """
+    spark = batch_rows.sparkSession
+    if not path_exists(spark, seen_path):
+        return batch_rows
+    keys = [key] if isinstance(key, str) else list(key)
+    seen = spark.read.parquet(seen_path).where(F.col("batch") < batch_id).select(*keys)
+    return batch_rows.join(seen, keys, "left_anti")
+
+
 def export_stream(
     records: DataFrame,
     path: str,
@@ -84,20 +115,31 @@ def export_stream(
     available_now: bool = False,
     processing_time: str | None = None,
     record_path: str | None = None,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Like :func:`log_stream`, but each event is written once however often it is delivered.
 
-    Redeliveries are dropped by event id in the state store (filtering first,
-    so only kept events hold state). Copies share every rendered field, so
-    whichever copy arrives first renders the line.
+    Per micro-batch: keep each event's earliest copy, drop ids that earlier
+    batches already exported (kept under ``<checkpoint>/seen``), then apply
+    the level test, so the first arrival of an event decides as in the batch
+    export. Text goes to ``<path>/peer_id=<n>/batch=<id>/``; with
+    ``record_path`` the lines are also kept as Parquet rows, one per record.
     """
     threshold_rank(min_level)
-    kept = records.where(at_or_above("level", min_level)).dropDuplicates(["event_id"])
-    lines = kept.select("peer_id", render_line().alias("line"))
-    out = [_text_sink(lines, path, f"{checkpoint}/text", available_now, processing_time)]
-    if record_path:
-        out.append(_record_sink(lines, record_path, f"{checkpoint}/records", available_now, processing_time))
-    return out
+    seen_path = f"{checkpoint}/seen"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = unseen(first_arrivals(batch), "event_id", seen_path, batch_id).persist()
+        try:
+            lines = fresh.where(at_or_above("level", min_level)).select("peer_id", render_line().alias("line"))
+            write_batch_partition(lines, path, batch_id, "text", ("peer_id",))
+            if record_path:
+                write_batch_partition(lines, record_path, batch_id, "parquet", ("peer_id",))
+            write_batch_partition(fresh.select("event_id"), seen_path, batch_id)
+        finally:
+            fresh.unpersist()
+
+    writer = records.writeStream.foreachBatch(write).option("checkpointLocation", f"{checkpoint}/query")
+    return _start(writer, available_now, processing_time).start()
 
 
 def ingest_stream(
@@ -145,20 +187,6 @@ def late_events_quarantine(
     return out
 
 
-def _first_arrivals_writer(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        others = [c for c in batch.columns if c not in ("event_id", "ingest_ts")]
-        first = batch.groupBy("event_id").agg(
-            *[F.first(c).alias(c) for c in others], F.min("ingest_ts").alias("ingest_ts")
-        ).select(*batch.columns)
-        if path_exists(spark, path):
-            first = first.join(spark.read.parquet(path).select("event_id"), "event_id", "left_anti")
-        first.write.mode("append").parquet(path)
-
-    return write
-
-
 def dedupe_stream(
     records: DataFrame,
     path: str,
@@ -168,11 +196,15 @@ def dedupe_stream(
 ) -> StreamingQuery:
     """Pass each event downstream once, as its earliest arrival (append-only Parquet output).
 
-    Within a micro-batch the earliest copy per event wins; across batches an
-    anti-join against the output drops ids already passed, which also makes
-    a replayed batch a no-op.
+    Within a micro-batch the earliest copy per event wins; ids that earlier
+    batches passed are dropped by an anti-join on the output, and each batch
+    writes its own ``batch=<id>`` partition, so a replay changes nothing.
     """
-    writer = records.writeStream.foreachBatch(_first_arrivals_writer(path)).option("checkpointLocation", checkpoint)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch_partition(unseen(first_arrivals(batch), "event_id", path, batch_id), path, batch_id)
+
+    writer = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _start(writer, available_now, processing_time).start()
 
 
@@ -186,7 +218,7 @@ def _changelog_query(agg: DataFrame, path: str, checkpoint: str, available_now:
 
 
 def _distinct_errors(records: DataFrame) -> DataFrame:
-    return records.where(F.col("level").isin(*ERROR_LEVELS)).dropDuplicates(["event_id"])
+    return records.dropDuplicates(["event_id"]).where(F.col("level").isin(*ERROR_LEVELS))
 
 
 def error_counts_per_minute(
@@ -247,9 +279,9 @@ def error_alerts(
 ) -> StreamingQuery:
     """Alert once per peer and minute when its distinct error count reaches ``threshold``.
 
-    Counts go to a change log; a pair is appended to the alert table the
-    first time its count reaches the threshold (guarded by an anti-join on
-    the alerts already raised, so a replay raises nothing twice).
+    Counts go to a change log; a pair enters the alert table (partition
+    ``batch=<id>`` of the batch that raised it) the first time its count
+    reaches the threshold, so a replay raises nothing twice.
     """
     agg = _distinct_errors(records).groupBy("peer_id", floor_ts("ts", MINUTE_US).alias("minute")).agg(
         F.count(F.lit(1)).alias("n_errors")
@@ -257,14 +289,8 @@ def error_alerts(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         append_changes(batch, batch_id, counts_path)
-        new = batch.where(F.col("n_errors") >= threshold).select(
-            "peer_id", "minute", F.lit(batch_id).cast("long").alias("raised_in_batch")
-        )
-        spark = batch.sparkSession
-        if path_exists(spark, alerts_path):
-            raised = spark.read.parquet(alerts_path).select("peer_id", "minute")
-            new = new.join(raised, ["peer_id", "minute"], "left_anti")
-        new.write.mode("append").parquet(alerts_path)
+        new = batch.where(F.col("n_errors") >= threshold).select("peer_id", "minute")
+        write_batch_partition(unseen(new, ["peer_id", "minute"], alerts_path, batch_id), alerts_path, batch_id)
 
     writer = agg.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _start(writer, available_now, processing_time).start()
@@ -290,10 +316,7 @@ def first_seen_templates(
             F.col("_f.event_id").alias("first_event_id"),
             F.col("_f.peer_id").alias("peer_id"),
         )
-        spark = batch.sparkSession
-        if path_exists(spark, path):
-            first = first.join(spark.read.parquet(path).select("template"), "template", "left_anti")
-        first.write.mode("append").parquet(path)
+        write_batch_partition(unseen(first, "template", path, batch_id), path, batch_id)
 
     writer = templated.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _start(writer, available_now, processing_time).start()

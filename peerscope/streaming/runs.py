@@ -40,7 +40,7 @@ def run_log_stream(spark: SparkSession, source: str, out: str, min_level: str =
 
 
 def run_export_stream(spark: SparkSession, source: str, out: str, min_level: str = "INFO", glob=None, max_files=None) -> DataFrame:
-    _await(jobs.export_stream(_events(spark, source, glob, max_files), f"{out}/text", f"{out}/_checkpoints",
+    _await(jobs.export_stream(_events(spark, source, glob, max_files), f"{out}/text", f"{out}/_checkpoint",
                               min_level, available_now=True, record_path=f"{out}/records"))
     return spark.read.parquet(f"{out}/records").select("peer_id", "line")
 
@@ -61,7 +61,7 @@ def run_ingest_stream(spark: SparkSession, source: str, out: str, max_files=None
 def run_dedupe_stream(spark: SparkSession, source: str, out: str, glob=None, max_files=None) -> DataFrame:
     _await(jobs.dedupe_stream(_events(spark, source, glob, max_files), f"{out}/events", f"{out}/_checkpoint",
                               available_now=True))
-    return spark.read.schema(LOG_EVENTS).parquet(f"{out}/events")
+    return spark.read.parquet(f"{out}/events").select(*LOG_EVENTS.fieldNames())
 
 
 def run_late_quarantine(spark: SparkSession, source: str, out: str, glob=None, max_files=None) -> DataFrame:
