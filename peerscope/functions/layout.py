@@ -74,31 +74,53 @@ def render_line(
     )
 
 
+# The same test in two cheap steps. A record line starts with a fixed-width
+# head (level, time, ", [") of HEAD_LENGTH characters; the rest must contain
+# the caller separator ":<logger>@<line>], ". The shortest thread is the text
+# before the first place where that separator matches.
+HEAD_LENGTH = 22
+RECORD_HEAD_PATTERN = r"\A\[(?:TRACE|DEBUG|INFO |WARN |ERROR|FATAL)\](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d,\d{3}, \[\z"
+THREAD_AND_COLON_PATTERN = r"(?s)\A(.*?:)[^:@]*@(?:\d{1,9}|\?)\], "
+_REST = 1 << 30
+
+
+def record_head_ok(clean_line: Column | str) -> Column:
+    return _c(clean_line).substr(1, HEAD_LENGTH).rlike(RECORD_HEAD_PATTERN)
+
+
+def record_rest(clean_line: Column | str) -> Column:
+    return F.substring(_c(clean_line), HEAD_LENGTH + 1, _REST)
+
+
+def thread_and_colon(clean_line: Column | str) -> Column:
+    """The thread plus the colon that ends it, or '' when the rest has no caller separator."""
+    return F.regexp_extract(record_rest(clean_line), THREAD_AND_COLON_PATTERN, 1)
+
+
 def is_record_line(clean_line: Column | str) -> Column:
     """True when a line (already stripped of one trailing CR) follows the layout."""
-    return _c(clean_line).rlike(RECORD_LINE_PATTERN)
+    return record_head_ok(clean_line) & (thread_and_colon(clean_line) != "")
 
 
-def parse_fields(clean_line: Column | str, parsed: Column | str = "parsed") -> dict[str, Column]:
-    """The six typed fields of a record line, all null when ``parsed`` is false.
+def fields_from_parts(clean_line: Column | str, tc: Column | str, parsed: Column | str) -> dict[str, Column]:
+    """The six fields, given the line and its thread-and-colon prefix; null unless ``parsed``.
 
-    The level and time sit at fixed positions once the line matched, so only
-    thread, logger, caller line and message need the regular expression.
-    ``try_cast`` turns the '?' caller line into null under ANSI mode.
+    Past the thread only plain string splits are needed: the logger ends at
+    the first '@', the caller line at the first '], ', and the message is the
+    rest, so no regular expression runs again.
     """
-    line = _c(clean_line)
-    ok = _c(parsed)
-
-    def grp(i: int) -> Column:
-        return F.regexp_extract(line, RECORD_LINE_PATTERN, i)
-
+    line, tc, ok = _c(clean_line), _c(tc), _c(parsed)
+    tail = F.substring(record_rest(line), 1, _REST).substr(F.char_length(tc) + 1, F.lit(_REST))
+    logger = F.substring_index(tail, "@", 1)
+    after = tail.substr(F.char_length(logger) + 2, F.lit(_REST))
+    number = F.substring_index(after, "], ", 1)
     return {
         "level": F.when(ok, F.rtrim(line.substr(2, 5))),
         "time_of_day": F.when(ok, line.substr(8, 12)),
-        "thread": F.when(ok, grp(3)),
-        "logger": F.when(ok, grp(4)),
-        "line_no": F.when(ok, grp(5).try_cast("int")),
-        "message": F.when(ok, grp(6)),
+        "thread": F.when(ok, tc.substr(F.lit(1), F.char_length(tc) - 1)),
+        "logger": F.when(ok, logger),
+        "line_no": F.when(ok, number.try_cast("int")),
+        "message": F.when(ok, after.substr(F.char_length(number) + 4, F.lit(_REST))),
     }
 
 

@@ -17,7 +17,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerscope.functions.layout import is_record_line, parse_fields, render_line, strip_cr
+from peerscope.functions.layout import fields_from_parts, record_head_ok, render_line, strip_cr, thread_and_colon
 from peerscope.functions.levels import at_or_above, threshold_rank
 
 
@@ -37,13 +37,22 @@ def log_format(records: DataFrame, keep: Iterable[str] = ("peer_id",)) -> DataFr
     return records.select(*keep, render_line().alias("line"))
 
 
-def parsed_columns(line: Column | str = "line") -> list[Column]:
-    """Columns ``line, parsed`` and the six fields, for a raw captured line."""
-    raw = F.col(line) if isinstance(line, str) else line
-    clean = strip_cr(raw)
-    parsed = is_record_line(clean)
-    fields = parse_fields(clean, parsed)
-    return [clean.alias("line"), parsed.alias("parsed")] + [c.alias(n) for n, c in fields.items()]
+def parse_lines(lines: DataFrame, line_col: str = "line", keep: Iterable[str] = ()) -> DataFrame:
+    """``keep`` columns, ``line`` (one trailing CR removed), ``parsed`` and the six fields.
+
+    Two projections: the first runs the two pattern tests once per line and
+    keeps the thread prefix; the second derives every field from it with
+    string splits (Catalyst keeps the expensive column computed once).
+    """
+    keep = list(keep)
+    clean = strip_cr(F.col(line_col))
+    staged = lines.select(*keep, clean.alias("line")).select(
+        *keep, "line", record_head_ok("line").alias("_head"), thread_and_colon("line").alias("_tc")
+    )
+    parsed = F.col("_head") & (F.col("_tc") != "")
+    staged = staged.select(*keep, "line", "_tc", parsed.alias("parsed"))
+    fields = fields_from_parts("line", "_tc", "parsed")
+    return staged.select(*keep, "line", "parsed", *[c.alias(n) for n, c in fields.items()])
 
 
 def log_parse(lines: DataFrame, keep: Iterable[str] | None = None, line_col: str = "line") -> DataFrame:
@@ -54,7 +63,7 @@ def log_parse(lines: DataFrame, keep: Iterable[str] | None = None, line_col: str
     """
     if keep is None:
         keep = [c for c in lines.columns if c != line_col]
-    return lines.select(*keep, *parsed_columns(line_col))
+    return parse_lines(lines, line_col, keep)
 
 
 def distinct_events(

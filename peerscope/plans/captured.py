@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from peerscope.functions.layout import strip_cr, time_of_day_ms
 from peerscope.functions.timeutil import epoch_us
-from peerscope.operators.core import parsed_columns
+from peerscope.operators.core import parse_lines
 from peerscope.functions.levels import ERROR_LEVELS, at_or_above, threshold_rank
 from peerscope.operators.sequence import line_block, previous_match, row_numbers, running_sum, time_block
 from peerscope.plans.common import (
@@ -186,12 +186,9 @@ def classpath_jar_drift(spark: SparkSession, root: str) -> DataFrame:
 def capture_validation(spark: SparkSession, root: str) -> DataFrame:
     """Per captured run: classpath first, line endings as launched, share of unparsed lines, restarts."""
     raw = tables.peer_lines(spark, root)
-    d = raw.select(
-        "run_id",
-        "line_pos",
-        "peer_id",
-        F.col("line").endswith("\r").alias("has_cr"),
-        *parsed_columns("line")[:2],
+    d = parse_lines(
+        raw.select("run_id", "line_pos", "peer_id", "line", F.col("line").endswith("\r").alias("has_cr")),
+        keep=["run_id", "line_pos", "peer_id", "has_cr"],
     )
     cp = F.col("line").endswith(";conf") & ~F.col("parsed")
     stats = d.groupBy("run_id").agg(

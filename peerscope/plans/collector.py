@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from peerscope.functions.layout import is_record_line, logger_short_name, parse_fields, render_line, strip_cr
+from peerscope.functions.layout import logger_short_name, render_line
 from peerscope.functions.levels import (
     ERROR_LEVELS,
     LEVELS,
@@ -25,7 +25,7 @@ from peerscope.functions.levels import (
 )
 from peerscope.functions.templates import message_template
 from peerscope.functions.timeutil import DAY_US, HOUR_US, MINUTE_US, diff_us, floor_ts
-from peerscope.operators.core import distinct_events, first_arrivals, log_format, log_level_filter
+from peerscope.operators.core import distinct_events, first_arrivals, log_format, log_level_filter, parse_lines
 from peerscope.operators.sequence import gap_sessions, previous_match, running_sum, time_block
 from peerscope.plans.common import DISTINCT_EVENTS_SQL, RENDER_SQL, TEMPLATE_SQL
 from peerscope.functions.layout import RECORD_LINE_PATTERN
@@ -253,27 +253,21 @@ def logger_short_name_collisions(spark: SparkSession, root: str) -> DataFrame:
 
 def round_trip_check(spark: SparkSession, root: str) -> DataFrame:
     """Render each valid-level event, parse the line back and list the fields that differ."""
-    ev = distinct_events(
-        tables.log_events(spark, root),
-        ["ts", "level", "thread", "logger", "line_no", "message"],
-        F.col("level").isin(*LEVELS),
-    )
-    clean = strip_cr(render_line())
-    ev = ev.select("*", clean.alias("_line")).withColumn("_ok", is_record_line("_line"))
-    fields = parse_fields("_line", "_ok")
+    names = ["ts", "level", "thread", "logger", "line_no", "message"]
+    ev = distinct_events(tables.log_events(spark, root), names, F.col("level").isin(*LEVELS))
+    original = ev.select("event_id", *[F.col(c).alias(f"o_{c}") for c in names], render_line().alias("_line"))
+    back = parse_lines(original, "_line", keep=["event_id", *[f"o_{c}" for c in names]])
     expected = {
-        "level": F.col("level"),
-        "time_of_day": F.date_format("ts", "HH:mm:ss,SSS"),
-        "thread": F.col("thread"),
-        "logger": logger_short_name("logger"),
-        "line_no": F.col("line_no"),
-        "message": F.coalesce(F.col("message"), F.lit("")),
+        "level": F.col("o_level"),
+        "time_of_day": F.date_format("o_ts", "HH:mm:ss,SSS"),
+        "thread": F.col("o_thread"),
+        "logger": logger_short_name("o_logger"),
+        "line_no": F.col("o_line_no"),
+        "message": F.coalesce(F.col("o_message"), F.lit("")),
     }
-    diffs = [
-        F.when(~F.col("_ok") | ~fields[name].eqNullSafe(expected[name]), F.lit(name)) for name in expected
-    ]
+    diffs = [F.when(~F.col("parsed") | ~F.col(n).eqNullSafe(e), F.lit(n)) for n, e in expected.items()]
     mismatched = F.array_compact(F.array(*diffs))
-    return ev.select("event_id", (F.size(mismatched) == 0).alias("ok"), mismatched.alias("mismatched"))
+    return back.select("event_id", (F.size(mismatched) == 0).alias("ok"), mismatched.alias("mismatched"))
 
 
 def sessionize_peer_activity(spark: SparkSession, root: str, gap_us: int = 30 * MINUTE_US) -> DataFrame:

@@ -13,9 +13,28 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+# Tables whose rows feed per-row parsing and rendering; spread when the scan is narrow.
+LARGE_TABLES = ("log_events", "peer_lines")
+
+
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` under ``root`` (``<root>/<name>.parquet``) with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
+    df = spark.read.schema(TABLES[name]).parquet(table_path(root, name))
+    return spread(df) if name in LARGE_TABLES else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has task slots.
+
+    A large file written as one row group is a single scan task, and every
+    narrow step after it (parsing, rendering) would run on one core. Filters
+    and column pruning still reach the scan below the exchange. A scan that
+    is already wide, as any big table is, is returned unchanged.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
 
 
 def log_events(spark: SparkSession, root: str) -> DataFrame:

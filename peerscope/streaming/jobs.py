@@ -17,7 +17,7 @@ from peerscope.functions.layout import render_line
 from peerscope.functions.levels import ERROR_LEVELS, at_or_above, threshold_rank
 from peerscope.functions.templates import message_template
 from peerscope.functions.timeutil import HOUR_US, MINUTE_US, diff_us, floor_ts
-from peerscope.operators.core import first_arrivals, parsed_columns
+from peerscope.operators.core import first_arrivals, parse_lines
 from peerscope.operators.sequence import time_block
 from peerscope.sources.keyed_table import path_exists
 from peerscope.streaming.changelog import append_changes
@@ -150,7 +150,7 @@ def ingest_stream(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Parse captured lines as their files arrive and append them to a Parquet table by peer."""
-    parsed = captures.select("peer_id", *parsed_columns("value"))
+    parsed = parse_lines(captures, "value", keep=["peer_id"])
     writer = (
         parsed.writeStream.format("parquet")
         .outputMode("append")
