@@ -34,7 +34,7 @@ def time_block(ts: str, width_us: int) -> Column:
 def previous_match(
     df: DataFrame,
     group: Sequence[str],
-    order: str,
+    order: str | Sequence[str],
     values: Sequence[str],
     keep: Column,
     block: Column | None = None,
@@ -43,17 +43,20 @@ def previous_match(
     """Add ``prefix + c`` for each of ``values``: its value at the closest earlier
     row of the same ``group`` (by ``order``, strictly smaller) where ``keep`` holds.
 
-    ``order`` must be unique within a group. Rows with no such earlier row get nulls.
+    ``order`` (a column or a list) must be unique within a group, and
+    ``block`` non-decreasing along it. Rows with no such earlier row get nulls.
     """
     group = list(group)
-    blk = block if block is not None else line_block(order)
+    order = [order] if isinstance(order, str) else list(order)
+    blk = block if block is not None else line_block(order[0])
     packed = F.struct(*[F.col(c) for c in values])
     d = df.withColumn("_blk", blk).withColumn("_keep", F.coalesce(keep, F.lit(False)))
-    w_local = Window.partitionBy(*group, "_blk").orderBy(order).rowsBetween(_UNBOUNDED, -1)
+    w_local = Window.partitionBy(*group, "_blk").orderBy(*order).rowsBetween(_UNBOUNDED, -1)
     d = d.withColumn("_local", F.last(F.when(F.col("_keep"), packed), ignorenulls=True).over(w_local))
 
+    position = F.struct(*[F.col(c) for c in order]) if len(order) > 1 else F.col(order[0])
     last_in_block = d.groupBy(*group, "_blk").agg(
-        F.max_by(F.when(F.col("_keep"), packed), F.when(F.col("_keep"), F.col(order))).alias("_last")
+        F.max_by(F.when(F.col("_keep"), packed), F.when(F.col("_keep"), position)).alias("_last")
     )
     w_blocks = Window.partitionBy(*group).orderBy("_blk").rowsBetween(_UNBOUNDED, -1)
     carry = last_in_block.select(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from peerscope.functions.levels import ERROR_LEVELS
 from peerscope.functions.timeutil import HOUR_US, MINUTE_US, epoch_us, floor_ts
 from peerscope.operators.core import distinct_events
-from peerscope.operators.sequence import gap_sessions, row_numbers, time_block
+from peerscope.operators.sequence import gap_sessions, previous_match, row_numbers, running_sum, time_block
 from peerscope.plans.common import DISTINCT_EVENTS_SQL, small
 from peerscope.sources import tables
 
@@ -119,6 +119,46 @@ def error_rate_anomaly(
     )
 
 
+def error_cascade_components(spark: SparkSession, root: str, window_us: int = 2_000_000) -> DataFrame:
+    """Cascades: errors of different peers of one ensemble within ``window_us``, closed transitively.
+
+    No pairs are enumerated. In time order a cascade is a contiguous run of
+    an ensemble's errors: every error inside the time span of a link is
+    itself linked to one of its ends. So it suffices to decide, for each gap
+    between consecutive errors, whether some pair of different peers within
+    the window spans it. The tightest such pair uses the errors next to the
+    gap or, when both belong to one peer, the nearest error of another peer
+    on either side: the ends of the neighbouring same-peer stretches.
+    Every step is a blocked ordered scan or an aggregation, so a busy
+    ensemble is spread over many tasks. Returns one row per error in a
+    cascade of two or more: ``event_id, component_id`` (smallest event id)
+    and ``size``.
+    """
+    nodes = _errors_with_ensemble(spark, root, ["peer_id", "ts"]).select("ensemble", "event_id", "peer_id", "ts")
+    order = ["ts", "event_id"]
+    blk = time_block("ts", HOUR_US)
+    prev = previous_match(nodes, ["ensemble"], order, ["peer_id", "ts"], F.lit(True), block=blk)
+    starts = F.when(F.col("prev_peer_id").isNull() | (F.col("prev_peer_id") != F.col("peer_id")), 1).otherwise(0)
+    stretched = running_sum(prev.withColumn("_s", starts), ["ensemble"], order, F.col("_s"), "_run", blk)
+    stretches = stretched.groupBy("ensemble", "_run").agg(F.min("ts").alias("_first"), F.max("ts").alias("_last"))
+    before = stretches.select("ensemble", (F.col("_run") + 1).alias("_run"), F.col("_last").alias("_before_last"))
+    after = stretches.select("ensemble", (F.col("_run") - 1).alias("_run"), F.col("_first").alias("_after_first"))
+    j = stretched.join(before, ["ensemble", "_run"], "left").join(after, ["ensemble", "_run"], "left")
+
+    def us(later: str, earlier: str) -> F.Column:
+        return epoch_us(later) - epoch_us(earlier)
+
+    other_peer = us("ts", "prev_ts")
+    same_peer = F.least(us("ts", "_before_last"), us("_after_first", "prev_ts"))
+    span = F.when(F.col("prev_peer_id") != F.col("peer_id"), other_peer).otherwise(same_peer)
+    new = F.when(F.col("prev_ts").isNull() | span.isNull() | (span > window_us), 1).otherwise(0)
+    numbered = running_sum(j.withColumn("_new", new), ["ensemble"], order, F.col("_new"), "_comp", blk)
+    comps = numbered.groupBy("ensemble", "_comp").agg(
+        F.min("event_id").alias("component_id"), F.count(F.lit(1)).alias("size")
+    ).where(F.col("size") >= 2)
+    return numbered.join(comps, ["ensemble", "_comp"]).select("event_id", "component_id", "size")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the jobs above, used by the tests.
 # ---------------------------------------------------------------------------
@@ -159,3 +199,20 @@ s AS (SELECT *, avg(n_errors) OVER (PARTITION BY peer_id) AS mean,
 SELECT peer_id, hour, n_errors, mean, std, CASE WHEN std > 0 THEN (n_errors - mean) / std END AS z
 FROM s WHERE std > 0 AND (n_errors - mean) / std >= 3
 """
+
+ERROR_CASCADE_COMPONENTS_SQL = f"""
+WITH RECURSIVE nodes AS (SELECT event_id, peer_id, ts, ensemble FROM {_ERRS}),
+edges AS (
+  SELECT a.event_id AS x, b.event_id AS y FROM nodes a JOIN nodes b
+    ON a.ensemble = b.ensemble AND a.peer_id <> b.peer_id
+   AND abs(date_diff('microsecond', a.ts, b.ts)) <= 2000000
+),
+reach(node, comp) AS (
+  SELECT event_id, event_id FROM nodes
+  UNION
+  SELECT e.y, r.comp FROM reach r JOIN edges e ON e.x = r.node
+),
+c AS (SELECT node AS event_id, min(comp) AS component_id FROM reach GROUP BY node)
+SELECT event_id, component_id, count(*) OVER (PARTITION BY component_id) AS size FROM c
+QUALIFY count(*) OVER (PARTITION BY component_id) >= 2
+"""
