@@ -260,26 +260,49 @@ def dated_records(spark: SparkSession, root: str) -> DataFrame:
     Day 0 is the run's start date; the day advances whenever a record's time
     of day is more than 12 hours earlier than the previous record's (the run
     start's time of day precedes the first record).
+
+    One detail pass and one per-block summary: inside a block of line
+    positions a window counts wraps against the previous record; the only
+    wrap a block cannot see is at its first record, which needs the last
+    time of the block before. That and each block's day offset come from a
+    window over the block summaries (one row per block of a run).
     """
     rec = record_lines(spark, root).select(
         "run_id", "line_pos", "peer_id", "level", "time_of_day", "thread", "logger", "line_no", "message"
     )
     runs = tables.peer_runs(spark, root).select("run_id", "started_at")
-    rec = rec.join(runs, "run_id").withColumn("_tod_us", time_of_day_ms("time_of_day") * 1000)
-    prev = previous_match(rec, ["run_id"], "line_pos", ["_tod_us"], F.lit(True))
-    start_day = F.to_date("started_at")
-    start_tod_us = epoch_us("started_at") - epoch_us(start_day.cast("timestamp_ntz"))
-    prev_us = F.coalesce(F.col("prev__tod_us"), start_tod_us)
-    wrapped = F.when(prev_us - F.col("_tod_us") > F.lit(HALF_DAY_MS * 1000), 1).otherwise(0)
-    with_day = running_sum(
-        prev.withColumn("_wrap", wrapped), ["run_id"], ["line_pos"], F.col("_wrap"), "_day", line_block("line_pos")
+    half_day = F.lit(HALF_DAY_MS * 1000)
+    tod = time_of_day_ms("time_of_day") * 1000
+    d = rec.join(small(runs), "run_id").withColumn("_tod_us", tod).withColumn("_blk", line_block("line_pos"))
+    w = Window.partitionBy("run_id", "_blk").orderBy("line_pos")
+    prev = F.lag("_tod_us").over(w)
+    d = d.withColumn("_wrap", F.when(prev.isNotNull() & (prev - F.col("_tod_us") > half_day), 1).otherwise(0))
+    d = d.withColumn("_local", F.sum("_wrap").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+
+    blocks = d.groupBy("run_id", "_blk").agg(
+        F.min_by("_tod_us", "line_pos").alias("_first"),
+        F.max_by("_tod_us", "line_pos").alias("_last"),
+        F.sum("_wrap").alias("_inner"),
+        F.first("started_at").alias("started_at"),
     )
+    start_day = F.to_date("started_at")
+    start_tod = epoch_us("started_at") - epoch_us(start_day.cast("timestamp_ntz"))
+    wb = Window.partitionBy("run_id").orderBy("_blk")
+    before = F.coalesce(F.lag("_last").over(wb), start_tod)
+    blocks = blocks.withColumn("_edge", F.when(before - F.col("_first") > half_day, 1).otherwise(0))
+    blocks = blocks.withColumn(
+        "_offset",
+        F.coalesce(F.sum(F.col("_inner") + F.col("_edge")).over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        + F.col("_edge"),
+    ).select("run_id", "_blk", "_offset")
+
+    dated = d.join(blocks, ["run_id", "_blk"])
     ts = F.timestamp_add(
         "MICROSECOND",
-        F.col("_day") * F.lit(86_400_000_000) + F.col("_tod_us"),
+        (F.col("_offset") + F.col("_local")) * F.lit(86_400_000_000) + F.col("_tod_us"),
         start_day.cast("timestamp_ntz"),
     )
-    return with_day.select(
+    return dated.select(
         "run_id", "line_pos", "peer_id", ts.alias("ts"), "level", "thread", "logger", "line_no", "message"
     )
 

@@ -92,8 +92,8 @@ def error_rate_anomaly(
     silent hour has z <= 0. Sums are exact integers, so the deviation is
     sqrt(hours * S2 - S1^2) / hours with no cancellation.
     """
-    begin = F.lit(start).cast("timestamp_ntz")
-    end = F.lit(start + dt.timedelta(hours=hours)).cast("timestamp_ntz")
+    begin = F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz")
+    end = F.lit((start + dt.timedelta(hours=hours)).isoformat(sep=" ")).cast("timestamp_ntz")
     ev = distinct_events(
         tables.log_events(spark, root),
         ["peer_id", "ts", "level"],

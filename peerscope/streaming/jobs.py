@@ -20,6 +20,7 @@ from peerscope.functions.timeutil import HOUR_US, MINUTE_US, diff_us, floor_ts
 from peerscope.operators.core import first_arrivals, parse_lines
 from peerscope.operators.sequence import time_block
 from peerscope.sources.keyed_table import path_exists
+from peerscope.streaming.state import first_per_key
 from peerscope.streaming.changelog import append_changes
 
 
@@ -118,27 +119,28 @@ def export_stream(
 ) -> StreamingQuery:
     """Like :func:`log_stream`, but each event is written once however often it is delivered.
 
-    Per micro-batch: keep each event's earliest copy, drop ids that earlier
-    batches already exported (kept under ``<checkpoint>/seen``), then apply
-    the level test, so the first arrival of an event decides as in the batch
-    export. Text goes to ``<path>/peer_id=<n>/batch=<id>/``; with
-    ``record_path`` the lines are also kept as Parquet rows, one per record.
+    Keyed state passes each event's earliest copy once
+    (:func:`peerscope.streaming.state.first_per_key`); the level test comes
+    after, so the first arrival decides, as in the batch export. Each
+    micro-batch writes its text under ``<path>/peer_id=<n>/batch=<id>/`` (and,
+    with ``record_path``, Parquet rows, one per record), replacing only its
+    own partitions, so a replayed batch rewrites exactly what it wrote.
     """
     threshold_rank(min_level)
-    seen_path = f"{checkpoint}/seen"
+    rendered = records.select("event_id", "ingest_ts", "peer_id", "level", render_line().alias("line"))
+    first = first_per_key(rendered, ["event_id"], ["ingest_ts"])
+    lines = first.where(at_or_above("level", min_level)).select("peer_id", "line")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = unseen(first_arrivals(batch), "event_id", seen_path, batch_id).persist()
+        batch = batch.persist()
         try:
-            lines = fresh.where(at_or_above("level", min_level)).select("peer_id", render_line().alias("line"))
-            write_batch_partition(lines, path, batch_id, "text", ("peer_id",))
+            write_batch_partition(batch, path, batch_id, "text", ("peer_id",))
             if record_path:
-                write_batch_partition(lines, record_path, batch_id, "parquet", ("peer_id",))
-            write_batch_partition(fresh.select("event_id"), seen_path, batch_id)
+                write_batch_partition(batch, record_path, batch_id, "parquet", ("peer_id",))
         finally:
-            fresh.unpersist()
+            batch.unpersist()
 
-    writer = records.writeStream.foreachBatch(write).option("checkpointLocation", f"{checkpoint}/query")
+    writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", f"{checkpoint}/query")
     return _start(writer, available_now, processing_time).start()
 
 
@@ -194,18 +196,14 @@ def dedupe_stream(
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Pass each event downstream once, as its earliest arrival (append-only Parquet output).
+    """Pass each event downstream once, as its earliest arrival, to an append-only Parquet table.
 
-    Within a micro-batch the earliest copy per event wins; ids that earlier
-    batches passed are dropped by an anti-join on the output, and each batch
-    writes its own ``batch=<id>`` partition, so a replay changes nothing.
+    Keyed state decides what passed; the file sink's commit log makes the
+    output exactly-once across restarts.
     """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(unseen(first_arrivals(batch), "event_id", path, batch_id), path, batch_id)
-
-    writer = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _start(writer, available_now, processing_time).start()
+    first = first_per_key(records, ["event_id"], ["ingest_ts"])
+    writer = first.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    return _start(writer, available_now, processing_time).start(path)
 
 
 def _changelog_query(agg: DataFrame, path: str, checkpoint: str, available_now: bool, processing_time: str | None):
@@ -301,25 +299,21 @@ def first_seen_templates(
 ) -> StreamingQuery:
     """Emit each message template once, the first time it arrives, with the event that carried it.
 
-    The table of emitted templates is the checkpointed set of known ones: a
-    batch appends only templates missing from it.
+    The set of known templates is keyed streaming state, checkpointed with
+    the query; among a template's rows in its first batch the earliest
+    arrival (then smallest event id) is reported.
     """
     templated = records.where(F.col("message").isNotNull()).select(
         message_template("message").alias("template"), "ingest_ts", "event_id", "peer_id"
     )
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        first = batch.groupBy("template").agg(F.min(F.struct("ingest_ts", "event_id", "peer_id")).alias("_f"))
-        first = first.select(
-            "template",
-            F.col("_f.ingest_ts").alias("first_ingest"),
-            F.col("_f.event_id").alias("first_event_id"),
-            F.col("_f.peer_id").alias("peer_id"),
-        )
-        write_batch_partition(unseen(first, "template", path, batch_id), path, batch_id)
-
-    writer = templated.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _start(writer, available_now, processing_time).start()
+    first = first_per_key(templated, ["template"], ["ingest_ts", "event_id"]).select(
+        "template",
+        F.col("ingest_ts").alias("first_ingest"),
+        F.col("event_id").alias("first_event_id"),
+        "peer_id",
+    )
+    writer = first.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    return _start(writer, available_now, processing_time).start(path)
 
 
 def activity_buckets(

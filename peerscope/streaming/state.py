@@ -1,0 +1,39 @@
+"""Streaming first arrivals: each key's earliest row, passed once, all on the JVM.
+
+Two chained stateful operators:
+
+1. Each row is tagged with the micro-batch time (``current_timestamp()`` is
+   fixed per batch and recorded in the offset log, so a replayed batch gets
+   the same value). An aggregation keyed by (key, batch time) keeps the
+   earliest row of each key in that batch. With a zero-delay watermark on the
+   batch time, a batch's groups are emitted and dropped from state when the
+   next batch starts, so this state only ever holds one batch.
+2. ``dropDuplicates`` on the key passes the first of those per-batch
+   winners. Batches arrive in order, so that is the key's earliest row
+   overall; its state is the set of keys seen.
+
+A micro-batch's winners leave one batch later (an available-now run ends
+with a batch that flushes them).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def first_per_key(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The first row of every key of ``stream`` by ``order``, emitted once, in append mode."""
+    keys = list(keys)
+    others = [c for c in stream.columns if c not in keys]
+    position = F.struct(*[F.col(c) for c in order])
+    per_batch = (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .withWatermark("_batch_time", "0 seconds")
+        .groupBy(*keys, "_batch_time")
+        .agg(F.min_by(F.struct(*[F.col(c) for c in others]), position).alias("_row"))
+    )
+    flat = per_batch.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
+    return flat.dropDuplicates(keys).select(*stream.columns)

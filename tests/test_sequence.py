@@ -100,3 +100,15 @@ def test_overlapping_pairs_match_brute_force(spark):
                 if lo < hi:
                     expected.append((a[0], a[1], b[1], lo, hi))
     assert got == sorted(expected)
+
+
+def test_dated_records_across_blocks(spark, data_dir, monkeypatch):
+    """Small blocks force wraps at block edges; the result must not change."""
+    import os
+
+    from compare import diff, duck
+    from peerscope.plans import captured
+
+    monkeypatch.setattr(captured, "line_block", lambda pos="line_pos", size=7: F.floor(F.col(pos) / F.lit(size)))
+    root = os.path.join(data_dir, "sf0.01")
+    assert diff(captured.dated_records(spark, root), duck(root), captured.DATED_RECORDS_SQL) is None
