@@ -12,6 +12,7 @@ from peerscope.functions.timeutil import HOUR_US, MINUTE_US, epoch_us, floor_ts
 from peerscope.operators.core import distinct_events
 from peerscope.operators.sequence import gap_sessions, previous_match, row_numbers, running_sum, time_block
 from peerscope.plans.common import DISTINCT_EVENTS_SQL, small
+from peerscope.session import work_root
 from peerscope.sources import tables
 
 # Hours the anomaly baseline covers: the month starting at this hour.
@@ -135,6 +136,11 @@ def error_cascade_components(spark: SparkSession, root: str, window_us: int = 2_
     and ``size``.
     """
     nodes = _errors_with_ensemble(spark, root, ["peer_id", "ts"]).select("ensemble", "event_id", "peer_id", "ts")
+    # The error nodes feed several ordered scans; a reliable checkpoint (shared
+    # checkpoint folder) keeps the redelivery collapse over all events from
+    # running once per branch, and cuts the lineage.
+    work_root(spark)
+    nodes = nodes.checkpoint(eager=True)
     order = ["ts", "event_id"]
     blk = time_block("ts", HOUR_US)
     prev = previous_match(nodes, ["ensemble"], order, ["peer_id", "ts"], F.lit(True), block=blk)
