@@ -1,14 +1,21 @@
 """Merging batches into persistent tables keyed by line or event identity.
 
-Each merge reads the table's current version, combines it with the batch by
-key and commits a new version (see :mod:`peerscope.sources.keyed_table`).
-Merging a batch twice gives the same table, so a rerun after a failure is
-safe.
+Each merge reads only the partitions its batch touches, combines them with
+the batch by key, and writes them as a new committed version (see
+:mod:`peerscope.sources.keyed_table`). Merging a batch twice gives the same
+table, so a rerun after a failure is safe.
+
+* parsed lines are partitioned by a hash bucket of ``run_id``; a batch of
+  captures touches the buckets of its runs;
+* collector events are partitioned by event day; copies of an event share
+  its time, so they always meet in one partition, and a delivery batch
+  touches the few days its (possibly late) events belong to;
+* the hourly rollup and its set of counted ids are partitioned by day too.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerscope.functions.levels import LEVELS
@@ -18,64 +25,84 @@ from peerscope.schema import LOG_EVENTS, PARSED_COLUMNS
 from peerscope.sources import keyed_table
 
 LINE_KEY = ("run_id", "line_pos")
+RUN_BUCKETS = 64
+
+
+def _run_bucket() -> F.Column:
+    return F.pmod(F.xxhash64("run_id"), F.lit(RUN_BUCKETS)).cast("int")
 
 
 def merge_parsed_lines(batch_lines: DataFrame, root: str) -> int:
     """Parse a batch of captured lines and upsert it by (run_id, line_pos); the batch row wins."""
     spark = batch_lines.sparkSession
     new = log_parse(batch_lines.dropDuplicates(list(LINE_KEY)), keep=["run_id", "line_pos", "peer_id"])
-    new = new.select(*PARSED_COLUMNS)
-    current = keyed_table.read_current(spark, root)
+    new = new.select(*PARSED_COLUMNS).withColumn("bucket", _run_bucket())
+    touched = keyed_table.partitions_of(new, "bucket")
+    current = keyed_table.read(spark, root, "bucket", touched)
     merged = new if current is None else current.join(new.select(*LINE_KEY), list(LINE_KEY), "left_anti").unionByName(new)
-    return keyed_table.commit(merged, root, partition_by=("peer_id",))
+    version = keyed_table.committed(spark, root) + 1
+    keyed_table.write_version(merged, root, "bucket", version)
+    keyed_table.commit(spark, root, version)
+    return version
+
+
+def read_parsed_lines(spark: SparkSession, root: str) -> DataFrame | None:
+    table = keyed_table.read(spark, root, "bucket")
+    return None if table is None else table.select(*PARSED_COLUMNS)
 
 
 def merge_log_events(batch: DataFrame, root: str) -> int:
     """Upsert collector rows by event_id, keeping each event's earliest arrival."""
     spark = batch.sparkSession
-    current = keyed_table.read_current(spark, root, LOG_EVENTS)
-    rows = batch.select(*LOG_EVENTS.fieldNames())
+    rows = batch.select(*LOG_EVENTS.fieldNames()).withColumn("day", F.to_date("ts"))
+    touched = keyed_table.partitions_of(rows, "day")
+    current = keyed_table.read(spark, root, "day", touched)
     merged = first_arrivals(rows if current is None else current.unionByName(rows))
-    return keyed_table.commit(merged, root)
+    version = keyed_table.committed(spark, root) + 1
+    keyed_table.write_version(merged, root, "day", version)
+    keyed_table.commit(spark, root, version)
+    return version
+
+
+def read_log_events(spark: SparkSession, root: str) -> DataFrame | None:
+    table = keyed_table.read(spark, root, "day")
+    return None if table is None else table.select(*LOG_EVENTS.fieldNames())
 
 
 def merge_hourly_rollup(batch: DataFrame, root: str) -> int:
     """Add a delivery batch to the hourly per-peer, per-level event counts.
 
-    Event ids already counted live in ``<root>/seen``; a redelivered or rerun
-    event matches there and adds nothing. Both tables move to the same new
-    version number, the rollup last: the rollup's latest version is the one
-    in force, and a merge that died after writing only ``seen`` is redone
-    from the previous pair.
+    Event ids already counted live in ``<root>/seen``, one folder of newly
+    counted ids per merge and day; a redelivered or rerun event matches
+    there and adds nothing. Both tables move to the same version and one
+    commit marker (under the rollup) makes them visible together.
     """
     spark = batch.sparkSession
     rollup_root, seen_root = f"{root}/rollup", f"{root}/seen"
-    done = keyed_table.committed_versions(spark, rollup_root)
-    version = done[-1] if done else 0
-    # ``seen`` version k holds only the ids first counted by merge k, so no
-    # merge rewrites the ids of earlier ones.
-    seen = (
-        spark.read.parquet(*[keyed_table.version_path(seen_root, v) for v in range(1, version + 1)])
-        if version
-        else None
-    )
-    rollup = keyed_table.read_version(spark, rollup_root, version) if version else None
+    done = keyed_table.committed(spark, rollup_root)
+    version = done + 1
 
-    events = distinct_events(batch, ["peer_id", "ts", "level"])
-    fresh = events if seen is None else events.join(seen, "event_id", "left_anti")
+    events = distinct_events(batch, ["peer_id", "ts", "level"]).withColumn("day", F.to_date("ts"))
+    touched = keyed_table.partitions_of(events, "day")
+    seen = keyed_table.read(spark, seen_root, "day", touched, mode="log", upto=done)
+    fresh = events if seen is None else events.join(seen.select("event_id"), "event_id", "left_anti")
     counts = (
         fresh.where(F.col("level").isin(*LEVELS))
         .groupBy("peer_id", floor_ts("ts", HOUR_US).alias("hour"), "level")
         .agg(F.count(F.lit(1)).alias("n_events"))
+        .withColumn("day", F.to_date("hour"))
     )
-    if rollup is not None:
-        counts = rollup.unionByName(counts).groupBy("peer_id", "hour", "level").agg(
+    current = keyed_table.read(spark, rollup_root, "day", touched, upto=done)
+    if current is not None:
+        counts = current.unionByName(counts).groupBy("peer_id", "hour", "level", "day").agg(
             F.sum("n_events").alias("n_events")
         )
-    ids = fresh.select("event_id")
-    keyed_table.commit(ids, seen_root, version=version + 1)
-    return keyed_table.commit(counts, rollup_root, version=version + 1)
+    keyed_table.write_version(fresh.select("event_id", "day"), seen_root, "day", version)
+    keyed_table.write_version(counts, rollup_root, "day", version)
+    keyed_table.commit(spark, rollup_root, version)
+    return version
 
 
-def read_hourly_rollup(spark, root: str) -> DataFrame | None:
-    return keyed_table.read_current(spark, f"{root}/rollup")
+def read_hourly_rollup(spark: SparkSession, root: str) -> DataFrame | None:
+    table = keyed_table.read(spark, f"{root}/rollup", "day")
+    return None if table is None else table.select("peer_id", "hour", "level", "n_events")

@@ -1,10 +1,23 @@
-"""A Parquet table that merges keyed batches into new snapshot versions.
+"""Parquet tables merged batch by batch, rewriting only the partitions a batch touches.
 
-Layout: ``<root>/v=<n>/`` holds the complete table as of version ``n`` and is
-visible only once its ``_SUCCESS`` marker exists, so a merge that dies half
-way leaves the previous version in force and can simply be rerun. Readers
-and writers never touch the same folder, so no merge reads what it
-overwrites.
+Layout::
+
+    <root>/<part>=<p>/v=<n>/part-*.parquet    rows of partition p as of version n
+    <root>/_commits/<n>                       marker: version n is complete
+
+A merge computes the new rows of the partitions its batch touches, writes
+them as version ``n`` with dynamic partition overwrite (so a rerun replaces
+exactly its own folders), and then writes the commit marker. Readers use,
+for every partition, its newest version that has a marker; a merge that died
+before its marker is invisible and is simply run again. Untouched partitions
+are never rewritten, so a batch of recent days costs those days, not the
+table.
+
+Two ways to read a partition:
+
+* ``snapshot``: the newest committed version holds the whole partition;
+* ``log``: every committed version holds rows added by that merge, and the
+  partition is their union (append-only sets such as ids already counted).
 """
 
 from __future__ import annotations
@@ -12,66 +25,88 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _VERSION = re.compile(r"^v=(\d+)$")
 
 
-def _fs_and_path(spark: SparkSession, root: str):
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def path_exists(spark: SparkSession, root: str) -> bool:
-    fs, path, _ = _fs_and_path(spark, root)
-    return bool(fs.exists(path))
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return bool(fs.exists(p))
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    fs, path, jvm = _fs_and_path(spark, root)
-    if not fs.exists(path):
+def _list_dirs(spark: SparkSession, path: str) -> list[str]:
+    fs, p, _ = _fs(spark, path)
+    if not fs.exists(p):
         return []
-    found = []
-    for status in fs.listStatus(path):
-        if not status.isDirectory():
-            continue
-        m = _VERSION.match(status.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(m.group(1)))
-    return sorted(found)
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
-def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/v={version:08d}"
+def committed(spark: SparkSession, root: str) -> int:
+    """The newest committed version number (0 for a table without commits)."""
+    fs, p, jvm = _fs(spark, f"{root.rstrip('/')}/_commits")
+    if not fs.exists(p):
+        return 0
+    names = [s.getPath().getName() for s in fs.listStatus(p)]
+    return max((int(n) for n in names if n.isdigit()), default=0)
 
 
-def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
-    """The latest committed version, or None for a table that does not exist yet."""
-    versions = committed_versions(spark, root)
-    if not versions:
+def _partition_paths(spark: SparkSession, root: str, part: str, values, upto: int, mode: str) -> list[str]:
+    root = root.rstrip("/")
+    prefix = f"{part}="
+    wanted = None if values is None else {str(v) for v in values}
+    paths = []
+    for name in _list_dirs(spark, root):
+        if not name.startswith(prefix) or (wanted is not None and name[len(prefix):] not in wanted):
+            continue
+        versions = sorted(
+            int(m.group(1)) for m in (_VERSION.match(v) for v in _list_dirs(spark, f"{root}/{name}")) if m
+        )
+        versions = [v for v in versions if v <= upto]
+        if not versions:
+            continue
+        chosen = versions[-1:] if mode == "snapshot" else versions
+        paths += [f"{root}/{name}/v={v}" for v in chosen]
+    return paths
+
+
+def read(
+    spark: SparkSession, root: str, part: str, values=None, mode: str = "snapshot", schema=None, upto: int | None = None
+) -> DataFrame | None:
+    """Committed rows of the partitions ``values`` of ``part`` (all when None), or None if there are none."""
+    top = committed(spark, root) if upto is None else upto
+    paths = _partition_paths(spark, root, part, values, top, mode)
+    if not paths:
         return None
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(version_path(root, versions[-1]))
-
-
-def read_version(spark: SparkSession, root: str, version: int, schema=None) -> DataFrame:
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(version_path(root, version))
-
-
-def commit(df: DataFrame, root: str, partition_by: tuple[str, ...] = (), version: int | None = None) -> int:
-    """Write ``df`` as version ``version`` (default: the next one) and return its number.
-
-    Writing a version that already exists replaces it, which is how a merge
-    that died between two related tables is redone.
-    """
-    spark = df.sparkSession
-    if version is None:
-        versions = committed_versions(spark, root)
-        version = (versions[-1] + 1) if versions else 1
-    nxt = version
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(version_path(root, nxt))
-    return nxt
+    reader = spark.read.option("basePath", root)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(*paths).drop("v")
+
+
+def partitions_of(batch: DataFrame, part: str) -> list:
+    """Distinct partition values a batch touches (a short list: days, buckets)."""
+    return [r[0] for r in batch.select(part).distinct().collect()]
+
+
+def write_version(df: DataFrame, root: str, part: str, version: int) -> None:
+    """Write ``df`` as version ``version`` of the partitions it holds (rerun-safe)."""
+    (
+        df.withColumn("v", F.lit(version))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(part, "v")
+        .parquet(root)
+    )
+
+
+def commit(spark: SparkSession, root: str, version: int) -> None:
+    """Mark ``version`` complete: from now on readers see it."""
+    fs, p, jvm = _fs(spark, f"{root.rstrip('/')}/_commits/{version}")
+    fs.create(p, True).close()
