@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from peerscope.functions.timeutil import MINUTE_US
 from peerscope.operators.sequence import sessions_from_buckets
 from peerscope.schema import LOG_EVENTS
-from peerscope.sources.text import read_text_folder
 from peerscope.streaming import jobs
 from peerscope.streaming.changelog import latest
 from peerscope.streaming.sources import capture_stream, event_stream
@@ -46,8 +45,13 @@ def run_export_stream(spark: SparkSession, source: str, out: str, min_level: str
 
 
 def read_text_output(spark: SparkSession, out: str) -> DataFrame:
-    """The text files a log or export stream committed (``_spark_metadata`` decides what is visible)."""
-    return read_text_folder(spark, f"{out}/text").select("peer_id", F.col("value").alias("line"))
+    """The text lines a log stream committed, split at LF (``_spark_metadata`` decides what is visible).
+
+    A file sink's folder is read through its commit log, which discovers the
+    ``peer_id=<n>`` partitions itself, so the partition type is cast here.
+    """
+    df = spark.read.option("lineSep", "\n").text(f"{out}/text")
+    return df.select(F.col("peer_id").cast("int").alias("peer_id"), F.col("value").alias("line"))
 
 
 def run_ingest_stream(spark: SparkSession, source: str, out: str, max_files=None) -> DataFrame:
