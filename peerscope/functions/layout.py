@@ -133,8 +133,3 @@ def time_of_day_ms(time_of_day: Column | str) -> Column:
         + t.substr(7, 2).cast("int") * 1_000
         + t.substr(10, 3).cast("int")
     ).cast("long")
-
-
-def is_classpath_line(clean_line: Column | str, record: Column | str) -> Column:
-    """A launcher classpath line: ends with ';conf' and is not a record line."""
-    return _c(clean_line).endswith(CLASSPATH_SUFFIX) & ~_c(record)

@@ -6,3 +6,5 @@ from peerscope.operators.core import (
     log_level_filter,
     log_parse,
 )
+
+__all__ = ["distinct_events", "log_format", "log_level_filter", "log_parse"]

@@ -333,11 +333,12 @@ def heavy_hitter_templates_approx(spark: SparkSession, root: str, support: float
 
     Counts are exact per template (one aggregation with a map-side combine);
     the cut sits halfway between ``support`` and ``support / 2`` so both the
-    recall and the precision bound hold. The total is a scalar subquery.
+    recall and the precision bound hold. The total is a scalar subquery over
+    the same per-template counts, so both read one aggregation.
     """
     t = _templated(spark, root)
     counts = t.groupBy("template").agg(F.count(F.lit(1)).alias("est_count"))
-    total = t.select(F.count(F.lit(1))).scalar()
+    total = counts.select(F.sum("est_count")).scalar()
     return counts.where(F.col("est_count") >= F.lit(0.75 * support) * total).select("template", "est_count")
 
 

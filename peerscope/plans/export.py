@@ -16,7 +16,7 @@ from peerscope.session import fresh_dir
 from peerscope.plans.captured import dated_records
 from peerscope.plans.common import DISTINCT_EVENTS_SQL, PARSED_LINES_SQL, RENDER_SQL
 from peerscope.sources import tables
-from peerscope.sources.text import log_read, log_write as write_lines, read_captures, read_text_folder
+from peerscope.sources.text import log_write as write_lines, read_captures, read_text_folder
 
 _RENDER_COLS = ["peer_id", "ts", "level", "thread", "logger", "line_no", "message"]
 
@@ -103,10 +103,6 @@ def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).select(*PARSED_COLUMNS)
 
 
-def lines_from_folder(spark: SparkSession, path: str) -> DataFrame:
-    return log_read(spark, path)
-
-
 def rebuild_records_table(spark: SparkSession, root: str, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write the dated records rebuilt from captured output, partitioned by peer, and read them back."""
     dated_records(spark, root).write.mode(mode).partitionBy("peer_id").parquet(path)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerscope.functions.levels import ERROR_LEVELS, LEVELS
-from peerscope.functions.timeutil import MINUTE_US, diff_us, epoch_us
+from peerscope.functions.timeutil import MINUTE_US, diff_us
 from peerscope.operators.core import distinct_events
 from peerscope.operators.intervals import overlapping_pairs
 from peerscope.operators.sequence import gap_sessions, previous_match, running_sum, time_block

@@ -3,8 +3,6 @@
 import datetime as dt
 import random
 
-import pytest
-from pyspark.sql import functions as F
 
 from peerscope.functions.layout import render_line
 from peerscope.operators.core import log_format, log_parse

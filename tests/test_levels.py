@@ -1,7 +1,6 @@
 """Level thresholds compare by rank, never as text."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from peerscope.functions.levels import threshold_rank
 from peerscope.operators.core import log_level_filter

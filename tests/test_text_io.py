@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from peerscope.operators.core import log_parse
 from peerscope.sources.text import log_read, log_write, read_captures
