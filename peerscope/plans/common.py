@@ -18,18 +18,22 @@ EXCEPTION_NAME = r"(?:[A-Za-z0-9_$]+\.)*[A-Za-z0-9_$]*(?:Exception|Error)"
 CAUSED_BY = "Caused by: "
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of a plan (no job runs)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of a plan (no job runs); None when the session cannot tell."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
 
 
 def small(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Hint a broadcast only when the estimated size is under ``limit``.
+    """Hint a broadcast only when the estimated size is known and under ``limit``.
 
-    Beyond it the join stays a shuffle join (AQE may still switch it at run
+    Otherwise the join stays a shuffle join (AQE may still switch it at run
     time from measured sizes).
     """
-    return F.broadcast(df) if estimated_bytes(df) <= limit else df
+    size = estimated_bytes(df)
+    return F.broadcast(df) if size is not None and size <= limit else df
 
 
 def parsed_peer_lines(spark: SparkSession, root: str) -> DataFrame:
