@@ -114,7 +114,7 @@ def _fit_or_prior(train: DataFrame):
     return _model().fit(train)
 
 
-def template_clustering(spark: SparkSession, root: str, max_rounds: int = 30) -> DataFrame:
+def template_clustering(spark: SparkSession, root: str) -> DataFrame:
     """Group message templates that differ in words, not only numbers.
 
     Two templates with the same number of words (three or more) that differ
@@ -122,8 +122,9 @@ def template_clustering(spark: SparkSession, root: str, max_rounds: int = 30) ->
     Clusters are the connected components of the template-key graph, found
     by min-label propagation over 64-bit ids; every template has one edge per
     word, so nothing is paired up and a common key costs one edge per
-    template. Each round is written to the work folder, which cuts the
-    lineage of the loop. Returns ``template, cluster`` (the cluster's
+    template. Rounds run until no label moves (labels only decrease, so this
+    ends, after at most the longest shortest path of a cluster); each round
+    is written to the work folder, which cuts the lineage of the loop. Returns ``template, cluster`` (the cluster's
     smallest template), ``n_templates``, ``n_events`` (events of the template)
     and ``cluster_events``.
     """
@@ -143,7 +144,8 @@ def template_clustering(spark: SparkSession, root: str, max_rounds: int = 30) ->
     edges = at.select("tid", F.xxhash64(n, F.concat_ws(" ", masked)).alias("key")).distinct()
     labels = per_template.select("tid", F.col("tid").alias("label"))
     rounds = fresh_dir(spark, "template-labels")
-    for r in range(max_rounds):
+    r = 0
+    while True:
         key_min = edges.join(labels, "tid").groupBy("key").agg(F.min("label").alias("k_label"))
         spread = edges.join(key_min, "key").groupBy("tid").agg(F.min("k_label").alias("cand"))
         proposed = labels.join(spread, "tid", "left").select(
@@ -156,6 +158,7 @@ def template_clustering(spark: SparkSession, root: str, max_rounds: int = 30) ->
         labels = written.select("tid", "label")
         if not written.where("_moved").limit(1).count():
             break
+        r += 1
     out = per_template.join(labels, "tid")
     clusters = out.groupBy("label").agg(
         F.min("template").alias("cluster"),
