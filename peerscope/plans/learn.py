@@ -117,12 +117,14 @@ def _fit_or_prior(train: DataFrame):
 def template_clustering(spark: SparkSession, root: str) -> DataFrame:
     """Group message templates that differ in words, not only numbers.
 
-    Two templates with the same number of words (three or more) that differ
-    in one word share a key (the template with that word replaced by '*').
-    Clusters are the connected components of the template-key graph, found
-    by min-label propagation over 64-bit ids; every template has one edge per
-    word, so nothing is paired up and a common key costs one edge per
-    template. Rounds run until no label moves (labels only decrease, so this
+    Templates with the same number of words (three or more) are linked when
+    the first half or the second half of their words is identical; any two
+    templates that differ in one word share one half, so every one-word
+    variant is linked. Each template has two keys (hashes of its halves),
+    so key building is linear in the text, nothing is paired up, and a
+    common key costs one edge per template. Clusters are the connected
+    components of the template-key graph, found by min-label propagation
+    over 64-bit ids. Rounds run until no label moves (labels only decrease, so this
     ends, after at most the longest shortest path of a cluster); each round
     is written to the work folder, which cuts the lineage of the loop. Returns ``template, cluster`` (the cluster's
     smallest template), ``n_templates``, ``n_events`` (events of the template)
@@ -134,14 +136,11 @@ def template_clustering(spark: SparkSession, root: str) -> DataFrame:
     ).withColumn("tid", F.xxhash64("template"))
     words = F.split(F.trim(F.col("template")), r"\s+")
     keyed = per_template.select("tid", words.alias("_w")).where(F.size("_w") >= 3)
-    at = keyed.select("tid", "_w", F.explode(F.sequence(F.lit(0), F.size("_w") - 1)).alias("_i"))
     n = F.size("_w")
-    masked = F.concat(
-        F.slice("_w", F.lit(1), F.col("_i")),
-        F.array(F.lit("*")),
-        F.slice("_w", F.col("_i") + 2, n - F.col("_i") - 1),
-    )
-    edges = at.select("tid", F.xxhash64(n, F.concat_ws(" ", masked)).alias("key")).distinct()
+    half = F.floor(n / 2).cast("int")
+    first = F.xxhash64(n, F.lit("first"), F.concat_ws(" ", F.slice("_w", F.lit(1), half)))
+    second = F.xxhash64(n, F.lit("second"), F.concat_ws(" ", F.slice("_w", half + 1, n - half)))
+    edges = keyed.select("tid", F.explode(F.array(first, second)).alias("key"))
     labels = per_template.select("tid", F.col("tid").alias("label"))
     rounds = fresh_dir(spark, "template-labels")
     r = 0
