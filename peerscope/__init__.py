@@ -12,3 +12,9 @@ operators so Catalyst plans it and the work scales with the cluster.
 """
 
 __version__ = "0.1.0"
+
+from peerscope.operators.core import log_format, log_level_filter, log_parse
+from peerscope.sources.text import log_read, log_write
+from peerscope.streaming.jobs import log_stream
+
+__all__ = ["log_level_filter", "log_format", "log_parse", "log_write", "log_read", "log_stream"]

@@ -171,19 +171,27 @@ def line_anomaly_scoring(spark: SparkSession, root: str) -> DataFrame:
     """Surprise of each captured record line given its peer and logger, in nats.
 
     score = -ln P(template | peer, logger) - ln P(level | peer, logger), both
-    with add-one smoothing. Counts come from aggregations joined back on
-    their keys, so a busy peer and logger are spread by template.
+    with add-one smoothing. The three counts come from one grouping-sets
+    aggregation (one pass over the lines), and are joined back on their keys,
+    so a busy peer and logger are spread by template and level.
     """
     rec = record_lines(spark, root).select(
         "run_id", "line_pos", "peer_id", "logger", "level", message_template("message").alias("template")
     )
-    by_key = rec.groupBy("peer_id", "logger").agg(
-        F.count(F.lit(1)).alias("n"), F.countDistinct("template").alias("k")
+    sets = [["peer_id", "logger", "template"], ["peer_id", "logger", "level"], ["peer_id", "logger"]]
+    counts = rec.groupingSets(sets, "peer_id", "logger", "template", "level").agg(
+        F.count(F.lit(1)).alias("c"), F.grouping_id().alias("g")
     )
-    by_template = rec.groupBy("peer_id", "logger", "template").agg(F.count(F.lit(1)).alias("n_t"))
-    by_level = rec.groupBy("peer_id", "logger", "level").agg(F.count(F.lit(1)).alias("n_l"))
-    j = rec.join(by_key, ["peer_id", "logger"]).join(by_template, ["peer_id", "logger", "template"]).join(
-        by_level, ["peer_id", "logger", "level"]
+    by_template = counts.where(F.col("g") == 1).select(
+        "peer_id", "logger", "template", F.col("c").alias("n_t")
+    )
+    by_level = counts.where(F.col("g") == 2).select("peer_id", "logger", "level", F.col("c").alias("n_l"))
+    by_key = counts.where(F.col("g") == 3).select("peer_id", "logger", F.col("c").alias("n"))
+    distinct_templates = by_template.groupBy("peer_id", "logger").agg(F.count(F.lit(1)).alias("k"))
+    j = (
+        rec.join(by_key.join(distinct_templates, ["peer_id", "logger"]), ["peer_id", "logger"])
+        .join(by_template, ["peer_id", "logger", "template"])
+        .join(by_level, ["peer_id", "logger", "level"])
     )
     score = -F.log((F.col("n_t") + 1) / (F.col("n") + F.col("k") + 1)) - F.log(
         (F.col("n_l") + 1) / (F.col("n") + len(LEVELS))
