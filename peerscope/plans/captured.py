@@ -220,15 +220,36 @@ def capture_validation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_line_collapse(spark: SparkSession, root: str) -> DataFrame:
-    """Stretches of two or more identical consecutive lines of a capture, one row each."""
+    """Stretches of two or more identical consecutive lines of a capture, one row each.
+
+    One detail pass and one per-block summary: inside a block of line
+    positions a window marks where a stretch starts and numbers stretches;
+    whether a block's first line continues the previous block's last line
+    comes from a window over the block summaries, which also gives each
+    block's stretch offset. A stretch is then (run, number).
+    """
     lines = tables.peer_lines(spark, root).select("run_id", "line_pos", "peer_id", strip_cr("line").alias("line"))
-    prev = previous_match(lines, ["run_id"], "line_pos", ["line"], F.lit(True))
-    starts = prev.withColumn(
-        "is_start", F.col("prev_line").isNull() | (F.col("prev_line") != F.col("line"))
-    )
-    numbered = running_sum(
-        starts, ["run_id"], ["line_pos"], F.col("is_start").cast("long"), "stretch", line_block("line_pos")
+    d = lines.withColumn("_blk", line_block("line_pos"))
+    w = Window.partitionBy("run_id", "_blk").orderBy("line_pos")
+    prev = F.lag("line").over(w)
+    d = d.withColumn("_start", F.when(prev.isNotNull() & (prev != F.col("line")), 1).otherwise(0))
+    d = d.withColumn("_local", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+
+    blocks = d.groupBy("run_id", "_blk").agg(
+        F.min_by("line", "line_pos").alias("_first"),
+        F.max_by("line", "line_pos").alias("_last"),
+        F.sum("_start").alias("_inner"),
     )
+    wb = Window.partitionBy("run_id").orderBy("_blk")
+    before = F.lag("_last").over(wb)
+    blocks = blocks.withColumn("_edge", F.when(before.isNull() | (before != F.col("_first")), 1).otherwise(0))
+    blocks = blocks.withColumn(
+        "_offset",
+        F.coalesce(F.sum(F.col("_inner") + F.col("_edge")).over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        + F.col("_edge"),
+    ).select("run_id", "_blk", "_offset")
+
+    numbered = d.join(blocks, ["run_id", "_blk"]).withColumn("stretch", F.col("_offset") + F.col("_local"))
     return (
         numbered.groupBy("run_id", "stretch")
         .agg(

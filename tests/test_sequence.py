@@ -112,3 +112,16 @@ def test_dated_records_across_blocks(spark, data_dir, monkeypatch):
     monkeypatch.setattr(captured, "line_block", lambda pos="line_pos", size=7: F.floor(F.col(pos) / F.lit(size)))
     root = os.path.join(data_dir, "sf0.01")
     assert diff(captured.dated_records(spark, root), duck(root), captured.DATED_RECORDS_SQL) is None
+
+
+def test_repeated_lines_across_blocks(spark, data_dir, monkeypatch):
+    """Small blocks put stretches across block edges; the result must not change."""
+    import os
+
+    from compare import diff, duck
+    from peerscope.plans import captured
+
+    monkeypatch.setattr(captured, "line_block", lambda pos="line_pos", size=3: F.floor(F.col(pos) / F.lit(size)))
+    for folder in ("sf0.01", "odd"):
+        root = os.path.join(data_dir, folder)
+        assert diff(captured.repeated_line_collapse(spark, root), duck(root), captured.REPEATED_LINE_COLLAPSE_SQL) is None
