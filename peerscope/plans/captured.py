@@ -426,7 +426,7 @@ def stack_signature_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the jobs above, used by the tests.
+# Expected-result SQL (DuckDB) for the jobs above, used by the tests.
 # ---------------------------------------------------------------------------
 
 _P = f"({PARSED_LINES_SQL})"

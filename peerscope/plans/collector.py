@@ -343,7 +343,7 @@ def heavy_hitter_templates_approx(spark: SparkSession, root: str, support: float
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the jobs above, used by the tests.
+# Expected-result SQL (DuckDB) for the jobs above, used by the tests.
 # ---------------------------------------------------------------------------
 
 _EV = f"({DISTINCT_EVENTS_SQL})"

@@ -37,7 +37,7 @@ def small(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
 
 
 def parsed_peer_lines(spark: SparkSession, root: str) -> DataFrame:
-    """peer_lines split into typed fields: the contract of the ingest job."""
+    """peer_lines split into typed fields, as the ingest job stores them."""
     lines = tables.peer_lines(spark, root)
     return log_parse(lines, keep=["run_id", "line_pos", "peer_id"])
 
@@ -63,7 +63,7 @@ def classpath_line(clean: Column, parsed: Column) -> Column:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the tables registered as views under
+# Expected-result SQL (DuckDB dialect) over the tables registered as views under
 # their names. Tests run it next to the Spark jobs; it states each result
 # directly with whole-partition windows and joins.
 # ---------------------------------------------------------------------------

@@ -166,7 +166,7 @@ def error_cascade_components(spark: SparkSession, root: str, window_us: int = 2_
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the jobs above, used by the tests.
+# Expected-result SQL (DuckDB) for the jobs above, used by the tests.
 # ---------------------------------------------------------------------------
 
 _EV = f"({DISTINCT_EVENTS_SQL})"

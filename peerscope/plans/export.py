@@ -133,7 +133,7 @@ def rebuild_records_from_output(spark: SparkSession, root: str, out: str | None
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the jobs above, used by the tests.
+# Expected-result SQL (DuckDB) for the jobs above, used by the tests.
 # ---------------------------------------------------------------------------
 
 _INFO_UP = "('INFO', 'WARN', 'ERROR', 'FATAL')"

@@ -56,7 +56,7 @@ def stream_activity_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the final results of the jobs above.
+# Expected-result SQL (DuckDB) for the final results of the jobs above.
 # ---------------------------------------------------------------------------
 
 _EV = f"({DISTINCT_EVENTS_SQL})"

@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference query over the same Parquet tables."""
+"""Compare a Spark result with an expected-result DuckDB query over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -48,7 +48,7 @@ def rows_of_duck(con, sql: str, columns: list[str]) -> list[tuple]:
     rel = con.sql(sql)
     cols = rel.columns
     missing = [c for c in columns if c not in cols]
-    assert not missing, f"reference SQL lacks columns {missing}"
+    assert not missing, f"expected-result SQL lacks columns {missing}"
     data = rel.fetchall()
     idx = [cols.index(c) for c in columns]
     return sorted(tuple(_norm(r[i]) for i in idx) for r in data)
@@ -63,4 +63,4 @@ def diff(spark_df, con, sql: str, limit: int = 5) -> str | None:
     sa, sb = set(a), set(b)
     only_a = [r for r in a if r not in sb][:limit]
     only_b = [r for r in b if r not in sa][:limit]
-    return f"spark={len(a)} rows, reference={len(b)} rows\nonly spark: {only_a}\nonly reference: {only_b}"
+    return f"spark={len(a)} rows, expected={len(b)} rows\nonly spark: {only_a}\nonly expected: {only_b}"

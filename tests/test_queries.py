@@ -1,4 +1,4 @@
-"""Every exact job against its reference SQL (DuckDB over the same Parquet files).
+"""Every exact job against its expected-result SQL (DuckDB over the same Parquet files).
 
 Runs on the sf0.01 tables and on the small tables with nulls, repeated rows
 and repeated keys.
@@ -93,7 +93,7 @@ def connections(data_dir):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name,job,sql", JOBS, ids=[j[0] for j in JOBS])
-def test_job_matches_reference(spark, data_dir, connections, folder, name, job, sql):
+def test_job_matches_expected(spark, data_dir, connections, folder, name, job, sql):
     df = job(spark, os.path.join(data_dir, folder))
     problem = diff(df, connections[folder], sql)
     assert problem is None, f"{name} on {folder}: {problem}"
