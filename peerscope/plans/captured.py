@@ -9,7 +9,7 @@ from peerscope.functions.layout import strip_cr, time_of_day_ms
 from peerscope.functions.timeutil import epoch_us
 from peerscope.operators.core import parse_lines
 from peerscope.functions.levels import ERROR_LEVELS, at_or_above, threshold_rank
-from peerscope.operators.sequence import line_block, previous_match, row_numbers, running_sum, time_block
+from peerscope.operators.sequence import line_block, previous_match, row_numbers, time_block
 from peerscope.plans.common import (
     EXCEPTION_HEAD_SQL,
     PARSED_LINES_SQL,
