@@ -4,7 +4,8 @@
 
 The job is ``<module>.<function>`` under ``peerscope.plans``; it is called
 with the session and the table folder, and its result is written to the
-output folder (which must not exist yet).
+output folder (which must not exist yet). The session is left running for
+the calling process, which ends it on exit.
 """
 
 from __future__ import annotations
@@ -27,7 +28,6 @@ def main(argv: list[str] | None = None) -> None:
     job = getattr(importlib.import_module(f"peerscope.plans.{module_name}"), function_name)
     spark = build_session(app_name=f"peerscope {args.job}")
     job(spark, args.root).write.mode("errorifexists").parquet(args.out)
-    spark.stop()
 
 
 if __name__ == "__main__":
