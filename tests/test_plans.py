@@ -27,3 +27,16 @@ def test_level_filters_reach_the_scan(spark, data_dir):
 
     plan = collector.level_filter(spark, os.path.join(data_dir, "sf0.001"), "ERROR")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [In(level, [ERROR,FATAL])" in plan or "In(level, [ERROR,FATAL])" in plan
+
+
+def test_wide_scans_are_not_spread(spark, scratch):
+    from peerscope.sources.tables import spread
+
+    path = os.path.join(scratch, "wide")
+    slots = spark.sparkContext.defaultParallelism
+    spark.range(10_000).repartition(slots * 2).write.parquet(path)
+    wide = spark.read.parquet(path)
+    assert wide.rdd.getNumPartitions() >= slots
+    assert spread(wide) is wide
+    narrow = spark.read.parquet(path).coalesce(1)
+    assert spread(narrow).rdd.getNumPartitions() == slots
