@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from peerscope.functions.timeutil import MINUTE_US
 from peerscope.operators.sequence import sessions_from_buckets
 from peerscope.schema import LOG_EVENTS
+from peerscope.sources.keyed_table import path_exists
 from peerscope.streaming import jobs
 from peerscope.streaming.changelog import latest
 from peerscope.streaming.sources import capture_stream, event_stream
@@ -102,7 +103,11 @@ def run_error_alerts(spark: SparkSession, source: str, out: str, threshold: int
     _await(jobs.error_alerts(_events(spark, source, glob, max_files), f"{out}/counts", f"{out}/alerts",
                              f"{out}/_checkpoint", threshold, available_now=True))
     counts = latest(spark, f"{out}/counts", ["peer_id", "minute"])
-    alerts = spark.read.parquet(f"{out}/alerts").select("peer_id", "minute")
+    schema = "peer_id INT, minute TIMESTAMP_NTZ, batch BIGINT"
+    if path_exists(spark, f"{out}/alerts"):
+        alerts = spark.read.schema(schema).parquet(f"{out}/alerts").select("peer_id", "minute")
+    else:
+        alerts = spark.createDataFrame([], schema).select("peer_id", "minute")
     return alerts.join(counts, ["peer_id", "minute"]).select("peer_id", "minute", "n_errors")
 
 

@@ -83,7 +83,7 @@ JOBS = [
     ("stream_activity_sessions", streams.stream_activity_sessions, collector.SESSIONIZE_PEER_ACTIVITY_SQL),
 ]
 
-FOLDERS = ["sf0.01", "odd"]
+FOLDERS = ["sf0.001", "sf0.01", "odd"]
 
 
 @pytest.fixture(scope="module")
