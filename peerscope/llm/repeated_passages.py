@@ -101,6 +101,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
                     names=["id", "n_words", "n_removed", "kept_text"],
                 )
 
-    marked = rows.join(repeats, "id", "left").select("id", "text", "places")
+    # Rows without id go their own way, so both joins read the same shuffled texts.
+    marked = known.join(repeats, "id", "left").select("id", "text", "places")
+    marked = marked.union(rows.where("id IS NULL").select("id", "text", F.lit(None).cast("array<int>")))
     schema = "id long, n_words long, n_removed long, kept_text string"
     return map_batches(marked, cleaned, schema).withColumn("id", F.col("id").cast(docs.schema[id_col].dataType)).withColumnRenamed("id", id_col)
