@@ -42,8 +42,9 @@ def dissimilar_documents(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take every document as often as the mixture does, in shards and in random order within each."""
-    mixture = mix_sources(docs, shard_levels=6).where("taken > 0").select("doc_id", "place", F.explode("shards").alias("shard"))
-    mixed = docs.join(mixture, "doc_id").repartition("shard").sortWithinPartitions("shard", "place")
+    mixture = mix_sources(docs, shard_levels=6).where("taken > 0")
+    mixture = mixture.select("doc_id", F.col("place").alias("_place"), F.explode("shards").alias("_shard"))
+    mixed = docs.join(mixture, "doc_id").repartition("_shard").sortWithinPartitions("_shard", "_place")
     return mixed.select(docs.columns)
 
 
