@@ -196,7 +196,7 @@ def capture_validation(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_lines"),
         F.count(F.when(F.col("has_cr"), 1)).alias("n_cr"),
         F.count(F.when(~F.col("parsed"), 1)).alias("n_unparsed"),
-        F.max(F.when(F.col("line_pos") == 1, cp)).alias("_first_cp"),
+        F.max(F.when(F.col("line_pos") == 1, F.col("line").endswith(";conf"))).alias("_first_cp"),
         F.count(F.when((F.col("line_pos") > 1) & cp, 1)).alias("n_restarts"),
         F.max(F.struct("line_pos", "has_cr")).alias("_last"),
     )
@@ -511,13 +511,14 @@ HAVING count(DISTINCT peer_id) < n_peers_total
 CAPTURE_VALIDATION_SQL = f"""
 WITH l AS (
   SELECT p.run_id, p.line_pos, p.peer_id, p.parsed, suffix(r.line, chr(13)) AS has_cr,
-         suffix(p.line, ';conf') AND NOT p.parsed AS cp
+         suffix(p.line, ';conf') AND NOT p.parsed AS cp,
+         suffix(p.line, ';conf') AS ends_conf
   FROM {_P} p JOIN peer_lines r USING (run_id, line_pos)
 ), s AS (
   SELECT run_id, min(peer_id) AS peer_id, count(*) AS n_lines,
          count(*) FILTER (WHERE has_cr) AS n_cr,
          count(*) FILTER (WHERE NOT parsed) AS n_unparsed,
-         bool_or(cp) FILTER (WHERE line_pos = 1) AS first_cp,
+         bool_or(ends_conf) FILTER (WHERE line_pos = 1) AS first_cp,
          count(*) FILTER (WHERE line_pos > 1 AND cp) AS n_restarts,
          count(*) FILTER (WHERE NOT has_cr AND line_pos < (SELECT max(line_pos) FROM peer_lines x WHERE x.run_id = l.run_id)) AS n_bad
   FROM l GROUP BY run_id

@@ -40,7 +40,7 @@ def merge_parsed_lines(batch_lines: DataFrame, root: str) -> int:
     touched = keyed_table.partitions_of(new, "bucket")
     current = keyed_table.read(spark, root, "bucket", touched)
     merged = new if current is None else current.join(new.select(*LINE_KEY), list(LINE_KEY), "left_anti").unionByName(new)
-    version = keyed_table.committed(spark, root) + 1
+    version = keyed_table.begin(spark, root)
     keyed_table.write_version(merged, root, "bucket", version)
     keyed_table.commit(spark, root, version)
     return version
@@ -58,7 +58,7 @@ def merge_log_events(batch: DataFrame, root: str) -> int:
     touched = keyed_table.partitions_of(rows, "day")
     current = keyed_table.read(spark, root, "day", touched)
     merged = first_arrivals(rows if current is None else current.unionByName(rows))
-    version = keyed_table.committed(spark, root) + 1
+    version = keyed_table.begin(spark, root)
     keyed_table.write_version(merged, root, "day", version)
     keyed_table.commit(spark, root, version)
     return version
@@ -79,12 +79,11 @@ def merge_hourly_rollup(batch: DataFrame, root: str) -> int:
     """
     spark = batch.sparkSession
     rollup_root, seen_root = f"{root}/rollup", f"{root}/seen"
-    done = keyed_table.committed(spark, rollup_root)
-    version = done + 1
+    done = keyed_table.commits(spark, rollup_root)
 
     events = distinct_events(batch, ["peer_id", "ts", "level"]).withColumn("day", F.to_date("ts"))
     touched = keyed_table.partitions_of(events, "day")
-    seen = keyed_table.read(spark, seen_root, "day", touched, mode="log", upto=done)
+    seen = keyed_table.read(spark, seen_root, "day", touched, mode="log", complete=done)
     fresh = events if seen is None else events.join(seen.select("event_id"), "event_id", "left_anti")
     counts = (
         fresh.where(F.col("level").isin(*LEVELS))
@@ -92,11 +91,12 @@ def merge_hourly_rollup(batch: DataFrame, root: str) -> int:
         .agg(F.count(F.lit(1)).alias("n_events"))
         .withColumn("day", F.to_date("hour"))
     )
-    current = keyed_table.read(spark, rollup_root, "day", touched, upto=done)
+    current = keyed_table.read(spark, rollup_root, "day", touched, complete=done)
     if current is not None:
         counts = current.unionByName(counts).groupBy("peer_id", "hour", "level", "day").agg(
             F.sum("n_events").alias("n_events")
         )
+    version = keyed_table.begin(spark, rollup_root)
     keyed_table.write_version(fresh.select("event_id", "day"), seen_root, "day", version)
     keyed_table.write_version(counts, rollup_root, "day", version)
     keyed_table.commit(spark, rollup_root, version)

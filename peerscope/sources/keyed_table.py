@@ -3,13 +3,14 @@
 Layout::
 
     <root>/<part>=<p>/v=<n>/part-*.parquet    rows of partition p as of version n
+    <root>/_attempts/<n>                      marker: a merge has begun to write version n
     <root>/_commits/<n>                       marker: version n is complete
 
 A merge computes the new rows of the partitions its batch touches, writes
-them as version ``n`` with dynamic partition overwrite (so a rerun replaces
-exactly its own folders), and then writes the commit marker. Readers use,
-for every partition, its newest version that has a marker; a merge that died
-before its marker is invisible and is simply run again. Untouched partitions
+them as version ``n``, and then writes the commit marker. Readers use,
+for every partition, its newest version that is marked complete. Every merge
+takes a number that no other has begun, so what a dead merge left behind stays
+invisible for good, and the merge is simply run again. Untouched partitions
 are never rewritten, so a batch of recent days costs those days, not the
 table.
 
@@ -48,16 +49,32 @@ def _list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def _numbers(spark: SparkSession, folder: str) -> set[int]:
+    fs, p, _ = _fs(spark, folder)
+    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    return {int(n) for n in names if n.isdigit()}
+
+
+def commits(spark: SparkSession, root: str) -> set[int]:
+    """Numbers of all complete versions."""
+    return _numbers(spark, f"{root.rstrip('/')}/_commits")
+
+
 def committed(spark: SparkSession, root: str) -> int:
     """The newest committed version number (0 for a table without commits)."""
-    fs, p, jvm = _fs(spark, f"{root.rstrip('/')}/_commits")
-    if not fs.exists(p):
-        return 0
-    names = [s.getPath().getName() for s in fs.listStatus(p)]
-    return max((int(n) for n in names if n.isdigit()), default=0)
+    return max(commits(spark, root), default=0)
+
 
+def begin(spark: SparkSession, root: str) -> int:
+    """Take the next version number that no merge has begun to write."""
+    attempts = f"{root.rstrip('/')}/_attempts"
+    version = max(commits(spark, root) | _numbers(spark, attempts), default=0) + 1
+    fs, p, _ = _fs(spark, f"{attempts}/{version}")
+    fs.create(p, False).close()
+    return version
 
-def _partition_paths(spark: SparkSession, root: str, part: str, values, upto: int, mode: str) -> list[str]:
+
+def _partition_paths(spark: SparkSession, root: str, part: str, values, complete: set[int], mode: str) -> list[str]:
     root = root.rstrip("/")
     prefix = f"{part}="
     wanted = None if values is None else {str(v) for v in values}
@@ -68,7 +85,7 @@ def _partition_paths(spark: SparkSession, root: str, part: str, values, upto: in
         versions = sorted(
             int(m.group(1)) for m in (_VERSION.match(v) for v in _list_dirs(spark, f"{root}/{name}")) if m
         )
-        versions = [v for v in versions if v <= upto]
+        versions = [v for v in versions if v in complete]
         if not versions:
             continue
         chosen = versions[-1:] if mode == "snapshot" else versions
@@ -77,11 +94,14 @@ def _partition_paths(spark: SparkSession, root: str, part: str, values, upto: in
 
 
 def read(
-    spark: SparkSession, root: str, part: str, values=None, mode: str = "snapshot", schema=None, upto: int | None = None
+    spark: SparkSession, root: str, part: str, values=None, mode: str = "snapshot", schema=None, complete: set[int] | None = None
 ) -> DataFrame | None:
-    """Committed rows of the partitions ``values`` of ``part`` (all when None), or None if there are none."""
-    top = committed(spark, root) if upto is None else upto
-    paths = _partition_paths(spark, root, part, values, top, mode)
+    """Committed rows of the partitions ``values`` of ``part`` (all when None), or None if there are none.
+
+    ``complete`` names the versions to trust when another table holds the markers.
+    """
+    complete = commits(spark, root) if complete is None else complete
+    paths = _partition_paths(spark, root, part, values, complete, mode)
     if not paths:
         return None
     reader = spark.read.option("basePath", root)

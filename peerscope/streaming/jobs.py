@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from peerscope.functions.layout import render_line
@@ -20,7 +21,6 @@ from peerscope.functions.timeutil import HOUR_US, MINUTE_US, diff_us, floor_ts
 from peerscope.operators.core import parse_lines
 from peerscope.operators.sequence import time_block
 from peerscope.sources.keyed_table import path_exists
-from peerscope.streaming.state import first_per_key
 from peerscope.streaming.changelog import append_changes
 
 
@@ -98,16 +98,25 @@ def unseen(batch_rows: DataFrame, key, seen_path: str, batch_id: int) -> DataFra
     """Rows whose ``key`` (a column or list of columns) no earlier batch recorded under ``seen_path``.
 
     Only partitions ``batch < id`` count, so replaying batch ``id`` sees the
-    same history as its first attempt.
+    same history as its first attempt. The schema is given, as all batches so
+    far may have been empty.
     """
     spark = batch_rows.sparkSession
     if not path_exists(spark, seen_path):
         return batch_rows
     keys = [key] if isinstance(key, str) else list(key)
-    seen = spark.read.parquet(seen_path).where(F.col("batch") < batch_id).select(*keys)
+    schema = T.StructType([batch_rows.schema[k] for k in keys]).add("batch", "long")
+    seen = spark.read.schema(schema).parquet(seen_path).where(F.col("batch") < batch_id).select(*keys)
     return batch_rows.join(seen, keys, "left_anti")
 
 
+def first_of_batch(batch: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Each key's earliest row in one micro-batch."""
+    others = [c for c in batch.columns if c not in keys]
+    first = batch.groupBy(*keys).agg(F.min_by(F.struct(*others), F.struct(*order)).alias("_row"))
+    return first.select(*keys, "_row.*").select(*batch.columns)
+
+
 def export_stream(
     records: DataFrame,
     path: str,
@@ -119,28 +128,30 @@ def export_stream(
 ) -> StreamingQuery:
     """Like :func:`log_stream`, but each event is written once however often it is delivered.
 
-    Keyed state passes each event's earliest copy once
-    (:func:`peerscope.streaming.state.first_per_key`); the level test comes
-    after, so the first arrival decides, as in the batch export. Each
+    Each batch's earliest copies pass unless an earlier batch had the event;
+    the ids seen are kept under ``<checkpoint>/seen``, so no clock decides what
+    is late. The level test comes after, so the first arrival decides, as in the
+    batch export, and only lines that pass it are rendered. Each
     micro-batch writes its text under ``<path>/peer_id=<n>/batch=<id>/`` (and,
     with ``record_path``, Parquet rows, one per record), replacing only its
     own partitions, so a replayed batch rewrites exactly what it wrote.
     """
     threshold_rank(min_level)
-    rendered = records.select("event_id", "ingest_ts", "peer_id", "level", render_line().alias("line"))
-    first = first_per_key(rendered, ["event_id"], ["ingest_ts"])
-    lines = first.where(at_or_above("level", min_level)).select("peer_id", "line")
+    line = F.when(at_or_above("level", min_level), render_line())
+    rendered = records.select("event_id", "ingest_ts", "peer_id", line.alias("line"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        first = unseen(first_of_batch(batch, ["event_id"], ["ingest_ts"]), "event_id", f"{checkpoint}/seen", batch_id).persist()
         try:
-            write_batch_partition(batch, path, batch_id, "text", ("peer_id",))
+            lines = first.where("line IS NOT NULL").select("peer_id", "line")
+            write_batch_partition(lines, path, batch_id, "text", ("peer_id",))
             if record_path:
-                write_batch_partition(batch, record_path, batch_id, "parquet", ("peer_id",))
+                write_batch_partition(lines, record_path, batch_id, "parquet", ("peer_id",))
+            write_batch_partition(first.select("event_id"), f"{checkpoint}/seen", batch_id)
         finally:
-            batch.unpersist()
+            first.unpersist()
 
-    writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", f"{checkpoint}/query")
+    writer = rendered.writeStream.foreachBatch(write).option("checkpointLocation", f"{checkpoint}/query")
     return _start(writer, available_now, processing_time).start()
 
 
@@ -198,12 +209,16 @@ def dedupe_stream(
 ) -> StreamingQuery:
     """Pass each event downstream once, as its earliest arrival, to an append-only Parquet table.
 
-    Keyed state decides what passed; the file sink's commit log makes the
-    output exactly-once across restarts.
+    The table itself says which events have passed. A replayed batch replaces
+    its own part of it, so a restart neither loses nor repeats an event.
     """
-    first = first_per_key(records, ["event_id"], ["ingest_ts"])
-    writer = first.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    return _start(writer, available_now, processing_time).start(path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        first = first_of_batch(batch, ["event_id"], ["ingest_ts"])
+        write_batch_partition(unseen(first, "event_id", path, batch_id), path, batch_id)
+
+    writer = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _start(writer, available_now, processing_time).start()
 
 
 def _changelog_query(agg: DataFrame, path: str, checkpoint: str, available_now: bool, processing_time: str | None):
@@ -306,14 +321,14 @@ def first_seen_templates(
     templated = records.where(F.col("message").isNotNull()).select(
         message_template("message").alias("template"), "ingest_ts", "event_id", "peer_id"
     )
-    first = first_per_key(templated, ["template"], ["ingest_ts", "event_id"]).select(
-        "template",
-        F.col("ingest_ts").alias("first_ingest"),
-        F.col("event_id").alias("first_event_id"),
-        "peer_id",
-    )
-    writer = first.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    return _start(writer, available_now, processing_time).start(path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        first = first_of_batch(batch, ["template"], ["ingest_ts", "event_id"])
+        first = first.withColumnsRenamed({"ingest_ts": "first_ingest", "event_id": "first_event_id"})
+        write_batch_partition(unseen(first, "template", path, batch_id), path, batch_id)
+
+    writer = templated.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _start(writer, available_now, processing_time).start()
 
 
 def activity_buckets(

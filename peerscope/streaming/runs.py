@@ -32,17 +32,27 @@ def _events(spark, source, glob, max_files):
     return event_stream(spark, source, glob=glob, max_files_per_trigger=max_files)
 
 
+def _result(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stream's Parquet output; empty if nothing has been written."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+LINES = "line STRING, peer_id INT"
+
+
 def run_log_stream(spark: SparkSession, source: str, out: str, min_level: str = "INFO", glob=None, max_files=None) -> DataFrame:
     """Rendered lines at ``min_level`` written as text under ``out/text``; returns one row per record."""
     _await(jobs.log_stream(_events(spark, source, glob, max_files), f"{out}/text", f"{out}/_checkpoints",
                            min_level, available_now=True, record_path=f"{out}/records"))
-    return spark.read.parquet(f"{out}/records").select("peer_id", "line")
+    return _result(spark, f"{out}/records", LINES).select("peer_id", "line")
 
 
 def run_export_stream(spark: SparkSession, source: str, out: str, min_level: str = "INFO", glob=None, max_files=None) -> DataFrame:
     _await(jobs.export_stream(_events(spark, source, glob, max_files), f"{out}/text", f"{out}/_checkpoint",
                               min_level, available_now=True, record_path=f"{out}/records"))
-    return spark.read.parquet(f"{out}/records").select("peer_id", "line")
+    return _result(spark, f"{out}/records", LINES).select("peer_id", "line")
 
 
 def read_text_output(spark: SparkSession, out: str) -> DataFrame:
@@ -58,15 +68,17 @@ def read_text_output(spark: SparkSession, out: str) -> DataFrame:
 def run_ingest_stream(spark: SparkSession, source: str, out: str, max_files=None) -> DataFrame:
     _await(jobs.ingest_stream(capture_stream(spark, source, max_files), f"{out}/table", f"{out}/_checkpoint",
                               available_now=True))
-    return spark.read.parquet(f"{out}/table").select(
-        "peer_id", "line", "parsed", "level", "time_of_day", "thread", "logger", "line_no", "message"
+    schema = (
+        "peer_id INT, line STRING, parsed BOOLEAN, level STRING, time_of_day STRING, "
+        "thread STRING, logger STRING, line_no INT, message STRING"
     )
+    return _result(spark, f"{out}/table", schema).select(*(field.split()[0] for field in schema.split(", ")))
 
 
 def run_dedupe_stream(spark: SparkSession, source: str, out: str, glob=None, max_files=None) -> DataFrame:
     _await(jobs.dedupe_stream(_events(spark, source, glob, max_files), f"{out}/events", f"{out}/_checkpoint",
                               available_now=True))
-    return spark.read.schema(LOG_EVENTS).parquet(f"{out}/events")
+    return spark.read.schema(LOG_EVENTS).parquet(f"{out}/events").select(*LOG_EVENTS.fieldNames())
 
 
 def run_late_quarantine(spark: SparkSession, source: str, out: str, glob=None, max_files=None) -> DataFrame:
@@ -104,10 +116,7 @@ def run_error_alerts(spark: SparkSession, source: str, out: str, threshold: int
                              f"{out}/_checkpoint", threshold, available_now=True))
     counts = latest(spark, f"{out}/counts", ["peer_id", "minute"])
     schema = "peer_id INT, minute TIMESTAMP_NTZ, batch BIGINT"
-    if path_exists(spark, f"{out}/alerts"):
-        alerts = spark.read.schema(schema).parquet(f"{out}/alerts").select("peer_id", "minute")
-    else:
-        alerts = spark.createDataFrame([], schema).select("peer_id", "minute")
+    alerts = _result(spark, f"{out}/alerts", schema).select("peer_id", "minute")
     return alerts.join(counts, ["peer_id", "minute"]).select("peer_id", "minute", "n_errors")
 
 

@@ -52,3 +52,26 @@ def test_rollup_counts_redeliveries_once(spark, scratch):
     merge.merge_hourly_rollup(b, root)
     got = sorted((r["level"], r["n_events"]) for r in merge.read_hourly_rollup(spark, root).collect())
     assert got == [("ERROR", 2), ("WARN", 1)]
+
+
+def test_dead_merge_leaves_no_trace(spark, scratch, monkeypatch):
+    root = os.path.join(scratch, "rollup2")
+    a = spark.createDataFrame([_event(1, 2, 1, "ERROR"), _event(2, 2, 1, "ERROR")], LOG_EVENTS)
+    b = spark.createDataFrame([_event(3, 2, 1, "WARN")], LOG_EVENTS)
+    write = keyed_table.write_version
+
+    def dies_at_the_counts(df, folder, part, version):
+        if folder.endswith("rollup"):
+            raise OSError("executor lost")
+        write(df, folder, part, version)
+
+    monkeypatch.setattr(keyed_table, "write_version", dies_at_the_counts)
+    try:
+        merge.merge_hourly_rollup(a, root)
+    except OSError:
+        pass
+    monkeypatch.setattr(keyed_table, "write_version", write)
+    merge.merge_hourly_rollup(b, root)
+    merge.merge_hourly_rollup(a, root)
+    got = sorted((r["level"], r["n_events"]) for r in merge.read_hourly_rollup(spark, root).collect())
+    assert got == [("ERROR", 2), ("WARN", 1)]

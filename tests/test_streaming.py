@@ -50,3 +50,29 @@ def test_export_stream_writes_each_event_once(spark, scratch):
     _stage(spark, source, "slice-1", [_event(1, 7200), _event(4, 7300, level="FATAL", peer=2)])
     rows = sorted((r["peer_id"], r["line"]) for r in runs.run_export_stream(spark, os.path.join(source, "slice-*"), out, max_files=1).collect())
     assert rows == [(1, "[INFO ]10:00:00,000, [t:B@1], m"), (2, "[FATAL]10:00:00,000, [t:B@1], m")]
+
+
+def test_restart_with_an_earlier_clock_loses_nothing(spark, scratch):
+    source, out = os.path.join(scratch, "in4"), os.path.join(scratch, "out4")
+    _stage(spark, source, "slice-0", [_event(1, 7200), _event(2, 7200)])
+    runs.run_dedupe_stream(spark, os.path.join(source, "slice-*"), out, max_files=1)
+    _stage(spark, source, "slice-1", [_event(3, 1), _event(2, 7300)])
+    assert os.listdir(os.path.join(out, "_checkpoint"))
+    assert not os.path.exists(os.path.join(out, "_checkpoint", "state"))  # nothing that a watermark could expire
+    result = runs.run_dedupe_stream(spark, os.path.join(source, "slice-*"), out, max_files=1)
+    assert sorted(r["event_id"] for r in result.collect()) == [1, 2, 3]
+
+
+def test_alerts_after_a_batch_without_any(spark, scratch):
+    source, out = os.path.join(scratch, "in5"), os.path.join(scratch, "out5")
+    _stage(spark, source, "slice-0", [_event(1, 1)])
+    assert runs.run_error_alerts(spark, os.path.join(source, "slice-*"), out, max_files=1).count() == 0
+    _stage(spark, source, "slice-1", [_event(i, i, level="ERROR") for i in range(2, 8)])
+    alerts = runs.run_error_alerts(spark, os.path.join(source, "slice-*"), out, max_files=1).collect()
+    assert [r["n_errors"] for r in alerts] == [6]
+
+
+def test_log_stream_at_off_keeps_nothing(spark, scratch):
+    source, out = os.path.join(scratch, "in6"), os.path.join(scratch, "out6")
+    _stage(spark, source, "slice-0", [_event(1, 1, level="FATAL")])
+    assert runs.run_log_stream(spark, os.path.join(source, "slice-*"), out, min_level="OFF").count() == 0
