@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heappop, heappush
 from operator import methodcaller
 
@@ -28,7 +29,7 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 #: Encoded pieces that one Python worker remembers.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 1_000_000
 #: Longer texts are cut piece by piece instead of all at once.
 LONG_TEXT = 1 << 20
 
@@ -118,6 +119,12 @@ class Encoder(dict):
         return b"".join(map(self.__getitem__, map(methodcaller("group"), self.pattern.finditer(text))))
 
 
+@lru_cache(maxsize=2)
+def encoder_of(ranks: bytes, pattern: str) -> Encoder:
+    """One encoder for all tasks of a worker, so that it goes on remembering pieces."""
+    return Encoder(read_ranks(ranks), pattern)
+
+
 def encode_texts(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
     """One row (``id_col``, ``ids``) for each row of ``docs``.
 
@@ -129,7 +136,7 @@ def encode_texts(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col
     content = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(read_ranks(content.value), pattern)
+        encoder = encoder_of(content.value, pattern)
         for batch in batches:
             for part in slices(batch):
                 ids = [encoder.encode(text) if text else b"" for text in part.column(1).to_pylist()]

@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import repeat
 from operator import sub
 
@@ -25,7 +26,7 @@ from peerscope.llm.tasks import map_batches
 from peerscope.llm.words import slices, unicode_spaces
 
 #: Words that one Python worker remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 #: Short prefixes and token pairs whose outcome it remembers.
 REMEMBERED_STATES, SHORT_PREFIX = 1_000_000, 12
 #: Longer texts are cut word by word instead of all at once.
@@ -182,6 +183,12 @@ class PrefixCounter(dict):
         return np.cumsum(np.frombuffer(b"".join(packed), np.int16), dtype=np.int32)
 
 
+@lru_cache(maxsize=2)
+def counter_of(tokenizer: str) -> PrefixCounter:
+    """One counter for all tasks of a worker, so that it goes on remembering words."""
+    return PrefixCounter(tokenizer)
+
+
 def prefix_token_counts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row (``id_col``, ``n_bytes``, ``prefix_counts``) for each row of ``docs``.
 
@@ -194,7 +201,7 @@ def prefix_token_counts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id",
     content = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PrefixCounter(content.value)
+        counter = counter_of(content.value)
         for batch in batches:
             for part in slices(batch):
                 counts = [counter.counts(text or "") for text in part.column(1).to_pylist()]
