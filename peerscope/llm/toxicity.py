@@ -97,15 +97,20 @@ def train(texts: pa.Array, toxic: np.ndarray, rounds: int = 120, rate: float = 0
     more frequent a subword is in toxic texts. Every few rounds each text's
     worst window is looked for again.
     """
-    subwords = Subwords(find_words(texts, lower=True))
+    whole = pa.RecordBatch.from_arrays([pa.nulls(len(texts)), texts], names=["id", "text"])
+    groups = [Subwords(find_words(part.column(1), lower=True)) for part in slices(whole)]  # slice by slice, for less memory
+    offsets = np.cumsum([0, *(len(group.words.first) - 1 for group in groups)])
     random = np.random.default_rng(seed)
     softmax = random.normal(0, 1, (2, WIDTH))
-    size = np.maximum(np.diff(subwords.words.first), 1)
-    text = np.repeat(np.arange(len(size)), np.diff(subwords.words.first))
-    lean = ((toxic == 1) / max(1, toxic.sum()) - (toxic == 0) / max(1, (toxic == 0).sum())) / size
-    by_byte = np.repeat(lean[text], subwords.words.end - subwords.words.start)
-    where = np.flatnonzero(inside(subwords.words, len(subwords.words.data)))
-    start = sum(np.bincount(row[where], by_byte, BUCKETS + 1) for row in subwords.rows)
+    lean = (toxic == 1) / max(1, toxic.sum()) - (toxic == 0) / max(1, (toxic == 0).sum())
+    start = np.zeros(BUCKETS + 1)
+    for group, offset in zip(groups, offsets, strict=False):
+        count = np.diff(group.words.first)
+        by_word = np.repeat(lean[offset : offset + len(count)] / np.maximum(count, 1), count)
+        by_byte = np.repeat(by_word, group.words.end - group.words.start)
+        where = inside(group.words, len(group.words.data))
+        for row in group.rows:
+            start += np.bincount(row[where], by_byte, BUCKETS + 1)
     start = start / np.abs(start).max() if np.abs(start).max() else start
     vectors = random.normal(0, 0.01, (BUCKETS + 1, WIDTH)) + np.outer(start, softmax[1] - softmax[0])
     bias = np.zeros(2)
@@ -115,7 +120,10 @@ def train(texts: pa.Array, toxic: np.ndarray, rounds: int = 120, rate: float = 0
     for step in range(rounds):
         vectors[BUCKETS] = 0
         if step % 4 == 0:
-            used, owner = subwords.worst_grams(vectors @ (softmax[1] - softmax[0]))
+            value = vectors @ (softmax[1] - softmax[0])
+            found = [group.worst_grams(value) for group in groups]
+            used = np.concatenate([grams for grams, _ in found])
+            owner = np.concatenate([text + offset for (_, text), offset in zip(found, offsets, strict=False)])
             size = np.maximum(np.bincount(owner, minlength=len(toxic)), 1)
         mean = np.stack([np.bincount(owner, vectors[used, k], len(size)) for k in range(WIDTH)], axis=1) / size[:, None]
         scores = mean @ softmax.T + bias
