@@ -3,8 +3,9 @@
 A text is cut into pieces by a split pattern, and each piece is merged on its
 own: always the adjacent pair with the lowest rank, the leftmost of equals.
 The pairs wait in a queue of one bucket per rank. A bitmap of two levels marks
-the ranks that hold entries, so the next one is found by the lowest set bit. Entries whose pair has changed meanwhile are skipped. A piece of n bytes
-takes O(n log n) steps, however long it is.
+the ranks that hold entries, so the next one is found by the lowest set bit.
+Entries whose pair has changed meanwhile are skipped. A piece of n bytes takes
+O(n log n) steps, however long it is.
 """
 
 from __future__ import annotations
@@ -125,6 +126,12 @@ def encoder_of(ranks: bytes, pattern: str) -> Encoder:
     return Encoder(read_ranks(ranks), pattern)
 
 
+@lru_cache(maxsize=2)
+def tokens_of(ranks: bytes) -> dict[int, bytes]:
+    """Rank to token bytes, read once by a worker."""
+    return {rank: token for token, rank in read_ranks(ranks).items()}
+
+
 def encode_texts(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
     """One row (``id_col``, ``ids``) for each row of ``docs``.
 
@@ -156,7 +163,7 @@ def decode_ids(encoded: DataFrame, ranks: bytes, id_col: str = "doc_id", ids_col
     content = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = {rank: token for token, rank in read_ranks(content.value).items()}
+        tokens = tokens_of(content.value)
         for batch in batches:
             for part in slices(batch):
                 texts = [b"".join(map(tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist())) for ids in part.column(1).to_pylist()]
