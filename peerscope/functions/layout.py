@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from peerscope.functions.timeutil import time_of_day
+
 # A record line of the layout. Groups: level (padded to 5), time of day,
 # thread (shortest match), logger short name, caller line or '?', message.
 # (?s) lets '.' cross newlines and U+2028 inside messages.
@@ -19,7 +21,6 @@ RECORD_LINE_PATTERN = (
 )
 
 # Time of day as the layout prints it: milliseconds are truncated, not rounded.
-TIME_OF_DAY_FORMAT = "HH:mm:ss,SSS"
 
 # A classpath line printed by the launcher ends with this entry.
 CLASSPATH_SUFFIX = ";conf"
@@ -62,7 +63,7 @@ def render_line(
         F.lit("["),
         padded,
         F.lit("]"),
-        F.coalesce(F.date_format(_c(ts), TIME_OF_DAY_FORMAT), F.lit("")),
+        F.coalesce(time_of_day(ts), F.lit("")),
         F.lit(", ["),
         F.coalesce(_c(thread), F.lit("")),
         F.lit(":"),

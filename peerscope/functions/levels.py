@@ -35,6 +35,15 @@ def level_rank(level: Column | str) -> Column:
     return expr
 
 
+def level_name(rank: Column | str) -> Column:
+    """The level of a rank from 1 to 6; null for null."""
+    col = F.col(rank) if isinstance(rank, str) else rank
+    expr = F.when(col == 1, F.lit(LEVELS[0]))
+    for i, name in enumerate(LEVELS[1:], start=2):
+        expr = expr.when(col == i, F.lit(name))
+    return expr
+
+
 def is_valid_level(level: Column | str) -> Column:
     col = F.col(level) if isinstance(level, str) else level
     return col.isin(*LEVELS) & col.isNotNull()

@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space as the properties format defines it: space, tab, form feed.
-_WS = r"[ \t\f]"
-KEY_PATTERN = rf"^{_WS}*([^=:\s]*)"
-VALUE_PATTERN = rf"^{_WS}*[^=:\s]*{_WS}*[=:]?{_WS}*(.*)$"
+# White space around keys: space, tab, form feed, and CR from files with CRLF endings.
+_WS = r"[ \t\f\r]"
+KEY_PATTERN = rf"(?s)^{_WS}*([^=:\s]*)"
+VALUE_PATTERN = rf"(?s)^{_WS}*[^=:\s]*{_WS}*[=:]?{_WS}*(.*)\z"
 
 ROOT_LOGGER_KEY = "log4j.rootLogger"
 CONSOLE_THRESHOLD_KEY = "log4j.appender.CONSOLE.Threshold"

@@ -19,8 +19,8 @@ def epoch() -> Column:
 
 
 def epoch_us(ts: Column | str) -> Column:
-    """Microseconds since 1970-01-01 of a TIMESTAMP_NTZ (no time-zone step)."""
-    return F.timestamp_diff("MICROSECOND", epoch(), _c(ts))
+    """Microseconds since 1970-01-01 of a TIMESTAMP_NTZ."""
+    return diff_us(ts, epoch())
 
 
 def from_epoch_us(us: Column) -> Column:
@@ -33,4 +33,12 @@ def floor_ts(ts: Column | str, unit_us: int) -> Column:
 
 
 def diff_us(later: Column | str, earlier: Column | str) -> Column:
-    return F.timestamp_diff("MICROSECOND", _c(earlier), _c(later))
+    """Microseconds between two TIMESTAMP_NTZ values, the same in every session time zone."""
+    seconds = (_c(later) - _c(earlier)).cast("interval second").cast("decimal(18,6)")
+    return (seconds * 1_000_000).cast("long")
+
+
+def time_of_day(ts: Column | str) -> Column:
+    """``HH:mm:ss,SSS`` of a TIMESTAMP_NTZ, the same in every session time zone."""
+    clock = F.substring_index(_c(ts).cast("string"), " ", -1)
+    return F.concat(F.substring(clock, 1, 8), F.lit(","), F.rpad(F.substring(clock, 10, 3), 3, "0"))

@@ -6,8 +6,9 @@
 * ``distinct_events`` collapses collector redeliveries to one row per event.
 
 All are narrow projections/filters (no shuffle) except ``distinct_events``,
-which hash-aggregates on ``event_id`` with a map-side partial aggregate, so
-even an event delivered millions of times collapses before the exchange.
+which aggregates on ``event_id`` with a map-side partial aggregate, so even an
+event delivered millions of times collapses before the exchange. It hashes if
+only numbers and times are carried, and sorts if text is.
 """
 
 from __future__ import annotations
@@ -16,9 +17,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from peerscope.functions.layout import fields_from_parts, record_head_ok, render_line, strip_cr, thread_and_colon
-from peerscope.functions.levels import at_or_above, threshold_rank
+from peerscope.functions.levels import at_or_above, level_name, level_rank, threshold_rank
 
 
 def log_level_filter(df: DataFrame, min_level: str = "INFO", level_col: str = "level") -> DataFrame:
@@ -67,22 +69,35 @@ def log_parse(lines: DataFrame, keep: Iterable[str] | None = None, line_col: str
 
 
 def distinct_events(
-    events: DataFrame, columns: Iterable[str] | None = None, where: Column | None = None
+    events: DataFrame, columns: Iterable[str] | None = None, where: Column | None = None, known_levels: bool = False
 ) -> DataFrame:
     """One row per ``event_id``: the values of its earliest delivery.
 
     Only rows equal in (event_id, ingest_ts) are guaranteed identical, so the
-    event is represented by its first arrival, chosen with ``min_by`` (a
-    declarative aggregate: copies collapse map-side before the shuffle, so
-    an event delivered very often costs no more than one delivered once).
-    Only ``columns`` (plus ``event_id``) are carried. ``where`` is applied to
-    the representative rows, after collapsing, so a filter never picks a
-    different copy than an unfiltered job would.
+    event is represented by its first arrival, chosen with ``min_by`` (copies
+    collapse map-side before the shuffle, so an event delivered very often
+    costs no more than one delivered once). Only ``columns`` (plus
+    ``event_id``) are carried. ``where`` may use any column of ``events`` and
+    judges the earliest delivery: an event whose first copy fails is left out
+    even if a later one passes. Copies that fail travel without their values.
+
+    With ``known_levels``, a ``level`` that is none of the six names becomes
+    null. It then travels as a number, and a job that carries no other text is
+    hash-aggregated instead of sorted.
     """
     cols = [c for c in (columns or events.columns) if c not in ("event_id", "ingest_ts")]
-    rep = events.groupBy("event_id").agg(F.min_by(F.struct(*cols), "ingest_ts").alias("_e"))
-    out = rep.select("event_id", *[F.col(f"_e.{c}").alias(c) for c in cols])
-    return out if where is None else out.where(where)
+    passes = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
+    values = {c: level_rank(c) if known_levels and c == "level" else F.col(c) for c in cols}
+    if where is not None:
+        values = {c: F.when(passes, value) for c, value in values.items()}
+    rows = events.select("event_id", "ingest_ts", passes.alias("_passes"), *[v.alias(c) for c, v in values.items()])
+    carried = ["_passes", *cols]
+    if any(isinstance(rows.schema[c].dataType, StringType) for c in cols):
+        first = rows.groupBy("event_id").agg(F.min_by(F.struct(*carried), "ingest_ts").alias("_e")).select("event_id", "_e.*")
+    else:
+        first = rows.groupBy("event_id").agg(*[F.min_by(c, "ingest_ts").alias(c) for c in carried])
+    names = {c: level_name(c) if known_levels and c == "level" else F.col(c) for c in cols}
+    return first.where("_passes").select("event_id", *[v.alias(c) for c, v in names.items()])
 
 
 def first_arrivals(events: DataFrame) -> DataFrame:

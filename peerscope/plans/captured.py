@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from peerscope.functions.layout import strip_cr, time_of_day_ms
-from peerscope.functions.timeutil import epoch_us
+from peerscope.functions.timeutil import MINUTE_US, epoch_us
 from peerscope.operators.core import parse_lines
 from peerscope.functions.levels import ERROR_LEVELS, at_or_above, threshold_rank
 from peerscope.operators.sequence import line_block, previous_match, row_numbers, time_block
@@ -337,7 +337,7 @@ def captured_timeline_merge(spark: SparkSession, root: str) -> DataFrame:
         ["ensemble"],
         ["ts", "peer_id", "run_id", "line_pos"],
         "seq",
-        time_block("ts", 3600 * 1_000_000),
+        time_block("ts", MINUTE_US),
     )
     return numbered.select("ensemble", "seq", "ts", "peer_id", "run_id", "line_pos", "level", "message")
 

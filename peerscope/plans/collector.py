@@ -9,7 +9,7 @@ the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from peerscope.functions.layout import logger_short_name, render_line
@@ -24,7 +24,7 @@ from peerscope.functions.levels import (
     level_rank,
 )
 from peerscope.functions.templates import message_template
-from peerscope.functions.timeutil import DAY_US, HOUR_US, MINUTE_US, diff_us, floor_ts
+from peerscope.functions.timeutil import DAY_US, HOUR_US, MINUTE_US, diff_us, floor_ts, time_of_day
 from peerscope.operators.core import distinct_events, first_arrivals, log_format, log_level_filter, parse_lines
 from peerscope.operators.sequence import gap_sessions, previous_match, running_sum, time_block
 from peerscope.plans.common import DISTINCT_EVENTS_SQL, RENDER_SQL, TEMPLATE_SQL
@@ -46,7 +46,7 @@ def rendered_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def errors_per_peer_hour(spark: SparkSession, root: str) -> DataFrame:
     """ERROR and FATAL events per peer and hour of event time."""
-    ev = distinct_events(tables.log_events(spark, root), ["peer_id", "ts", "level"], F.col("level").isin(*ERROR_LEVELS))
+    ev = distinct_events(tables.log_events(spark, root), ["peer_id", "ts", "level"], F.col("level").isin(*ERROR_LEVELS), known_levels=True)
     return ev.groupBy("peer_id", floor_ts("ts", HOUR_US).alias("hour")).agg(
         F.count(F.when(F.col("level") == "ERROR", 1)).alias("n_error"),
         F.count(F.when(F.col("level") == "FATAL", 1)).alias("n_fatal"),
@@ -75,16 +75,19 @@ def level_mix_by_logger(spark: SparkSession, root: str) -> DataFrame:
     return counts.select("logger", "level", "n_events", (F.col("n_events") / total).cast("double").alias("share"))
 
 
-_RENDER_COLS = ["peer_id", "ts", "level", "thread", "logger", "line_no", "message"]
+def line_bytes() -> Column:
+    """UTF-8 bytes of an event's rendered line with its LF."""
+    return F.octet_length(render_line()) + 1
 
 
 def daily_volume_per_peer(spark: SparkSession, root: str, min_level: str = "INFO") -> DataFrame:
     """Lines and UTF-8 bytes (LF included) each peer would print per day at ``min_level``."""
     threshold_rank(min_level)
-    ev = distinct_events(tables.log_events(spark, root), _RENDER_COLS, at_or_above("level", min_level))
+    events = tables.log_events(spark, root).withColumn("n_bytes", line_bytes())
+    ev = distinct_events(events, ["peer_id", "ts", "n_bytes"], at_or_above("level", min_level))
     return ev.groupBy("peer_id", F.to_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.sum(F.octet_length(render_line()) + 1).cast("long").alias("n_bytes"),
+        F.sum("n_bytes").cast("long").alias("n_bytes"),
     )
 
 
@@ -121,9 +124,9 @@ def rare_templates(spark: SparkSession, root: str, max_events: int = 2) -> DataF
 
 def threshold_volume_whatif(spark: SparkSession, root: str) -> DataFrame:
     """Lines and bytes per peer and day under every threshold ALL .. OFF."""
-    ev = distinct_events(tables.log_events(spark, root), _RENDER_COLS, F.col("level").isin(*LEVELS))
-    rank = level_rank("level")
-    size = F.octet_length(render_line()) + 1
+    events = tables.log_events(spark, root).withColumn("size", line_bytes())
+    ev = distinct_events(events, ["peer_id", "ts", "level", "size"], F.col("level").isin(*LEVELS), known_levels=True)
+    rank, size = level_rank("level"), F.col("size")
     per_level = []
     for r in range(1, len(LEVELS) + 1):
         per_level.append(F.count(F.when(rank == r, 1)).alias(f"n{r}"))
@@ -212,11 +215,12 @@ def search_messages(spark: SparkSession, root: str, term: str = "expired") -> Da
 
 def message_length_by_logger(spark: SparkSession, root: str) -> DataFrame:
     """Per logger: events, null messages, mean and largest message length in code points."""
-    ev = distinct_events(tables.log_events(spark, root), ["logger", "message"])
-    n = F.char_length("message")
+    events = tables.log_events(spark, root).withColumn("n_chars", F.char_length("message"))
+    ev = distinct_events(events, ["logger", "n_chars"])
+    n = F.col("n_chars")
     return ev.groupBy("logger").agg(
         F.count(F.lit(1)).alias("n_events"),
-        F.count(F.when(F.col("message").isNull(), 1)).alias("n_null"),
+        F.count(F.when(n.isNull(), 1)).alias("n_null"),
         F.avg(n).cast("double").alias("avg_chars"),
         F.max(n).cast("int").alias("max_chars"),
     )
@@ -259,7 +263,7 @@ def round_trip_check(spark: SparkSession, root: str) -> DataFrame:
     back = parse_lines(original, "_line", keep=["event_id", *[f"o_{c}" for c in names]])
     expected = {
         "level": F.col("o_level"),
-        "time_of_day": F.date_format("o_ts", "HH:mm:ss,SSS"),
+        "time_of_day": time_of_day("o_ts"),
         "thread": F.col("o_thread"),
         "logger": logger_short_name("o_logger"),
         "line_no": F.col("o_line_no"),
@@ -291,7 +295,7 @@ def peer_silence_gaps(spark: SparkSession, root: str, min_gap_us: int = 10 * MIN
 
 def error_burst_detection(spark: SparkSession, root: str, min_errors: int = 10, factor: float = 3.0) -> DataFrame:
     """Five-minute windows with at least ``min_errors`` errors and over ``factor`` times the peer's median."""
-    ev = distinct_events(tables.log_events(spark, root), ["peer_id", "ts", "level"], F.col("level").isin(*ERROR_LEVELS))
+    ev = distinct_events(tables.log_events(spark, root), ["peer_id", "ts"], F.col("level").isin(*ERROR_LEVELS))
     counts = ev.groupBy("peer_id", floor_ts("ts", 5 * MINUTE_US).alias("window_start")).agg(
         F.count(F.lit(1)).alias("n_errors")
     )
@@ -321,8 +325,9 @@ def distinct_templates_approx(spark: SparkSession, root: str, rsd: float = 0.01)
 
 def message_length_quantiles_approx(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
     """Per logger: approximate median and 99th percentile of message length (code points)."""
-    ev = distinct_events(tables.log_events(spark, root), ["logger", "message"], F.col("message").isNotNull())
-    q = F.percentile_approx(F.char_length("message"), [0.5, 0.99], accuracy)
+    events = tables.log_events(spark, root).withColumn("n_chars", F.char_length("message"))
+    ev = distinct_events(events, ["logger", "n_chars"], F.col("message").isNotNull())
+    q = F.percentile_approx("n_chars", [0.5, 0.99], accuracy)
     return ev.groupBy("logger").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "logger", "n", F.col("_q")[0].cast("int").alias("p50"), F.col("_q")[1].cast("int").alias("p99")
     )

@@ -25,7 +25,7 @@ def _hosts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _errors_with_ensemble(spark: SparkSession, root: str, cols: list[str]) -> DataFrame:
-    ev = distinct_events(tables.log_events(spark, root), [*cols, "level"], F.col("level").isin(*ERROR_LEVELS))
+    ev = distinct_events(tables.log_events(spark, root), [*cols, "level"], F.col("level").isin(*ERROR_LEVELS), known_levels=True)
     return ev.join(_hosts(spark, root), "peer_id")
 
 
@@ -36,7 +36,7 @@ def cross_peer_timeline_merge(spark: SparkSession, root: str) -> DataFrame:
         ["peer_id", "ts", "level", "logger", "message"],
         F.col("level").isin("WARN", *ERROR_LEVELS),
     ).join(_hosts(spark, root), "peer_id")
-    numbered = row_numbers(ev, ["ensemble"], ["ts", "peer_id", "event_id"], "seq", time_block("ts", HOUR_US))
+    numbered = row_numbers(ev, ["ensemble"], ["ts", "peer_id", "event_id"], "seq", time_block("ts", MINUTE_US))
     return numbered.select("ensemble", "seq", "ts", "peer_id", "event_id", "level", "logger", "message")
 
 
@@ -97,7 +97,7 @@ def error_rate_anomaly(
     end = F.lit((start + dt.timedelta(hours=hours)).isoformat(sep=" ")).cast("timestamp_ntz")
     ev = distinct_events(
         tables.log_events(spark, root),
-        ["peer_id", "ts", "level"],
+        ["peer_id", "ts"],
         F.col("level").isin(*ERROR_LEVELS) & (F.col("ts") >= begin) & (F.col("ts") < end),
     )
     hosts = small(tables.peer_hosts(spark, root).select("peer_id"))
@@ -142,7 +142,7 @@ def error_cascade_components(spark: SparkSession, root: str, window_us: int = 2_
     work_root(spark)
     nodes = nodes.checkpoint(eager=True)
     order = ["ts", "event_id"]
-    blk = time_block("ts", HOUR_US)
+    blk = time_block("ts", MINUTE_US)
     prev = previous_match(nodes, ["ensemble"], order, ["peer_id", "ts"], F.lit(True), block=blk)
     starts = F.when(F.col("prev_peer_id").isNull() | (F.col("prev_peer_id") != F.col("peer_id")), 1).otherwise(0)
     stretched = running_sum(prev.withColumn("_s", starts), ["ensemble"], order, F.col("_s"), "_run", blk)

@@ -25,11 +25,12 @@ def run_features(spark: SparkSession, root: str) -> DataFrame:
 
     Only the run's own events are used, never how it ended.
     """
-    ev = distinct_events(tables.log_events(spark, root), ["run_id", "level", "message"], F.col("run_id").isNotNull())
+    events = tables.log_events(spark, root).withColumn("empty", F.coalesce("message", F.lit("")) == "")
+    ev = distinct_events(events, ["run_id", "level", "empty"], F.col("run_id").isNotNull(), known_levels=True)
     counts = ev.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n"),
         *[F.count(F.when(F.col("level") == name, 1)).alias(f"c_{name.lower()}") for name in LEVELS],
-        F.count(F.when(F.col("message").isNull() | (F.col("message") == ""), 1)).alias("c_empty"),
+        F.count(F.when(F.col("empty"), 1)).alias("c_empty"),
     )
     shares = [(F.col(f"c_{n.lower()}") / F.col("n")).alias(f"s_{n.lower()}") for n in LEVELS]
     invalid = (F.col("n") - sum((F.col(f"c_{n.lower()}") for n in LEVELS), F.lit(0))) / F.col("n")

@@ -81,7 +81,7 @@ def merge_hourly_rollup(batch: DataFrame, root: str) -> int:
     rollup_root, seen_root = f"{root}/rollup", f"{root}/seen"
     done = keyed_table.commits(spark, rollup_root)
 
-    events = distinct_events(batch, ["peer_id", "ts", "level"]).withColumn("day", F.to_date("ts"))
+    events = distinct_events(batch, ["peer_id", "ts", "level"], known_levels=True).withColumn("day", F.to_date("ts"))
     touched = keyed_table.partitions_of(events, "day")
     seen = keyed_table.read(spark, seen_root, "day", touched, mode="log", complete=done)
     fresh = events if seen is None else events.join(seen.select("event_id"), "event_id", "left_anti")

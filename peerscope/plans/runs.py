@@ -30,7 +30,7 @@ def has_interval() -> F.Column:
 
 def run_error_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per collector run with events: counts by exact level, invalid ones, and how it ended."""
-    ev = distinct_events(tables.log_events(spark, root), ["run_id", "level"], F.col("run_id").isNotNull())
+    ev = distinct_events(tables.log_events(spark, root), ["run_id", "level"], F.col("run_id").isNotNull(), known_levels=True)
     counts = ev.groupBy("run_id").agg(
         *[F.count(F.when(F.col("level") == name, 1)).alias(f"n_{name.lower()}") for name in LEVELS],
         F.count(F.when(~F.col("level").isin(*LEVELS) | F.col("level").isNull(), 1)).alias("n_invalid"),
@@ -70,7 +70,7 @@ def peer_health_daily(
     starts = runs.groupBy("peer_id", F.to_date("started_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_starts"), F.count(F.when(abnormal(), 1)).alias("n_abnormal")
     )
-    ev = distinct_events(tables.log_events(spark, root), ["peer_id", "ts", "level"])
+    ev = distinct_events(tables.log_events(spark, root), ["peer_id", "ts", "level"], known_levels=True)
     events = ev.groupBy("peer_id", F.to_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("n_events"),
         F.count(F.when(F.col("level").isin(*ERROR_LEVELS), 1)).alias("n_errors"),
@@ -186,7 +186,7 @@ def time_to_first_error(spark: SparkSession, root: str) -> DataFrame:
     """Per run: first ERROR/FATAL event time and its delay after the run started."""
     ev = distinct_events(
         tables.log_events(spark, root),
-        ["run_id", "ts", "level"],
+        ["run_id", "ts"],
         F.col("level").isin(*ERROR_LEVELS) & F.col("run_id").isNotNull(),
     )
     first = ev.groupBy("run_id").agg(F.min("ts").alias("first_error_ts"))

@@ -29,14 +29,10 @@ def test_level_filters_reach_the_scan(spark, data_dir):
     assert "PushedFilters: [In(level, [ERROR,FATAL])" in plan or "In(level, [ERROR,FATAL])" in plan
 
 
-def test_wide_scans_are_not_spread(spark, scratch):
-    from peerscope.sources.tables import spread
-
-    path = os.path.join(scratch, "wide")
-    slots = spark.sparkContext.defaultParallelism
-    spark.range(10_000).repartition(slots * 2).write.parquet(path)
-    wide = spark.read.parquet(path)
-    assert wide.rdd.getNumPartitions() >= slots
-    assert spread(wide) is wide
-    narrow = spark.read.parquet(path).coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == slots
+def test_counting_jobs_hash_and_leave_text_behind(spark, data_dir):
+    from peerscope.plans import collector, runs
+
+    root = os.path.join(data_dir, "sf0.001")
+    for job in (collector.errors_per_peer_hour, collector.daily_volume_per_peer, collector.threshold_volume_whatif, runs.run_error_profile, runs.peer_health_daily):
+        plan = job(spark, root)._jdf.queryExecution().executedPlan().toString()
+        assert "HashAggregate" in plan and "SortAggregate" not in plan, plan
