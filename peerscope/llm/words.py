@@ -19,6 +19,8 @@ SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 BYTE_STEP, WORD_STEP = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 #: Text handled at once, unless a single text is longer.
 SLICE_BYTES = 4 << 20
+#: Values whose hashes are summed up at once, unless a single range is longer.
+SPAN = 1 << 17
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[list(SPACES)] = True
@@ -67,12 +69,23 @@ def lower_bytes(data: np.ndarray) -> np.ndarray:
     return data + ((data >= 65) & (data <= 90)) * np.uint8(32)
 
 
-def window_sums(values: np.ndarray, start: np.ndarray, end: np.ndarray, step: int) -> np.ndarray:
-    """Polynomial hash of ``values[start:end]`` for many ranges, whatever their position."""
-    total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * powers(step, len(values)), out=total[1:])
-    back = powers(pow(step, -1, 1 << 64), len(values) + 1)
-    return (total[end] - total[start]) * back[start]
+def window_sums(values: np.ndarray, start: np.ndarray, end: np.ndarray, step: int, table: np.ndarray | None = None) -> np.ndarray:
+    """Polynomial hash of ``values[start:end]`` for many ranges in ascending order, whatever their position.
+
+    With ``table``, the values are looked up there. Ranges are handled in groups
+    that lie within SPAN values of each other, so the memory stays small.
+    """
+    sums = np.empty(len(start), np.uint64)
+    cuts = np.flatnonzero(np.diff(start // SPAN)) + 1
+    for a, b in zip([0, *cuts], [*cuts, len(start)], strict=True) if len(start) else ():
+        low = start[a]
+        near = values[low : end[b - 1]]
+        near = near if table is None else table[near]
+        total = np.zeros(len(near) + 1, np.uint64)
+        np.cumsum(near * powers(step, len(near)), out=total[1:])
+        back = powers(pow(step, -1, 1 << 64), len(near) + 1)
+        sums[a:b] = (total[end[a:b] - low] - total[start[a:b] - low]) * back[start[a:b] - low]
+    return sums
 
 
 def find_words(texts: pa.Array, lower: bool = False) -> Words:
@@ -90,8 +103,8 @@ def find_words(texts: pa.Array, lower: bool = False) -> Words:
     ends = ~space[1:-1] & space[2:]
     ends[inner - 1] = ~space[1:-1][inner - 1]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    value = (_LOWER_VALUE if lower else _BYTE_VALUE)[data]
-    return Words(data, start, end, np.searchsorted(start, at), mixed(window_sums(value, start, end, BYTE_STEP)))
+    hashes = window_sums(data, start, end, BYTE_STEP, _LOWER_VALUE if lower else _BYTE_VALUE)
+    return Words(data, start, end, np.searchsorted(start, at), mixed(hashes))
 
 
 def ngrams(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
