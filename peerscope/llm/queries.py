@@ -7,9 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerscope.llm import byte_pairs, exact_copies, mixing, personal_data, prefix_counts, quality, toxicity, warc
+from peerscope.llm import byte_pairs, exact_copies, mixing, periodic_runs, personal_data, prefix_counts, quality, toxicity, warc
 from peerscope.llm import near_copies as similar
 from peerscope.llm import repeated_passages as passages
+from peerscope.llm import similar_fingerprints as fingerprints
 from peerscope.session import fresh_dir
 
 
@@ -98,3 +99,28 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word runs."""
     return similar.near_copies(table(spark, root, "documents"))
+
+
+def similar_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose 64-bit fingerprints differ in two bits at most."""
+    return fingerprints.similar_fingerprints(table(spark, root, "documents"))
+
+
+def repetitions(docs: DataFrame) -> DataFrame:
+    """How each document repeats itself: its runs, the one with most periods, and a digest of the text without them."""
+    found = periodic_runs.periodic_runs(docs)
+    ranked = lambda run: F.struct(
+        (run["length"] / run["period"]).alias("exponent"), (-run["start"]).alias("start"), (-run["period"]).alias("period"), run["length"].alias("length")
+    )
+    listed = lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+    found = found.withColumn("most", F.array_max(F.transform("runs", ranked)))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("most.start")).alias("start"),
+        F.col("most.length").alias("length"),
+        (-F.col("most.period")).alias("period"),
+        F.expr("1000 * most.length div -most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", listed), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
