@@ -121,4 +121,4 @@ def similar_fingerprints(docs: DataFrame, n: int = 3, id_col: str = "doc_id", te
     found = found.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(SALTS)))
     found = found.join(groups, ["fingerprint", "salt"], "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
-    return found.select(F.col("id").cast(kind).alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), component.cast(kind).alias("component_id"))
+    return found.select(F.col("id").cast(kind).alias(id_col), F.format_string("%016x", "fingerprint").alias("fingerprint"), component.cast(kind).alias("component_id"))
