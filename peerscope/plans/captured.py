@@ -1,13 +1,16 @@
-"""Jobs over captured console output (``peer_lines``)."""
+"""Jobs over captured console output (``peer_lines``).
+
+Each of them takes the table that :func:`parsed_lines_table` stored as
+``parsed``, and then parses nothing again.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from peerscope.functions.layout import strip_cr, time_of_day_ms
+from peerscope.functions.layout import time_of_day_ms
 from peerscope.functions.timeutil import MINUTE_US, epoch_us
-from peerscope.operators.core import parse_lines
 from peerscope.functions.levels import ERROR_LEVELS, at_or_above, threshold_rank
 from peerscope.operators.sequence import line_block, previous_match, row_numbers, time_block
 from peerscope.plans.common import (
@@ -16,32 +19,51 @@ from peerscope.plans.common import (
     caused_by_name,
     classpath_line,
     exception_head,
+    parsed_captures,
     parsed_peer_lines,
     record_lines,
     small,
 )
+from peerscope.schema import PARSED_COLUMNS
+from peerscope.session import fresh_dir
 from peerscope.sources import tables
 
 HALF_DAY_MS = 12 * 3600 * 1000
+STORED_COLUMNS = (*PARSED_COLUMNS[:4], "ended_cr", *PARSED_COLUMNS[4:])
 
 
-def ingest_rows(spark: SparkSession, root: str) -> DataFrame:
+def ingest_rows(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
     """Every captured line, typed: ``run_id, line_pos, peer_id, line, parsed`` and six fields."""
-    return parsed_peer_lines(spark, root)
+    return parsed_peer_lines(spark, root, parsed).select(*PARSED_COLUMNS)
+
+
+def store_parsed_lines(lines: DataFrame, path: str) -> DataFrame:
+    """Parse captured lines into a new Parquet table at ``path`` and read it back."""
+    parsed = parsed_captures(lines).select(*STORED_COLUMNS)
+    parsed.write.mode("errorifexists").parquet(path)
+    return lines.sparkSession.read.schema(parsed.schema).parquet(path)
+
+
+def parsed_lines_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store every captured line, parsed, for all jobs over captured output.
+
+    With ``ended_cr`` a line gives back the captured text exactly.
+    """
+    return store_parsed_lines(tables.peer_lines(spark, root), out or fresh_dir(spark, "parsed-lines"))
 
 
-def level_counts_per_peer(spark: SparkSession, root: str) -> DataFrame:
+def level_counts_per_peer(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
     """Record lines per peer and level (repeats counted, unparsed lines ignored)."""
     return (
-        record_lines(spark, root)
+        record_lines(spark, root, parsed)
         .groupBy("peer_id", "level")
         .agg(F.count(F.lit(1)).alias("n_lines"))
     )
 
 
-def noisiest_threads(spark: SparkSession, root: str, top: int = 3) -> DataFrame:
+def noisiest_threads(spark: SparkSession, root: str, top: int = 3, parsed: DataFrame | None = None) -> DataFrame:
     """Per peer, the ``top`` threads with the most record lines (ties by thread name)."""
-    counts = record_lines(spark, root).groupBy("peer_id", "thread").agg(F.count(F.lit(1)).alias("n_lines"))
+    counts = record_lines(spark, root, parsed).groupBy("peer_id", "thread").agg(F.count(F.lit(1)).alias("n_lines"))
     w = Window.partitionBy("peer_id").orderBy(F.desc("n_lines"), F.asc("thread"))
     return (
         counts.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -50,10 +72,10 @@ def noisiest_threads(spark: SparkSession, root: str, top: int = 3) -> DataFrame:
     )
 
 
-def first_error_per_run(spark: SparkSession, root: str) -> DataFrame:
+def first_error_per_run(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
     """The ERROR or FATAL record line with the smallest line_pos of each run."""
     first = (
-        record_lines(spark, root)
+        record_lines(spark, root, parsed)
         .where(F.col("level").isin(*ERROR_LEVELS))
         .groupBy("run_id")
         .agg(
@@ -67,9 +89,9 @@ def first_error_per_run(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def run_summary(spark: SparkSession, root: str) -> DataFrame:
+def run_summary(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
     """Per captured run: line counts by kind, first and last record time, exit code."""
-    lines = parsed_peer_lines(spark, root)
+    lines = parsed_peer_lines(spark, root, parsed)
     rec = F.col("parsed")
     stats = lines.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
@@ -92,17 +114,17 @@ def run_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def query_logs_at_level(spark: SparkSession, root: str, min_level: str = "INFO") -> DataFrame:
+def query_logs_at_level(spark: SparkSession, root: str, min_level: str = "INFO", parsed: DataFrame | None = None) -> DataFrame:
     """Record lines of the captures at or above ``min_level``, ready for SQL."""
     threshold_rank(min_level)
     return (
-        record_lines(spark, root)
+        record_lines(spark, root, parsed)
         .where(at_or_above("level", min_level))
         .select("run_id", "line_pos", "peer_id", "level", "time_of_day", "thread", "logger", "line_no", "message")
     )
 
 
-def sample_lines_by_level(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+def sample_lines_by_level(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 17, parsed: DataFrame | None = None) -> DataFrame:
     """Each record line kept independently with probability ``fraction``.
 
     The draw is a hash of (run_id, line_pos, seed), so the same seed gives
@@ -113,7 +135,7 @@ def sample_lines_by_level(spark: SparkSession, root: str, fraction: float = 0.01
         raise ValueError("fraction must be within [0, 1]")
     u = F.pmod(F.xxhash64("run_id", "line_pos", F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
     return (
-        record_lines(spark, root)
+        record_lines(spark, root, parsed)
         .where(u < F.lit(fraction))
         .select("run_id", "line_pos", "peer_id", "level", "time_of_day", "logger", "message")
     )
@@ -135,24 +157,24 @@ def line_kind(clean: str = "line") -> F.Column:
     )
 
 
-def unparsed_line_kinds(spark: SparkSession, root: str) -> DataFrame:
+def unparsed_line_kinds(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
     """Per peer and kind, how many captured lines are not records."""
     return (
-        parsed_peer_lines(spark, root)
+        parsed_peer_lines(spark, root, parsed)
         .where(~F.col("parsed"))
         .groupBy("peer_id", line_kind().alias("kind"))
         .agg(F.count(F.lit(1)).alias("n_lines"))
     )
 
 
-def _classpath_lines(spark: SparkSession, root: str) -> DataFrame:
-    lines = parsed_peer_lines(spark, root).select("run_id", "line_pos", "peer_id", "line", "parsed")
+def _classpath_lines(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
+    lines = parsed_peer_lines(spark, root, parsed).select("run_id", "line_pos", "peer_id", "line", "parsed")
     return lines.where(classpath_line(F.col("line"), F.col("parsed")))
 
 
-def classpath_entries(spark: SparkSession, root: str) -> DataFrame:
+def classpath_entries(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
     """Each printed classpath as its ordered entries and the jar file names in it."""
-    cp = _classpath_lines(spark, root)
+    cp = _classpath_lines(spark, root, parsed)
     entries = F.filter(F.split(F.col("line"), ";"), lambda x: x != "")
     jars = F.filter(F.col("entries"), lambda x: F.lower(x).endswith(".jar"))
     return cp.select("run_id", "line_pos", "peer_id", entries.alias("entries")).select(
@@ -165,9 +187,9 @@ def classpath_entries(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def classpath_jar_drift(spark: SparkSession, root: str) -> DataFrame:
+def classpath_jar_drift(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
     """Per ensemble, jars printed by some of its peers but not all (of those printing a classpath)."""
-    jars = classpath_entries(spark, root).select("peer_id", F.explode_outer("jars").alias("jar"))
+    jars = classpath_entries(spark, root, parsed).select("peer_id", F.explode_outer("jars").alias("jar"))
     hosts = small(tables.peer_hosts(spark, root).select("peer_id", "ensemble"))
     peer_jars = jars.join(hosts, "peer_id").select("ensemble", "peer_id", "jar").distinct()
     totals = peer_jars.groupBy("ensemble").agg(F.countDistinct("peer_id").alias("n_peers_total"))
@@ -183,13 +205,9 @@ def classpath_jar_drift(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def capture_validation(spark: SparkSession, root: str) -> DataFrame:
+def capture_validation(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
     """Per captured run: classpath first, line endings as launched, share of unparsed lines, restarts."""
-    raw = tables.peer_lines(spark, root)
-    d = parse_lines(
-        raw.select("run_id", "line_pos", "peer_id", "line", F.col("line").endswith("\r").alias("has_cr")),
-        keep=["run_id", "line_pos", "peer_id", "has_cr"],
-    )
+    d = parsed_peer_lines(spark, root, parsed).withColumnRenamed("ended_cr", "has_cr")
     cp = F.col("line").endswith(";conf") & ~F.col("parsed")
     stats = d.groupBy("run_id").agg(
         F.min("peer_id").alias("peer_id"),
@@ -219,7 +237,7 @@ def capture_validation(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def repeated_line_collapse(spark: SparkSession, root: str) -> DataFrame:
+def repeated_line_collapse(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
     """Stretches of two or more identical consecutive lines of a capture, one row each.
 
     One detail pass and one per-block summary: inside a block of line
@@ -228,7 +246,7 @@ def repeated_line_collapse(spark: SparkSession, root: str) -> DataFrame:
     comes from a window over the block summaries, which also gives each
     block's stretch offset. A stretch is then (run, number).
     """
-    lines = tables.peer_lines(spark, root).select("run_id", "line_pos", "peer_id", strip_cr("line").alias("line"))
+    lines = parsed_peer_lines(spark, root, parsed).select("run_id", "line_pos", "peer_id", "line")
     d = lines.withColumn("_blk", line_block("line_pos"))
     w = Window.partitionBy("run_id", "_blk").orderBy("line_pos")
     prev = F.lag("line").over(w)
@@ -263,9 +281,9 @@ def repeated_line_collapse(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def out_of_order_lines(spark: SparkSession, root: str) -> DataFrame:
+def out_of_order_lines(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
     """Record lines whose time is earlier than the previous record line's by up to 12 hours."""
-    rec = record_lines(spark, root).select("run_id", "line_pos", "peer_id", "time_of_day")
+    rec = record_lines(spark, root, parsed).select("run_id", "line_pos", "peer_id", "time_of_day")
     prev = previous_match(rec, ["run_id"], "line_pos", ["time_of_day"], F.lit(True))
     back = time_of_day_ms("prev_time_of_day") - time_of_day_ms("time_of_day")
     return (
@@ -275,9 +293,11 @@ def out_of_order_lines(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def dated_records(spark: SparkSession, root: str) -> DataFrame:
+def dated_records(spark: SparkSession, root: str, parsed: DataFrame | None = None, unknown_runs: bool = False) -> DataFrame:
     """Record lines of known runs with their calendar date recovered.
 
+    With ``unknown_runs``, those of other runs are there too, with a null ``ts``.
+
     Day 0 is the run's start date; the day advances whenever a record's time
     of day is more than 12 hours earlier than the previous record's (the run
     start's time of day precedes the first record).
@@ -288,13 +308,13 @@ def dated_records(spark: SparkSession, root: str) -> DataFrame:
     time of the block before. That and each block's day offset come from a
     window over the block summaries (one row per block of a run).
     """
-    rec = record_lines(spark, root).select(
+    rec = record_lines(spark, root, parsed).select(
         "run_id", "line_pos", "peer_id", "level", "time_of_day", "thread", "logger", "line_no", "message"
     )
     runs = tables.peer_runs(spark, root).select("run_id", "started_at")
     half_day = F.lit(HALF_DAY_MS * 1000)
     tod = time_of_day_ms("time_of_day") * 1000
-    d = rec.join(small(runs), "run_id").withColumn("_tod_us", tod).withColumn("_blk", line_block("line_pos"))
+    d = rec.join(small(runs), "run_id", "left" if unknown_runs else "inner").withColumn("_tod_us", tod).withColumn("_blk", line_block("line_pos"))
     w = Window.partitionBy("run_id", "_blk").orderBy("line_pos")
     prev = F.lag("_tod_us").over(w)
     d = d.withColumn("_wrap", F.when(prev.isNotNull() & (prev - F.col("_tod_us") > half_day), 1).otherwise(0))
@@ -328,10 +348,10 @@ def dated_records(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def captured_timeline_merge(spark: SparkSession, root: str) -> DataFrame:
+def captured_timeline_merge(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
     """Dated record lines of all peers of each ensemble in one numbered order."""
     hosts = small(tables.peer_hosts(spark, root).select("peer_id", "ensemble"))
-    dated = dated_records(spark, root).join(hosts, "peer_id")
+    dated = dated_records(spark, root, parsed).join(hosts, "peer_id")
     numbered = row_numbers(
         dated,
         ["ensemble"],
@@ -342,13 +362,13 @@ def captured_timeline_merge(spark: SparkSession, root: str) -> DataFrame:
     return numbered.select("ensemble", "seq", "ts", "peer_id", "run_id", "line_pos", "level", "message")
 
 
-def stack_blocks(spark: SparkSession, root: str) -> DataFrame:
+def stack_blocks(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
     """Lines that follow a record line up to the next record or classpath line, tagged with that record.
 
     Returns ``run_id, line_pos`` (of the record), ``peer_id, level`` of the
     record and ``pos, line`` of each following line.
     """
-    lines = parsed_peer_lines(spark, root).select("run_id", "line_pos", "peer_id", "line", "parsed", "level")
+    lines = parsed_peer_lines(spark, root, parsed).select("run_id", "line_pos", "peer_id", "line", "parsed", "level")
     anchor = F.col("parsed") | classpath_line(F.col("line"), F.col("parsed"))
     tagged = previous_match(
         lines.withColumn("_anchor", anchor),
@@ -368,9 +388,9 @@ def stack_blocks(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def stack_trace_grouping(spark: SparkSession, root: str) -> DataFrame:
+def stack_trace_grouping(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
     """Each record line with the lines that follow it (stack trace, continuations)."""
-    blocks = stack_blocks(spark, root)
+    blocks = stack_blocks(spark, root, parsed)
     exc = exception_head(F.col("line"))
     cause = caused_by_name(F.col("line"))
     grouped = blocks.groupBy("run_id", "record_pos").agg(
@@ -392,9 +412,9 @@ def stack_trace_grouping(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def top_exception_classes(spark: SparkSession, root: str) -> DataFrame:
+def top_exception_classes(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
     """Exception classes named first in stack-trace blocks, with record, run and peer counts."""
-    blocks = stack_blocks(spark, root)
+    blocks = stack_blocks(spark, root, parsed)
     exc = exception_head(F.col("line"))
     first = blocks.where(exc.isNotNull()).groupBy("run_id", "record_pos").agg(
         F.min("peer_id").alias("peer_id"), F.min(F.struct(F.col("pos"), exc.alias("name"))).alias("_exc")
@@ -406,9 +426,9 @@ def top_exception_classes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def stack_signature_counts(spark: SparkSession, root: str) -> DataFrame:
+def stack_signature_counts(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
     """Stack traces grouped by call path (frames without line numbers)."""
-    blocks = stack_blocks(spark, root).where(F.col("line").startswith("\tat "))
+    blocks = stack_blocks(spark, root, parsed).where(F.col("line").startswith("\tat "))
     key = F.regexp_replace(F.substring(F.col("line"), 5, 1 << 30), r":[0-9]+\)", ")")
     sigs = blocks.groupBy("run_id", "record_pos").agg(
         F.array_sort(F.collect_list(F.struct(F.col("pos"), key.alias("key")))).alias("_frames")
@@ -434,6 +454,10 @@ _ERR = "('ERROR', 'FATAL')"
 
 PARSED_LINES_RESULT_SQL = f"SELECT * FROM {_P}"
 
+PARSED_LINES_TABLE_SQL = f"""
+SELECT p.*, suffix(r.line, chr(13)) AS ended_cr FROM {_P} p JOIN peer_lines r USING (run_id, line_pos)
+"""
+
 LEVEL_COUNTS_PER_PEER_SQL = f"""
 SELECT peer_id, level, count(*) AS n_lines FROM {_P} WHERE parsed GROUP BY peer_id, level
 """
@@ -553,10 +577,12 @@ FROM (SELECT run_id, line_pos, peer_id, time_of_day,
 WHERE {_MS.format(t='prev_time_of_day')} - {_MS.format(t='time_of_day')} BETWEEN 1 AND 43200000
 """
 
-DATED_RECORDS_SQL = f"""
+def dated_records_sql(join: str) -> str:
+    """Record lines with their date; ``join`` tells what becomes of unknown runs."""
+    return f"""
 WITH r AS (
   SELECT p.*, {_MS.format(t='time_of_day')} * 1000 AS tod_us, pr.started_at
-  FROM {_P} p JOIN peer_runs pr USING (run_id) WHERE parsed
+  FROM {_P} p {join} peer_runs pr USING (run_id) WHERE parsed
 ), w AS (
   SELECT *, CASE WHEN coalesce(lag(tod_us) OVER (PARTITION BY run_id ORDER BY line_pos),
                                epoch_us(started_at) - epoch_us(date_trunc('day', started_at)))
@@ -571,6 +597,9 @@ SELECT run_id, line_pos, peer_id,
 FROM d
 """
 
+
+DATED_RECORDS_SQL = dated_records_sql("JOIN")
+
 CAPTURED_TIMELINE_MERGE_SQL = f"""
 SELECT h.ensemble, row_number() OVER (PARTITION BY h.ensemble ORDER BY ts, d.peer_id, run_id, line_pos) AS seq,
        ts, d.peer_id, run_id, line_pos, level, message

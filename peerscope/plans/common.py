@@ -36,14 +36,19 @@ def small(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     return F.broadcast(df) if size is not None and size <= limit else df
 
 
-def parsed_peer_lines(spark: SparkSession, root: str) -> DataFrame:
-    """peer_lines split into typed fields, as the ingest job stores them."""
-    lines = tables.peer_lines(spark, root)
-    return log_parse(lines, keep=["run_id", "line_pos", "peer_id"])
+def parsed_captures(lines: DataFrame) -> DataFrame:
+    """Captured lines split into typed fields; ``ended_cr`` tells whether ``line`` lost a trailing CR."""
+    lines = lines.withColumn("ended_cr", F.col("line").endswith("\r"))
+    return log_parse(lines, keep=["run_id", "line_pos", "peer_id", "ended_cr"])
 
 
-def record_lines(spark: SparkSession, root: str) -> DataFrame:
-    return parsed_peer_lines(spark, root).where("parsed")
+def parsed_peer_lines(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
+    """``parsed``, the stored table of parsed lines, or without one peer_lines parsed on the spot."""
+    return parsed_captures(tables.peer_lines(spark, root)) if parsed is None else parsed
+
+
+def record_lines(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
+    return parsed_peer_lines(spark, root, parsed).where("parsed")
 
 
 def exception_head(line: Column) -> Column:
@@ -70,8 +75,9 @@ def classpath_line(clean: Column, parsed: Column) -> Column:
 
 _RE = RECORD_LINE_PATTERN
 
-# peer_lines with one trailing CR removed, the record flag and the six fields.
-PARSED_LINES_SQL = f"""
+def parsed_lines_sql(table: str) -> str:
+    """Captured lines with one trailing CR removed, the record flag and the six fields."""
+    return f"""
 SELECT run_id, line_pos, peer_id, line, parsed,
   CASE WHEN parsed THEN rtrim(regexp_extract(line, '{_RE}', 1)) END AS level,
   CASE WHEN parsed THEN regexp_extract(line, '{_RE}', 2) END AS time_of_day,
@@ -81,10 +87,13 @@ SELECT run_id, line_pos, peer_id, line, parsed,
   CASE WHEN parsed THEN regexp_extract(line, '{_RE}', 6) END AS message
 FROM (
   SELECT run_id, line_pos, peer_id, l AS line, regexp_matches(l, '{_RE}') AS parsed
-  FROM (SELECT run_id, line_pos, peer_id, regexp_replace(line, '\\r$', '') AS l FROM peer_lines)
+  FROM (SELECT run_id, line_pos, peer_id, regexp_replace(line, '\\r$', '') AS l FROM {table})
 )
 """
 
+
+PARSED_LINES_SQL = parsed_lines_sql("peer_lines")
+
 # One row per event_id: the values of its earliest delivery.
 DISTINCT_EVENTS_SQL = """
 SELECT event_id, arg_min_null(peer_id, ingest_ts) AS peer_id, arg_min_null(run_id, ingest_ts) AS run_id,

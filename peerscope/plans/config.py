@@ -32,7 +32,7 @@ def effective_properties(spark: SparkSession, root: str) -> DataFrame:
     return kv.groupBy("peer_id", "key").agg(F.max_by("value", "line_no").alias("value"))
 
 
-def _level_setting(value: F.Column) -> F.Column:
+def level_setting(value: F.Column) -> F.Column:
     """First comma item, trimmed and upper-cased; the default level when it is not one of the six."""
     item = F.upper(F.trim(F.substring_index(value, ",", 1)))
     return F.when(item.isin(*LEVELS), item).otherwise(F.lit(DEFAULT_ROOT_LEVEL))
@@ -50,8 +50,8 @@ def peer_effective_config(spark: SparkSession, root: str) -> DataFrame:
     )
     hosts = tables.peer_hosts(spark, root).select("peer_id")
     j = hosts.join(per_peer, "peer_id", "left")
-    root_level = F.when(F.col("_root").isNull(), F.lit(DEFAULT_ROOT_LEVEL)).otherwise(_level_setting(F.col("_root")))
-    threshold = F.when(F.col("_thr").isNotNull(), _level_setting(F.col("_thr")))
+    root_level = F.when(F.col("_root").isNull(), F.lit(DEFAULT_ROOT_LEVEL)).otherwise(level_setting(F.col("_root")))
+    threshold = F.when(F.col("_thr").isNotNull(), level_setting(F.col("_thr")))
     out = j.select(
         "peer_id",
         root_level.alias("root_level"),
@@ -144,6 +144,20 @@ SELECT peer_id, root_level, appender_threshold,
 FROM c
 """
 
+# Rank (1 to 6) of the threshold in force in each properties file of a table, told apart by some columns.
+EFFECTIVE_LEVEL_RANK_SQL = f"""
+SELECT {{by}}, greatest(CASE WHEN r IS NULL THEN 2 ELSE {_RK.format(v='(' + _LVL.format(v='r') + ')')} END,
+                        CASE WHEN t IS NULL THEN 0 ELSE {_RK.format(v='(' + _LVL.format(v='t') + ')')} END) AS rank
+FROM (
+  SELECT {{by}}, arg_max(v, line_no) FILTER (WHERE k = 'log4j.rootLogger') AS r,
+         arg_max(v, line_no) FILTER (WHERE k = 'log4j.appender.CONSOLE.Threshold') AS t
+  FROM (SELECT {{by}}, line_no, regexp_extract(text, '^{_WS}*([^=:\\s]*)', 1) AS k,
+               regexp_extract(text, '^{_WS}*[^=:\\s]*{_WS}*[=:]?{_WS}*(.*)$', 1) AS v
+        FROM {{table}})
+  GROUP BY {{by}}
+)
+"""
+
 PEER_CONSOLE_LINES_SQL = f"""
 SELECT e.peer_id, e.event_id, {RENDER_SQL} AS line
 FROM ({DISTINCT_EVENTS_SQL}) e LEFT JOIN ({PEER_EFFECTIVE_CONFIG_SQL}) c USING (peer_id)

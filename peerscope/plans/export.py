@@ -103,11 +103,13 @@ def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).select(*PARSED_COLUMNS)
 
 
-def rebuild_records_table(spark: SparkSession, root: str, path: str, mode: str = "errorifexists") -> DataFrame:
+def rebuild_records_table(
+    spark: SparkSession, root: str, path: str, mode: str = "errorifexists", parsed: DataFrame | None = None
+) -> DataFrame:
     """Write the dated records rebuilt from captured output, partitioned by peer, and read them back."""
-    dated_records(spark, root).write.mode(mode).partitionBy("peer_id").parquet(path)
-    back = spark.read.parquet(path)
-    return back.select("run_id", "line_pos", "peer_id", "ts", "level", "thread", "logger", "line_no", "message")
+    dated = dated_records(spark, root, parsed)
+    dated.write.mode(mode).partitionBy("peer_id").parquet(path)
+    return spark.read.schema(dated.schema).parquet(path).select(*dated.columns)
 
 
 def export_peer_logs(spark: SparkSession, root: str, out: str | None = None, min_level: str = "INFO") -> DataFrame:
@@ -128,8 +130,10 @@ def log_write(spark: SparkSession, root: str, mode: str = "errorifexists", out:
     return read_text_folder(spark, path).select("peer_id", F.col("value").alias("line"))
 
 
-def rebuild_records_from_output(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    return rebuild_records_table(spark, root, out or fresh_dir(spark, "rebuilt"))
+def rebuild_records_from_output(
+    spark: SparkSession, root: str, out: str | None = None, parsed: DataFrame | None = None
+) -> DataFrame:
+    return rebuild_records_table(spark, root, out or fresh_dir(spark, "rebuilt"), parsed=parsed)
 
 
 # ---------------------------------------------------------------------------

@@ -168,18 +168,20 @@ def template_clustering(spark: SparkSession, root: str) -> DataFrame:
     return out.join(clusters, "label").select("template", "cluster", "n_templates", "n_events", "cluster_events")
 
 
-def line_anomaly_scoring(spark: SparkSession, root: str) -> DataFrame:
+def line_anomaly_scoring(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
     """Surprise of each captured record line given its peer and logger, in nats.
 
     score = -ln P(template | peer, logger) - ln P(level | peer, logger), both
-    with add-one smoothing. The three counts come from one grouping-sets
-    aggregation (one pass over the lines), and are joined back on their keys,
-    so a busy peer and logger are spread by template and level.
+    with add-one smoothing. All counts come from one grouping-sets aggregation
+    (one pass over the lines). Each combination of template and level is scored
+    once, and the lines look their score up by all four columns, so those of a
+    busy peer and logger are spread.
     """
-    rec = record_lines(spark, root).select(
+    rec = record_lines(spark, root, parsed).select(
         "run_id", "line_pos", "peer_id", "logger", "level", message_template("message").alias("template")
     )
-    sets = [["peer_id", "logger", "template"], ["peer_id", "logger", "level"], ["peer_id", "logger"]]
+    key = ["peer_id", "logger"]
+    sets = [[*key, "template", "level"], [*key, "template"], [*key, "level"], key]
     counts = rec.groupingSets(sets, "peer_id", "logger", "template", "level").agg(
         F.count(F.lit(1)).alias("c"), F.grouping_id().alias("g")
     )
@@ -189,15 +191,20 @@ def line_anomaly_scoring(spark: SparkSession, root: str) -> DataFrame:
     by_level = counts.where(F.col("g") == 2).select("peer_id", "logger", "level", F.col("c").alias("n_l"))
     by_key = counts.where(F.col("g") == 3).select("peer_id", "logger", F.col("c").alias("n"))
     distinct_templates = by_template.groupBy("peer_id", "logger").agg(F.count(F.lit(1)).alias("k"))
-    j = (
-        rec.join(by_key.join(distinct_templates, ["peer_id", "logger"]), ["peer_id", "logger"])
-        .join(by_template, ["peer_id", "logger", "template"])
-        .join(by_level, ["peer_id", "logger", "level"])
+    kinds = (
+        counts.where(F.col("g") == 0)
+        .select(*key, "template", "level")
+        .join(by_key.join(distinct_templates, key), key)
+        .join(by_template, [*key, "template"])
+        .join(by_level, [*key, "level"])
     )
     score = -F.log((F.col("n_t") + 1) / (F.col("n") + F.col("k") + 1)) - F.log(
         (F.col("n_l") + 1) / (F.col("n") + len(LEVELS))
     )
-    return j.select("run_id", "line_pos", "peer_id", "logger", "level", "template", score.alias("score"))
+    scores = kinds.select(*key, "template", "level", score.alias("score"))
+    return rec.join(scores, [*key, "template", "level"]).select(
+        "run_id", "line_pos", "peer_id", "logger", "level", "template", "score"
+    )
 
 
 def log_volume_forecast(spark: SparkSession, root: str, history_days: int = 7) -> DataFrame:

@@ -12,7 +12,7 @@ from peerscope.functions.timeutil import MINUTE_US, diff_us
 from peerscope.operators.core import distinct_events
 from peerscope.operators.intervals import overlapping_pairs
 from peerscope.operators.sequence import gap_sessions, previous_match, running_sum, time_block
-from peerscope.plans.common import DISTINCT_EVENTS_SQL, small
+from peerscope.plans.common import DISTINCT_EVENTS_SQL, parsed_peer_lines, small
 from peerscope.sources import tables
 
 # Reporting period of the daily health sheet (first and last day, inclusive).
@@ -196,7 +196,7 @@ def time_to_first_error(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def reference_integrity(spark: SparkSession, root: str) -> DataFrame:
+def reference_integrity(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
     """Rows whose peer or run reference points nowhere, at another peer's run, or at a run of the other sink."""
     hosts = tables.peer_hosts(spark, root).select("peer_id")
     runs = tables.peer_runs(spark, root).select("run_id", F.col("peer_id").alias("r_peer"), "sink")
@@ -205,7 +205,7 @@ def reference_integrity(spark: SparkSession, root: str) -> DataFrame:
         F.lit("run_unknown_peer").alias("check"), F.col("run_id").alias("ref_id"), F.lit(1).cast("long").alias("n_rows")
     )
 
-    per_run = tables.peer_lines(spark, root).groupBy("run_id", "peer_id").agg(F.count(F.lit(1)).alias("n"))
+    per_run = parsed_peer_lines(spark, root, parsed).groupBy("run_id", "peer_id").agg(F.count(F.lit(1)).alias("n"))
     lr = per_run.join(runs, "run_id", "left")
     line_checks = lr.select(
         "run_id",

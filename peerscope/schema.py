@@ -64,12 +64,23 @@ PEER_CONF_LINES = T.StructType(
     ]
 )
 
+PEER_CONF_SNAPSHOTS = T.StructType(
+    [
+        T.StructField("peer_id", T.IntegerType()),
+        T.StructField("taken_at", T.TimestampNTZType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("text", T.StringType()),
+    ]
+)
+
 TABLES = {
     "log_events": LOG_EVENTS,
     "peer_lines": PEER_LINES,
     "peer_runs": PEER_RUNS,
     "peer_hosts": PEER_HOSTS,
     "peer_conf_lines": PEER_CONF_LINES,
+    "peer_conf_snapshots": PEER_CONF_SNAPSHOTS,
+    "mirror_lines": PEER_LINES,
 }
 
 # Rendered lines, one per record: what the console sink writes.

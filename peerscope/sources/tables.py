@@ -36,3 +36,12 @@ def peer_hosts(spark: SparkSession, root: str) -> DataFrame:
 
 def peer_conf_lines(spark: SparkSession, root: str) -> DataFrame:
     return load(spark, root, "peer_conf_lines")
+
+
+def peer_conf_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    return load(spark, root, "peer_conf_snapshots")
+
+
+def mirror_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Captured output of runs that sent their records to the collector as well."""
+    return load(spark, root, "mirror_lines")

@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("log_events", "peer_lines", "peer_runs", "peer_hosts", "peer_conf_lines")
+TABLES = ("log_events", "peer_lines", "peer_runs", "peer_hosts", "peer_conf_lines", "peer_conf_snapshots", "mirror_lines")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

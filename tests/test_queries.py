@@ -8,8 +8,8 @@ import os
 
 import pytest
 
-from compare import diff, duck
-from peerscope.plans import captured, collector, config, ensemble, export, runs, streams
+from compare import diff, duck, rows_of_spark
+from peerscope.plans import captured, collector, combined, common, config, ensemble, export, failures, learn, runs, streams, thresholds
 
 JOBS = [
     ("log_parse", captured.ingest_rows, captured.PARSED_LINES_RESULT_SQL),
@@ -29,6 +29,14 @@ JOBS = [
     ("stack_trace_grouping", captured.stack_trace_grouping, captured.STACK_TRACE_GROUPING_SQL),
     ("top_exception_classes", captured.top_exception_classes, captured.TOP_EXCEPTION_CLASSES_SQL),
     ("stack_signature_counts", captured.stack_signature_counts, captured.STACK_SIGNATURE_COUNTS_SQL),
+    ("parsed_lines_table", captured.parsed_lines_table, captured.PARSED_LINES_TABLE_SQL),
+    ("unified_log_table", combined.unified_log_table, combined.UNIFIED_LOG_TABLE_SQL),
+    ("records_lost_by_collector", combined.records_lost_by_collector, combined.RECORDS_LOST_BY_COLLECTOR_SQL),
+    ("templates_before_crash", failures.templates_before_crash, failures.TEMPLATES_BEFORE_CRASH_SQL),
+    ("failure_rate_by_jar", failures.failure_rate_by_jar, failures.FAILURE_RATE_BY_JAR_SQL),
+    ("peer_level_drift", thresholds.peer_level_drift, thresholds.PEER_LEVEL_DRIFT_SQL),
+    ("run_log_volume_vs_threshold", thresholds.run_log_volume_vs_threshold, thresholds.RUN_LOG_VOLUME_VS_THRESHOLD_SQL),
+    ("stale_threshold_runs", thresholds.stale_threshold_runs, thresholds.STALE_THRESHOLD_RUNS_SQL),
     ("level_filter", collector.level_filter, collector.LEVEL_FILTER_SQL),
     ("rendered_lines", collector.rendered_lines, collector.RENDERED_LINES_SQL),
     ("errors_per_peer_hour", collector.errors_per_peer_hour, collector.ERRORS_PER_PEER_HOUR_SQL),
@@ -83,6 +91,16 @@ JOBS = [
     ("stream_activity_sessions", streams.stream_activity_sessions, collector.SESSIONIZE_PEER_ACTIVITY_SQL),
 ]
 
+# Jobs that take the stored table of parsed lines in place of the captured ones.
+OVER_PARSED_LINES = [
+    captured.ingest_rows, captured.level_counts_per_peer, captured.noisiest_threads, captured.first_error_per_run,
+    captured.run_summary, captured.query_logs_at_level, captured.sample_lines_by_level, captured.unparsed_line_kinds,
+    captured.classpath_entries, captured.classpath_jar_drift, captured.capture_validation, captured.repeated_line_collapse,
+    captured.out_of_order_lines, captured.dated_records, captured.captured_timeline_merge, captured.stack_trace_grouping,
+    captured.top_exception_classes, captured.stack_signature_counts, combined.unified_log_table, failures.failure_rate_by_jar,
+    export.rebuild_records_from_output, runs.reference_integrity, learn.line_anomaly_scoring,
+]
+
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
 
 
@@ -97,3 +115,16 @@ def test_job_matches_expected(spark, data_dir, connections, folder, name, job, s
     df = job(spark, os.path.join(data_dir, folder))
     problem = diff(df, connections[folder], sql)
     assert problem is None, f"{name} on {folder}: {problem}"
+
+
+@pytest.fixture(scope="module")
+def parsed(spark, data_dir):
+    return captured.parsed_lines_table(spark, os.path.join(data_dir, "odd"))
+
+
+@pytest.mark.parametrize("job", OVER_PARSED_LINES, ids=lambda job: job.__name__)
+def test_stored_lines_replace_captured_ones(spark, data_dir, parsed, monkeypatch, job):
+    root = os.path.join(data_dir, "odd")
+    expected = rows_of_spark(job(spark, root))
+    monkeypatch.setattr(common, "log_parse", None)  # nothing is parsed again
+    assert rows_of_spark(job(spark, root, parsed=parsed)) == expected
