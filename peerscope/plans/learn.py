@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from peerscope.functions.levels import LEVELS
 from peerscope.functions.templates import message_template
 from peerscope.functions.timeutil import HOUR_US, floor_ts
+from peerscope.operators.components import components
 from peerscope.operators.core import distinct_events
 from peerscope.plans.common import record_lines
 from peerscope.session import fresh_dir, work_root
@@ -121,44 +122,28 @@ def template_clustering(spark: SparkSession, root: str) -> DataFrame:
     Templates with the same number of words (three or more) are linked when
     the first half or the second half of their words is identical; any two
     templates that differ in one word share one half, so every one-word
-    variant is linked. Each template has two keys (hashes of its halves),
-    so key building is linear in the text, nothing is paired up, and a
-    common key costs one edge per template. Clusters are the connected
-    components of the template-key graph, found by min-label propagation
-    over 64-bit ids. Rounds run until no label moves (labels only decrease, so this
-    ends, after at most the longest shortest path of a cluster); each round
-    is written to the work folder, which cuts the lineage of the loop. Returns ``template, cluster`` (the cluster's
+    variant is linked. Nothing is paired up: each template has one link for
+    each half, to the least template with the same one. Templates and links are
+    stored once, and the links are contracted until only clusters are left, so
+    no round reads the events again. Returns ``template, cluster`` (the cluster's
     smallest template), ``n_templates``, ``n_events`` (events of the template)
     and ``cluster_events``.
     """
     ev = distinct_events(tables.log_events(spark, root), ["message"], F.col("message").isNotNull())
-    per_template = ev.groupBy(message_template("message").alias("template")).agg(
-        F.count(F.lit(1)).alias("n_events")
-    ).withColumn("tid", F.xxhash64("template"))
+    counted = ev.groupBy(message_template("message").alias("template")).agg(F.count(F.lit(1)).alias("n_events"))
+    stored = fresh_dir(spark, "templates")
+    counted.withColumn("tid", F.xxhash64("template")).write.parquet(stored)
+    per_template = spark.read.schema("template STRING, n_events BIGINT, tid BIGINT").parquet(stored)
     words = F.split(F.trim(F.col("template")), r"\s+")
     keyed = per_template.select("tid", words.alias("_w")).where(F.size("_w") >= 3)
     n = F.size("_w")
     half = F.floor(n / 2).cast("int")
     first = F.xxhash64(n, F.lit("first"), F.concat_ws(" ", F.slice("_w", F.lit(1), half)))
     second = F.xxhash64(n, F.lit("second"), F.concat_ws(" ", F.slice("_w", half + 1, n - half)))
-    edges = keyed.select("tid", F.explode(F.array(first, second)).alias("key"))
-    labels = per_template.select("tid", F.col("tid").alias("label"))
-    rounds = fresh_dir(spark, "template-labels")
-    r = 0
-    while True:
-        key_min = edges.join(labels, "tid").groupBy("key").agg(F.min("label").alias("k_label"))
-        spread = edges.join(key_min, "key").groupBy("tid").agg(F.min("k_label").alias("cand"))
-        proposed = labels.join(spread, "tid", "left").select(
-            "tid",
-            F.least("label", F.coalesce("cand", "label")).alias("label"),
-            (F.coalesce("cand", "label") < F.col("label")).alias("_moved"),
-        )
-        proposed.write.parquet(f"{rounds}/round={r}")
-        written = spark.read.parquet(f"{rounds}/round={r}")
-        labels = written.select("tid", "label")
-        if not written.where("_moved").limit(1).count():
-            break
-        r += 1
+    halves = keyed.select(F.col("tid").alias("id"), F.explode(F.array(first, second)).alias("key"))
+    links = halves.join(halves.groupBy("key").agg(F.min("id").alias("low")), "key").select("id", "low")
+    found = components(links).select(F.col("id").alias("tid"), "low")
+    labels = per_template.select("tid").join(found, "tid", "left").select("tid", F.coalesce("low", "tid").alias("label"))
     out = per_template.join(labels, "tid")
     clusters = out.groupBy("label").agg(
         F.min("template").alias("cluster"),

@@ -1,16 +1,15 @@
 """Merging batches into persistent tables keyed by line or event identity.
 
-Each merge reads only the partitions its batch touches, combines them with
-the batch by key, and writes them as a new committed version (see
-:mod:`peerscope.sources.keyed_table`). Merging a batch twice gives the same
-table, so a rerun after a failure is safe.
+Lines and events are only appended: a merge costs what its batch costs and
+leaves existing files alone. Which row of a key counts is settled when the table
+is read, so merging a batch twice changes nothing. Compaction is a job of its own
+(see :mod:`peerscope.sources.keyed_table`).
 
-* parsed lines are partitioned by a hash bucket of ``run_id``; a batch of
-  captures touches the buckets of its runs;
+* parsed lines are partitioned by peer;
 * collector events are partitioned by event day; copies of an event share
-  its time, so they always meet in one partition, and a delivery batch
-  touches the few days its (possibly late) events belong to;
-* the hourly rollup and its set of counted ids are partitioned by day too.
+  its time, so they always meet in one partition;
+* the hourly rollup and its set of counted ids are partitioned by day too. Its
+  counts are rewritten for the days that a batch touches.
 """
 
 from __future__ import annotations
@@ -21,52 +20,50 @@ from pyspark.sql import functions as F
 from peerscope.functions.levels import LEVELS
 from peerscope.functions.timeutil import HOUR_US, floor_ts
 from peerscope.operators.core import distinct_events, first_arrivals, log_parse
-from peerscope.schema import LOG_EVENTS, PARSED_COLUMNS
+from peerscope.schema import LOG_EVENTS, PARSED_COLUMNS, PEER_LINES
 from peerscope.sources import keyed_table
 
 LINE_KEY = ("run_id", "line_pos")
-RUN_BUCKETS = 64
 
 
-def _run_bucket() -> F.Column:
-    return F.pmod(F.xxhash64("run_id"), F.lit(RUN_BUCKETS)).cast("int")
+def merge_parsed_lines(batch_lines: DataFrame, root: str) -> int:
+    """Parse a batch of captured lines and append it; of lines with one (run_id, line_pos) the newest counts."""
+    new = log_parse(batch_lines, keep=["run_id", "line_pos", "peer_id"]).select(*PARSED_COLUMNS)
+    return keyed_table.append(new, root, "peer_id")
 
 
-def merge_parsed_lines(batch_lines: DataFrame, root: str) -> int:
-    """Parse a batch of captured lines and upsert it by (run_id, line_pos); the batch row wins."""
-    spark = batch_lines.sparkSession
-    new = log_parse(batch_lines.dropDuplicates(list(LINE_KEY)), keep=["run_id", "line_pos", "peer_id"])
-    new = new.select(*PARSED_COLUMNS).withColumn("bucket", _run_bucket())
-    touched = keyed_table.partitions_of(new, "bucket")
-    current = keyed_table.read(spark, root, "bucket", touched)
-    merged = new if current is None else current.join(new.select(*LINE_KEY), list(LINE_KEY), "left_anti").unionByName(new)
-    version = keyed_table.begin(spark, root)
-    keyed_table.write_version(merged, root, "bucket", version)
-    keyed_table.commit(spark, root, version)
-    return version
+def newest_lines(lines: DataFrame) -> DataFrame:
+    """The row of the latest merge for each line."""
+    others = [c for c in PARSED_COLUMNS if c not in LINE_KEY]
+    rows = lines.groupBy(*LINE_KEY).agg(F.max_by(F.struct(*others), "v").alias("_row"))
+    return rows.select(*LINE_KEY, "_row.*").select(*PARSED_COLUMNS)
+
+
+def read_parsed_lines(spark: SparkSession, root: str) -> DataFrame:
+    lines = keyed_table.read(spark, root, "peer_id", mode="log", keep_version=True)
+    return newest_lines(lines) if lines is not None else log_parse(spark.createDataFrame([], PEER_LINES)).select(*PARSED_COLUMNS)
 
 
-def read_parsed_lines(spark: SparkSession, root: str) -> DataFrame | None:
-    table = keyed_table.read(spark, root, "bucket")
-    return None if table is None else table.select(*PARSED_COLUMNS)
+def compact_parsed_lines(spark: SparkSession, root: str) -> int | None:
+    """Put what merges have appended together, one row for each line."""
+    return keyed_table.compact(spark, root, "peer_id", newest_lines)
 
 
 def merge_log_events(batch: DataFrame, root: str) -> int:
-    """Upsert collector rows by event_id, keeping each event's earliest arrival."""
-    spark = batch.sparkSession
+    """Append a delivery of collector rows; of rows with one event_id the earliest arrival counts."""
     rows = batch.select(*LOG_EVENTS.fieldNames()).withColumn("day", F.to_date("ts"))
-    touched = keyed_table.partitions_of(rows, "day")
-    current = keyed_table.read(spark, root, "day", touched)
-    merged = first_arrivals(rows if current is None else current.unionByName(rows))
-    version = keyed_table.begin(spark, root)
-    keyed_table.write_version(merged, root, "day", version)
-    keyed_table.commit(spark, root, version)
-    return version
+    return keyed_table.append(rows, root, "day")
+
+
+def read_log_events(spark: SparkSession, root: str) -> DataFrame:
+    rows = keyed_table.read(spark, root, "day", mode="log")
+    rows = spark.createDataFrame([], LOG_EVENTS) if rows is None else rows
+    return first_arrivals(rows.select(*LOG_EVENTS.fieldNames()))
 
 
-def read_log_events(spark: SparkSession, root: str) -> DataFrame | None:
-    table = keyed_table.read(spark, root, "day")
-    return None if table is None else table.select(*LOG_EVENTS.fieldNames())
+def compact_log_events(spark: SparkSession, root: str) -> int | None:
+    """Put what merges have appended together, one row for each event."""
+    return keyed_table.compact(spark, root, "day", lambda rows: first_arrivals(rows.drop("v")))
 
 
 def merge_hourly_rollup(batch: DataFrame, root: str) -> int:
@@ -103,6 +100,8 @@ def merge_hourly_rollup(batch: DataFrame, root: str) -> int:
     return version
 
 
-def read_hourly_rollup(spark: SparkSession, root: str) -> DataFrame | None:
+def read_hourly_rollup(spark: SparkSession, root: str) -> DataFrame:
     table = keyed_table.read(spark, f"{root}/rollup", "day")
-    return None if table is None else table.select("peer_id", "hour", "level", "n_events")
+    if table is None:
+        return spark.createDataFrame([], "peer_id INT, hour TIMESTAMP_NTZ, level STRING, n_events BIGINT")
+    return table.select("peer_id", "hour", "level", "n_events")

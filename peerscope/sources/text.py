@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from peerscope.functions.layout import strip_cr
+from peerscope.sources.keyed_table import list_folders, path_exists
 
 SAVE_MODES = ("errorifexists", "error", "overwrite", "append", "ignore")
 
@@ -38,10 +39,13 @@ def read_text_folder(spark: SparkSession, path: str, partitions: T.StructType |
     """Physical lines of every file under ``path`` split at LF, with partition columns.
 
     ``partitions`` declares the partition columns (default ``peer_id INT``) so
-    they are typed without inference.
+    they are typed without inference. A folder without any partition, as is left
+    when there was nothing to write, is an empty table.
     """
     parts = partitions or T.StructType([T.StructField("peer_id", T.IntegerType())])
     schema = T.StructType([T.StructField("value", T.StringType())] + list(parts.fields))
+    if path_exists(spark, path) and not list_folders(spark, path):
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("lineSep", "\n").text(path)
 
 
@@ -67,7 +71,10 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
     parts = T.StructType(
         [T.StructField("peer_id", T.IntegerType()), T.StructField("run_id", T.LongType())]
     )
-    raw = read_text_folder(spark, path, parts).select(
+    lines = read_text_folder(spark, path, parts)
+    if path_exists(spark, path) and not list_folders(spark, path):
+        return lines.select("run_id", "peer_id", F.lit(0).alias("line_pos"), F.col("value").alias("line"))
+    raw = lines.select(
         "peer_id",
         "run_id",
         "value",

@@ -94,20 +94,24 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int, fmt: str = "p
     )
 
 
-def unseen(batch_rows: DataFrame, key, seen_path: str, batch_id: int) -> DataFrame:
+def unseen(batch_rows: DataFrame, key, seen_path: str, batch_id: int, part: str | None = None) -> DataFrame:
     """Rows whose ``key`` (a column or list of columns) no earlier batch recorded under ``seen_path``.
 
     Only partitions ``batch < id`` count, so replaying batch ``id`` sees the
-    same history as its first attempt. The schema is given, as all batches so
-    far may have been empty.
+    same history as its first attempt. With ``part``, a column that equal keys share
+    and that ``seen_path`` is partitioned by, only the partitions that the batch
+    touches are read. The schema is given, as all batches so far may have been
+    empty.
     """
     spark = batch_rows.sparkSession
     if not path_exists(spark, seen_path):
         return batch_rows
     keys = [key] if isinstance(key, str) else list(key)
-    schema = T.StructType([batch_rows.schema[k] for k in keys]).add("batch", "long")
-    seen = spark.read.schema(schema).parquet(seen_path).where(F.col("batch") < batch_id).select(*keys)
-    return batch_rows.join(seen, keys, "left_anti")
+    schema = T.StructType([batch_rows.schema[k] for k in [*keys, *([part] if part else [])]]).add("batch", "long")
+    seen = spark.read.schema(schema).parquet(seen_path).where(F.col("batch") < batch_id)
+    if part:
+        seen = seen.where(F.col(part).isin([row[0] for row in batch_rows.select(part).distinct().collect()]))
+    return batch_rows.join(seen.select(*keys), keys, "left_anti")
 
 
 def first_of_batch(batch: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -129,8 +133,8 @@ def export_stream(
     """Like :func:`log_stream`, but each event is written once however often it is delivered.
 
     Each batch's earliest copies pass unless an earlier batch had the event;
-    the ids seen are kept under ``<checkpoint>/seen``, so no clock decides what
-    is late. The level test comes after, so the first arrival decides, as in the
+    the ids seen are kept by event day under ``<checkpoint>/seen``, so a batch
+    reads those of its own days, and no clock decides what is late. The level test comes after, so the first arrival decides, as in the
     batch export, and only lines that pass it are rendered. Each
     micro-batch writes its text under ``<path>/peer_id=<n>/batch=<id>/`` (and,
     with ``record_path``, Parquet rows, one per record), replacing only its
@@ -138,18 +142,20 @@ def export_stream(
     """
     threshold_rank(min_level)
     line = F.when(at_or_above("level", min_level), render_line())
-    rendered = records.select("event_id", "ingest_ts", "peer_id", line.alias("line"))
+    rendered = records.select("event_id", "ingest_ts", "peer_id", F.to_date("ts").alias("day"), line.alias("line"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        first = unseen(first_of_batch(batch, ["event_id"], ["ingest_ts"]), "event_id", f"{checkpoint}/seen", batch_id).persist()
+        earliest = first_of_batch(batch, ["event_id"], ["ingest_ts"]).persist()
+        first = unseen(earliest, "event_id", f"{checkpoint}/seen", batch_id, "day").persist()
         try:
             lines = first.where("line IS NOT NULL").select("peer_id", "line")
             write_batch_partition(lines, path, batch_id, "text", ("peer_id",))
             if record_path:
                 write_batch_partition(lines, record_path, batch_id, "parquet", ("peer_id",))
-            write_batch_partition(first.select("event_id"), f"{checkpoint}/seen", batch_id)
+            write_batch_partition(first.select("event_id", "day"), f"{checkpoint}/seen", batch_id, partition_by=("day",))
         finally:
             first.unpersist()
+            earliest.unpersist()
 
     writer = rendered.writeStream.foreachBatch(write).option("checkpointLocation", f"{checkpoint}/query")
     return _start(writer, available_now, processing_time).start()
@@ -209,13 +215,17 @@ def dedupe_stream(
 ) -> StreamingQuery:
     """Pass each event downstream once, as its earliest arrival, to an append-only Parquet table.
 
-    The table itself says which events have passed. A replayed batch replaces
-    its own part of it, so a restart neither loses nor repeats an event.
+    The table itself says which events have passed. It is partitioned by event
+    day, so a batch only reads the days it touches. A replayed batch replaces its
+    own part of it, so a restart neither loses nor repeats an event.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        first = first_of_batch(batch, ["event_id"], ["ingest_ts"])
-        write_batch_partition(unseen(first, "event_id", path, batch_id), path, batch_id)
+        first = first_of_batch(batch.withColumn("day", F.to_date("ts")), ["event_id"], ["ingest_ts"]).persist()
+        try:
+            write_batch_partition(unseen(first, "event_id", path, batch_id, "day"), path, batch_id, partition_by=("day",))
+        finally:
+            first.unpersist()
 
     writer = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _start(writer, available_now, processing_time).start()

@@ -32,7 +32,7 @@ def _events(spark, source, glob, max_files):
     return event_stream(spark, source, glob=glob, max_files_per_trigger=max_files)
 
 
-def _result(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def _result(spark: SparkSession, path: str, schema) -> DataFrame:
     """A stream's Parquet output; empty if nothing has been written."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
@@ -78,7 +78,7 @@ def run_ingest_stream(spark: SparkSession, source: str, out: str, max_files=None
 def run_dedupe_stream(spark: SparkSession, source: str, out: str, glob=None, max_files=None) -> DataFrame:
     _await(jobs.dedupe_stream(_events(spark, source, glob, max_files), f"{out}/events", f"{out}/_checkpoint",
                               available_now=True))
-    return spark.read.schema(LOG_EVENTS).parquet(f"{out}/events").select(*LOG_EVENTS.fieldNames())
+    return _result(spark, f"{out}/events", LOG_EVENTS).select(*LOG_EVENTS.fieldNames())
 
 
 def run_late_quarantine(spark: SparkSession, source: str, out: str, glob=None, max_files=None) -> DataFrame:
@@ -123,7 +123,8 @@ def run_error_alerts(spark: SparkSession, source: str, out: str, threshold: int
 def run_first_seen_templates(spark: SparkSession, source: str, out: str, glob=None, max_files=None) -> DataFrame:
     _await(jobs.first_seen_templates(_events(spark, source, glob, max_files), f"{out}/templates",
                                      f"{out}/_checkpoint", available_now=True))
-    return spark.read.parquet(f"{out}/templates").select("template", "first_ingest", "first_event_id", "peer_id")
+    schema = "template STRING, first_ingest TIMESTAMP_NTZ, first_event_id BIGINT, peer_id INT"
+    return _result(spark, f"{out}/templates", schema).select("template", "first_ingest", "first_event_id", "peer_id")
 
 
 def run_activity_sessions(

@@ -75,3 +75,40 @@ def test_dead_merge_leaves_no_trace(spark, scratch, monkeypatch):
     merge.merge_hourly_rollup(a, root)
     got = sorted((r["level"], r["n_events"]) for r in merge.read_hourly_rollup(spark, root).collect())
     assert got == [("ERROR", 2), ("WARN", 1)]
+
+
+def _files(root):
+    return {os.path.join(d, f) for d, _, names in os.walk(root) for f in names if f.endswith(".parquet")}
+
+
+def test_a_small_batch_leaves_existing_files_alone(spark, scratch):
+    root = os.path.join(scratch, "lines")
+    schema = "run_id BIGINT, peer_id INT, line_pos INT, line STRING"
+    assert merge.read_parsed_lines(spark, root).count() == 0
+    merge.merge_parsed_lines(spark.createDataFrame([(7, 1, 1, "a"), (7, 1, 2, "b\r"), (8, 2, 1, "c")], schema), root)
+    before = {f: os.stat(f).st_mtime_ns for f in _files(root)}
+    again = spark.createDataFrame([(7, 1, 2, "new"), (7, 1, 2, "new"), (7, 1, 3, "d")], schema)
+    merge.merge_parsed_lines(again, root)
+    merge.merge_parsed_lines(again, root)
+    assert {f: os.stat(f).st_mtime_ns for f in before} == before
+    expected = [(7, 1, "a"), (7, 2, "new"), (7, 3, "d"), (8, 1, "c")]
+    lines = lambda: sorted((r["run_id"], r["line_pos"], r["line"]) for r in merge.read_parsed_lines(spark, root).collect())
+    assert lines() == expected
+
+    merge.compact_parsed_lines(spark, root)
+    assert lines() == expected
+    live = keyed_table.read(spark, root, "peer_id", mode="log")
+    assert live.count() == 4 and merge.compact_parsed_lines(spark, root) is None
+    merge.merge_parsed_lines(spark.createDataFrame([(8, 2, 1, "last")], schema), root)
+    assert lines()[-1] == (8, 1, "last")
+
+
+def test_compacted_events_keep_first_arrivals(spark, scratch):
+    root = os.path.join(scratch, "compacted")
+    assert merge.read_log_events(spark, root).count() == 0
+    for delay in (50, 5, 900):
+        merge.merge_log_events(spark.createDataFrame([_event(1, 2, delay), _event(delay, 3, delay)], LOG_EVENTS), root)
+    rows = sorted(merge.read_log_events(spark, root).collect())
+    merge.compact_log_events(spark, root)
+    assert sorted(merge.read_log_events(spark, root).collect()) == rows
+    assert rows[0]["ingest_ts"].second == 5 and len(rows) == 4

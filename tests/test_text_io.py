@@ -88,3 +88,11 @@ def test_read_captures_recovers_positions(spark, scratch):
     for i, text in enumerate(lines, start=1):
         assert got[(77, i)] == (4, text)
     assert [got[(78, i)][1] for i in (1, 2, 3)] == ["only", "", "blank above"]
+
+
+def test_a_folder_without_lines_is_an_empty_table(spark, scratch):
+    path = os.path.join(scratch, "nothing")
+    nothing = spark.createDataFrame([], "peer_id INT, line STRING")
+    log_write(nothing, path)
+    assert log_read(spark, path).collect() == [] and log_read(spark, path).columns == ["peer_id", "line"]
+    assert read_captures(spark, path).collect() == []
