@@ -16,19 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerscope.llm.tasks import map_batches
-from peerscope.plans.common import estimated_bytes
 
-#: Input text for which one more task is planned.
-TEXT_PER_PART = 24 << 20
+#: Bytes of text for which one more part is planned, and the fewest parts.
+TEXT_PER_PART, FEWEST_PARTS = 24 << 20, 24
 PACKED = "part int, hash binary, doc binary, at binary, sure_doc binary, sure_at binary"
 
 #: Hash, document id and place of each entry of a record batch.
 Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def number_of_parts(docs: DataFrame) -> int:
+def number_of_parts(docs: DataFrame, text_col: str = "text") -> int:
     """Parts that keep what one task gathers at the same size, however large the input."""
-    return min(max(24, (estimated_bytes(docs) or 0) // TEXT_PER_PART), 1 << 20)
+    return max(FEWEST_PARTS, (docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0) // TEXT_PER_PART)
 
 
 def planes(values: np.ndarray) -> bytes:

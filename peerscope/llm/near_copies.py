@@ -23,11 +23,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerscope.llm.components import components
 from peerscope.llm.meeting import Entries, common_places, number_of_parts
 from peerscope.llm.signature_tree import similar_links
 from peerscope.llm.tasks import map_batches
 from peerscope.llm.words import Words, find_words, mixed, ngrams, slices
+from peerscope.operators.components import components
 from peerscope.session import work_root
 
 #: Documents of a family that one task compares with as many others.
@@ -75,7 +75,7 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 75, id_col: str = "d
     work_root(docs.sparkSession)
     slack = lambda size: size * (100 - percent) // 100  # shingles that a partner may lack
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    parts = number_of_parts(docs)
+    parts = number_of_parts(docs, text_col)
 
     def sample(batch: pa.RecordBatch) -> Iterator[Entries]:
         for part in slices(batch):

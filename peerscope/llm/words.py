@@ -18,7 +18,7 @@ SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 #: Odd multipliers of the two polynomial hashes (over bytes and over words).
 BYTE_STEP, WORD_STEP = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 #: Text handled at once, unless a single text is longer.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 #: Values whose hashes are summed up at once, unless a single range is longer.
 SPAN = 1 << 17
 
