@@ -6,6 +6,8 @@ Each of them takes the table that :func:`parsed_lines_table` stored as
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from peerscope.plans.common import (
     classpath_line,
     exception_head,
     parsed_captures,
+    parsed_lines_sql,
     parsed_peer_lines,
     record_lines,
     small,
@@ -293,10 +296,13 @@ def out_of_order_lines(spark: SparkSession, root: str, parsed: DataFrame | None
     )
 
 
-def dated_records(spark: SparkSession, root: str, parsed: DataFrame | None = None, unknown_runs: bool = False) -> DataFrame:
+def dated_records(
+    spark: SparkSession, root: str, parsed: DataFrame | None = None, unknown_runs: bool = False, keep: Sequence[str] = ()
+) -> DataFrame:
     """Record lines of known runs with their calendar date recovered.
 
     With ``unknown_runs``, those of other runs are there too, with a null ``ts``.
+    ``keep`` names more columns of the parsed lines to return.
 
     Day 0 is the run's start date; the day advances whenever a record's time
     of day is more than 12 hours earlier than the previous record's (the run
@@ -309,7 +315,7 @@ def dated_records(spark: SparkSession, root: str, parsed: DataFrame | None = Non
     window over the block summaries (one row per block of a run).
     """
     rec = record_lines(spark, root, parsed).select(
-        "run_id", "line_pos", "peer_id", "level", "time_of_day", "thread", "logger", "line_no", "message"
+        "run_id", "line_pos", "peer_id", "level", "time_of_day", "thread", "logger", "line_no", "message", *keep
     )
     runs = tables.peer_runs(spark, root).select("run_id", "started_at")
     half_day = F.lit(HALF_DAY_MS * 1000)
@@ -344,7 +350,7 @@ def dated_records(spark: SparkSession, root: str, parsed: DataFrame | None = Non
         start_day.cast("timestamp_ntz"),
     )
     return dated.select(
-        "run_id", "line_pos", "peer_id", ts.alias("ts"), "level", "thread", "logger", "line_no", "message"
+        "run_id", "line_pos", "peer_id", ts.alias("ts"), "level", "thread", "logger", "line_no", "message", *keep
     )
 
 
@@ -577,12 +583,12 @@ FROM (SELECT run_id, line_pos, peer_id, time_of_day,
 WHERE {_MS.format(t='prev_time_of_day')} - {_MS.format(t='time_of_day')} BETWEEN 1 AND 43200000
 """
 
-def dated_records_sql(join: str) -> str:
-    """Record lines with their date; ``join`` tells what becomes of unknown runs."""
+def dated_records_sql(join: str, table: str = "peer_lines") -> str:
+    """Record lines of ``table`` with their date; ``join`` tells what becomes of unknown runs."""
     return f"""
 WITH r AS (
   SELECT p.*, {_MS.format(t='time_of_day')} * 1000 AS tod_us, pr.started_at
-  FROM {_P} p {join} peer_runs pr USING (run_id) WHERE parsed
+  FROM ({parsed_lines_sql(table)}) p {join} peer_runs pr USING (run_id) WHERE parsed
 ), w AS (
   SELECT *, CASE WHEN coalesce(lag(tod_us) OVER (PARTITION BY run_id ORDER BY line_pos),
                                epoch_us(started_at) - epoch_us(date_trunc('day', started_at)))
