@@ -13,7 +13,7 @@ import json
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import repeat
+from itertools import accumulate, repeat
 from operator import sub
 
 import numpy as np
@@ -28,7 +28,7 @@ from peerscope.llm.words import slices, unicode_spaces
 #: Words that one Python worker remembers.
 REMEMBERED_WORDS = 1_000_000
 #: Short prefixes and token pairs whose outcome it remembers.
-REMEMBERED_STATES, SHORT_PREFIX = 1_000_000, 12
+REMEMBERED_STATES, SHORT_PREFIX = 600_000, 12
 #: Longer texts are cut word by word instead of all at once.
 LONG_TEXT = 1 << 20
 #: Comes after every merge rank.
@@ -67,14 +67,18 @@ class PrefixCounter(dict):
         special = [token["content"] for token in spec["added_tokens"]]
         self.special = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
         self.signs = byte_signs()
-        self.forget()
-
-    def forget(self) -> None:
-        """Start with the empty prefix and no known pairs."""
         self.states: dict[str, State] = {"": ("", 0, 0)}
         self.inner_pairs: dict[tuple[str, str], bool] = {}
         self.ended_pairs: dict[tuple[str, str], bool] = {}
 
+    def forget(self) -> None:
+        """Make room for new prefixes and pairs; pairs, which come up more often, stay longer."""
+        if len(self.states) > REMEMBERED_STATES:
+            self.states = {"": ("", 0, 0)}
+        for pairs in (self.inner_pairs, self.ended_pairs):
+            if len(pairs) > REMEMBERED_STATES // 2:
+                pairs.clear()
+
     def merged(self, symbols: list[str]) -> list[str]:
         """Apply the merge rules to a few symbols."""
         while len(symbols) > 1:
@@ -124,7 +128,7 @@ class PrefixCounter(dict):
             text, ends = word, range(1, len(word) + 1)
         else:
             text = "".join(self.signs[b] for b in word.encode())
-            ends = np.cumsum([len(char.encode()) for char in word]).tolist()
+            ends = accumulate(len(char.encode()) for char in word)
         states, longest = self.states, self.longest
         row = [states[""]]
         for end in range(1, len(text) + 1):
@@ -138,8 +142,7 @@ class PrefixCounter(dict):
         return [row[end][2] for end in ends]
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self.states) + len(self.inner_pairs) + len(self.ended_pairs) > REMEMBERED_STATES:
-            self.forget()
+        self.forget()
         if not self.words.match(piece):
             counts = [0] * len(piece)
         elif len(piece) == 1 or piece.isalpha() or self.words.match(piece[:-1]).end() == len(piece) - 1:
