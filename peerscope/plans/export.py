@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from peerscope.functions.layout import render_line
 from peerscope.functions.levels import LEVELS, at_or_above, threshold_rank
 from peerscope.operators.core import distinct_events, first_arrivals, log_format, log_parse
-from peerscope.schema import PARSED_COLUMNS
+from peerscope.schema import PARSED_COLUMNS, PARSED_LINES
 from peerscope.session import fresh_dir
 from peerscope.plans.captured import dated_records
 from peerscope.plans.common import DISTINCT_EVENTS_SQL, PARSED_LINES_SQL, RENDER_SQL
@@ -86,7 +86,7 @@ def write_rendered(events: DataFrame, path: str, mode: str = "errorifexists") ->
 def ingest_table(parsed: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Store parsed lines as Parquet partitioned by peer and return the unparsed-line count per peer."""
     parsed.select(*[c for c in PARSED_COLUMNS if c in parsed.columns]).write.mode(mode).partitionBy("peer_id").parquet(path)
-    stored = parsed.sparkSession.read.parquet(path)
+    stored = parsed.sparkSession.read.schema(PARSED_LINES).parquet(path)
     return stored.groupBy("peer_id").agg(F.count(F.when(~F.col("parsed"), 1)).alias("n_unparsed"))
 
 
@@ -100,7 +100,7 @@ def ingest_captures(spark: SparkSession, text_path: str, table_path: str, mode:
 
 
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*PARSED_COLUMNS)
+    return spark.read.schema(PARSED_LINES).parquet(table_path).select(*PARSED_COLUMNS)
 
 
 def rebuild_records_table(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from peerscope.functions.levels import LEVELS
 from peerscope.functions.timeutil import HOUR_US, floor_ts
 from peerscope.operators.core import distinct_events, first_arrivals, log_parse
-from peerscope.schema import LOG_EVENTS, PARSED_COLUMNS, PEER_LINES
+from peerscope.schema import LOG_EVENTS, PARSED_COLUMNS, PARSED_LINES
 from peerscope.sources import keyed_table
 
 LINE_KEY = ("run_id", "line_pos")
@@ -41,7 +41,7 @@ def newest_lines(lines: DataFrame) -> DataFrame:
 
 def read_parsed_lines(spark: SparkSession, root: str) -> DataFrame:
     lines = keyed_table.read(spark, root, "peer_id", mode="log", keep_version=True)
-    return newest_lines(lines) if lines is not None else log_parse(spark.createDataFrame([], PEER_LINES)).select(*PARSED_COLUMNS)
+    return newest_lines(lines) if lines is not None else spark.createDataFrame([], PARSED_LINES)
 
 
 def compact_parsed_lines(spark: SparkSession, root: str) -> int | None:

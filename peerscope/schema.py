@@ -87,16 +87,19 @@ TABLES = {
 LINES = T.StructType([T.StructField("peer_id", T.IntegerType()), T.StructField("line", T.StringType())])
 
 # Captured lines split into typed fields.
-PARSED_COLUMNS = (
-    "run_id",
-    "line_pos",
-    "peer_id",
-    "line",
-    "parsed",
-    "level",
-    "time_of_day",
-    "thread",
-    "logger",
-    "line_no",
-    "message",
+PARSED_LINES = T.StructType(
+    [
+        T.StructField("run_id", T.LongType()),
+        T.StructField("line_pos", T.IntegerType()),
+        T.StructField("peer_id", T.IntegerType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("parsed", T.BooleanType()),
+        T.StructField("level", T.StringType()),
+        T.StructField("time_of_day", T.StringType()),
+        T.StructField("thread", T.StringType()),
+        T.StructField("logger", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("message", T.StringType()),
+    ]
 )
+PARSED_COLUMNS = tuple(PARSED_LINES.fieldNames())

@@ -9,7 +9,7 @@ import os
 import pytest
 
 from compare import diff, duck, rows_of_spark
-from peerscope.plans import availability, captured, collector, combined, common, config, ensemble, export, failures, learn, runs, streams, thresholds
+from peerscope.plans import archive, availability, captured, collector, combined, common, config, ensemble, export, failures, learn, runs, streams, thresholds
 
 JOBS = [
     ("log_parse", captured.ingest_rows, captured.PARSED_LINES_RESULT_SQL),
@@ -37,6 +37,7 @@ JOBS = [
     ("peer_level_drift", thresholds.peer_level_drift, thresholds.PEER_LEVEL_DRIFT_SQL),
     ("run_log_volume_vs_threshold", thresholds.run_log_volume_vs_threshold, thresholds.RUN_LOG_VOLUME_VS_THRESHOLD_SQL),
     ("stale_threshold_runs", thresholds.stale_threshold_runs, thresholds.STALE_THRESHOLD_RUNS_SQL),
+    ("archive_events", archive.archive_events, archive.ARCHIVE_EVENTS_SQL),
     ("quorum_outages", availability.quorum_outages, availability.QUORUM_OUTAGES_SQL),
     ("level_filter", collector.level_filter, collector.LEVEL_FILTER_SQL),
     ("rendered_lines", collector.rendered_lines, collector.RENDERED_LINES_SQL),
