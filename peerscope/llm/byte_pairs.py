@@ -30,7 +30,7 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 #: Encoded pieces that one Python worker remembers.
-REMEMBERED_PIECES = 250_000
+REMEMBERED_PIECES = 600_000
 #: Longer texts are cut piece by piece instead of all at once.
 LONG_TEXT = 1 << 20
 
