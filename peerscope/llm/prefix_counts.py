@@ -57,9 +57,17 @@ class PrefixCounter(dict):
         self.inner = {token for token in model["vocab"] if not self.end or not token.endswith(self.end)}
         self.merges = {tuple(pair.split(" ") if isinstance(pair, str) else pair): i for i, pair in enumerate(model["merges"])}
         self.longest = max(map(len, self.ended | self.inner))
+        self.halves = {left + right: (left, right) for left, right in self.merges}
+        made = {left + right: rank for (left, right), rank in self.merges.items()}
+        #: Whether each token has one merge, which comes after those of its halves.
+        self.orderly = len(made) == len(self.merges) and all(rank > max(made.get(half, -1) for half in pair) for pair, rank in self.merges.items())
+        self.whole: dict[str, bool] = {}
+        self.edges: tuple[dict, dict] = {}, {}
         splits = [unicode_spaces(step["pattern"]["Regex"]) for step in spec["pre_tokenizer"]["pretokenizers"] if step["type"] == "Split"]
         self.words = regex.compile(splits[0])
-        self.pieces = regex.compile(f"{splits[0]}|.", regex.DOTALL)
+        #: A space before a word comes with it, unless words have spaces of their own.
+        self.space = "" if self.words.match(" a") else " ?"
+        self.pieces = regex.compile(f"{self.space}(?:{splits[0]})|.", regex.DOTALL)
         self.normalizer = Tokenizer.from_str(content).normalizer
         steps = (spec["normalizer"] or {}).get("normalizers", [])
         plain = all(step["type"] in ("NFC", "Lowercase") or step["type"] == "Replace" and "Regex" in step["pattern"] for step in steps)
@@ -90,11 +98,36 @@ class PrefixCounter(dict):
             symbols[i : i + 2] = [symbols[i] + symbols[i + 1]]
         return symbols
 
+    def edge(self, token: str, side: int) -> list[tuple[str, int]]:
+        """What stands at the left (0) or right (1) edge while a token is merged, each with the rank of the merge that uses it up."""
+        found = self.edges[side].get(token)
+        if found is None:
+            halves = self.halves.get(token)
+            found = self.edges[side][token] = [(token, NO_RANK)]
+            if halves:
+                (half, _), *smaller = self.edge(halves[side], side)
+                found += [(half, self.merges[halves]), *smaller]
+        return found
+
     def adjoin(self, left: str, right: str, ends: bool) -> bool:
         """Whether the merge rules leave these two tokens side by side."""
-        symbols, suffix = [*left, *right], self.end if ends else ""
-        symbols[-1] += suffix
-        return self.merged(symbols) == [*([left] if left else []), right + suffix]
+        suffix = self.end if ends else ""
+        token = right + suffix
+        if not left or not self.orderly:
+            return self.merged([*left, *right[:-1], right[-1] + suffix]) == [*([left] if left else []), token]
+        whole = self.whole.get(token)
+        if whole is None:
+            whole = self.whole[token] = self.adjoin("", right, ends)
+        if not whole:
+            return False
+        # They are torn apart if a merge across the border comes before those that use up its two sides; of equal merges the left one comes first.
+        rank_of, beside = self.merges.get, self.edge(token, 0)
+        for a, used_a in self.edge(left, 1):
+            for b, used_b in beside:
+                rank = rank_of((a, b), NO_RANK)
+                if rank < used_a and rank <= used_b:
+                    return False
+        return True
 
     def extended(self, row: list[State], text: str, first: int, end: int) -> State:
         """The state of ``text[:end]`` from those of the shorter prefixes in ``row``."""
@@ -143,13 +176,8 @@ class PrefixCounter(dict):
 
     def __missing__(self, piece: str) -> bytes:
         self.forget()
-        if not self.words.match(piece):
-            counts = [0] * len(piece)
-        elif len(piece) == 1 or piece.isalpha() or self.words.match(piece[:-1]).end() == len(piece) - 1:
-            counts = self.prefix_counts(piece)
-        else:  # a contraction, whose beginning alone is cut in two
-            starts = [piece[:n] for n in range(1, len(piece) + 1)]
-            counts = [sum(self.prefix_counts(word)[-1] for word in self.words.findall(start)) for start in starts]
+        spaced = self.space and len(piece) > 1 and piece[0] == " "
+        counts = [0, *self.piece_counts(piece[1:])] if spaced else self.piece_counts(piece)
         changes = array("h", map(sub, counts, [0, *counts])).tobytes()
         if len(piece) < 64:
             if len(self) >= REMEMBERED_WORDS:
@@ -157,6 +185,16 @@ class PrefixCounter(dict):
             self[piece] = changes
         return changes
 
+    def piece_counts(self, piece: str) -> list[int]:
+        """Token count of each prefix of a word or of a sign between words."""
+        if not self.words.match(piece):
+            return [0] * len(piece)
+        if len(piece) == 1 or piece.isalpha() or self.words.match(piece[:-1]).end() == len(piece) - 1:
+            return self.prefix_counts(piece)
+        # A contraction, whose beginning alone is cut in two.
+        starts = [piece[:n] for n in range(1, len(piece) + 1)]
+        return [sum(self.prefix_counts(word)[-1] for word in self.words.findall(start)) for start in starts]
+
     def normalized(self, text: str) -> str:
         if self.ascii_steps is None or not text.isascii():
             return self.normalizer.normalize_str(text) if self.normalizer else text
