@@ -1,10 +1,11 @@
 """Exact duplicates by merging runs of text digests in rounds.
 
-Each input partition reduces its rows to a run of distinct digests, each with
-the id to keep and a count. The runs of neighbouring partitions are then merged
+The rows are dealt to runs by their ids. Each run reduces its rows to distinct
+digests, each with the id to keep and a count. Neighbouring runs are then merged
 ``fan_in`` at a time, round after round, until one run is left, which lies
 spread over the cluster by digest. Every round keeps one row for a digest and
-run, so a text that a third of all rows share never piles up in one task.
+run, and the result returns to the rows by way of the first runs, so a text that
+a third of all rows share never piles up in one task.
 """
 
 from __future__ import annotations
@@ -35,16 +36,17 @@ def exact_copies(
     best = {"smallest": F.min, "largest": F.max}[keep]
     text = lower_ascii(F.coalesce(F.col(text_col), F.lit("")))
     digests = docs.select(F.col(id_col).alias("id"), F.unhex(F.sha2(text, 256)).alias("digest"), F.octet_length(text).alias("size"))
+    digests = digests.withColumn("run", F.pmod(F.xxhash64("id"), F.lit(runs)))
 
     same = ["digest", "size"]  # the length also verifies the digest
-    merged = digests.withColumn("run", F.spark_partition_id() % runs).groupBy(*same, "run")
-    merged = merged.agg(best("id").alias("keep_id"), F.count("*").alias("group_size"))
+    merged = first = digests.groupBy(*same, "run").agg(best("id").alias("keep_id"), F.count("*").alias("group_size"))
     while runs > 1:
         runs = -(-runs // fan_in)
         keys = [*same, F.floor(F.col("run") / fan_in).alias("run")] if runs > 1 else same
         merged = merged.groupBy(*keys).agg(best("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
 
-    return digests.join(merged, same).select(
+    results = first.select(*same, "run").join(merged, same)
+    return digests.join(results, [*same, "run"]).select(
         F.col("id").alias(id_col),
         "keep_id",
         "group_size",

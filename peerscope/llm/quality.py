@@ -3,7 +3,8 @@
 A text is compared with language references in two ways: the shares of its
 character classes, and the shares of a language's commonest words among all its
 words. Both use the Jensen-Shannon distance (0: same shares, 1: nothing in
-common). The nearest language counts. Texts too short for stable shares pass.
+common). The nearest language counts. Texts too short for stable shares pass,
+and texts in a script that no reference uses are not judged by their words.
 """
 
 from __future__ import annotations
@@ -25,8 +26,18 @@ COMMON_WORDS = {
     "de": ("der", "die", "und", "in", "den", "von", "zu", "das", "mit", "ist"),
     "fr": ("de", "la", "le", "et", "les", "des", "en", "un", "du", "une"),
     "es": ("de", "la", "que", "el", "en", "y", "a", "los", "se", "del"),
+    "it": ("di", "e", "che", "la", "il", "un", "a", "per", "in", "non"),
+    "pt": ("de", "a", "o", "que", "e", "do", "da", "em", "um", "para"),
+    "nl": ("de", "van", "het", "een", "en", "in", "is", "dat", "op", "te"),
+    "sv": ("och", "i", "att", "en", "det", "som", "är", "av", "på", "för"),
+    "fi": ("ja", "on", "ei", "että", "se", "oli", "hän", "mutta", "ovat", "myös"),
+    "pl": ("w", "i", "na", "z", "się", "nie", "do", "to", "że", "o"),
+    "ru": ("и", "в", "не", "на", "что", "с", "он", "я", "как", "это"),
+    "tr": ("ve", "bir", "bu", "da", "de", "için", "ile", "çok", "ne", "gibi"),
 }
-#: Their joint share of all words; the n-th of them has a part in it like 1 / (n + 2).
+#: The scripts of these languages.
+SCRIPTS = r"\p{IsLatin}\p{IsCyrillic}"
+#: Joint share of the common words among all words; the n-th of them has a part in it like 1 / (n + 2).
 COMMON_SHARE = 0.25
 
 
@@ -71,8 +82,9 @@ def quality_rules(
     three that occurs again in the text; ``base_failed`` for fewer than
     ``min_words`` words or too many repeated ones; ``class_distance`` and
     ``word_distance`` from the nearest language; and ``kept``. The distances
-    judge only texts of at least ``guard_words`` words. A null or empty text
-    has no words and fails. Repeated rows and null ids are kept as they are.
+    judge only texts of at least ``guard_words`` words; the second is null, and
+    does not judge, where under half of the signs in words are letters of SCRIPTS
+    and hardly any word is a common one. A null or empty text has no words and fails. Repeated rows and null ids are kept as they are.
     ``with_row`` adds the input row as the struct ``row``; else other columns
     are not read.
     """
@@ -98,7 +110,8 @@ def quality_rules(
         return F.char_length(F.regexp_replace("text", f"[^{signs}]+", "")).cast("long")
 
     known = sorted({word for words in COMMON_WORDS.values() for word in words})
-    common = F.filter("words", lambda word: word.isin(known))
+    rows = rows.withColumn("common", F.filter("words", lambda word: word.isin(known)))
+    rare = 50 * F.size("common") < F.size("words")  # only then the script matters
     counts = rows.select(
         "id",
         *carried,
@@ -110,11 +123,13 @@ def quality_rules(
         F.char_length("text").alias("length"),
         only(r"\p{Lu}").alias("n_capitals"),
         only("0-9").alias("n_digits"),
-        F.concat(F.lit(" "), F.array_join(common, "  "), F.lit(" ")).alias("common"),
+        F.concat(F.lit(" "), F.array_join("common", "  "), F.lit(" ")).alias("common"),
+        F.when(rare, only(SCRIPTS)).alias("n_letters"),
     )
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    judged = counts.withColumns({"base_failed": failed, "class_distance": class_distance(), "word_distance": word_distance()})
-    strays = (F.col("class_distance") > max_class_distance) | (F.col("word_distance") > max_word_distance)
+    known_script = F.col("n_letters").isNull() | (2 * F.col("n_letters") >= F.col("word_chars"))
+    judged = counts.withColumns({"base_failed": failed, "class_distance": class_distance(), "word_distance": F.when(known_script, word_distance())})
+    strays = (F.col("class_distance") > max_class_distance) | F.coalesce(F.col("word_distance") > max_word_distance, F.lit(False))
     kept = ~failed & ((F.col("n_words") < guard_words) | ~strays)
     named = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     result = F.struct(F.col("id").alias(id_col), *named, kept.alias("kept"), "class_distance", "word_distance", *carried)

@@ -92,6 +92,42 @@ def test_quality_counts(docs, rows):
         assert got[doc_id][5] == (len(words) < 50 or 100 * len(repeated) > 50 * len(words))
 
 
+def test_quality_keeps_ordinary_texts_of_many_languages(spark):
+    draw = random.Random(4)  # invented texts of real words
+    plain = {
+        "ru": "и в не на что он как это город река утром люди дома работа время книга дорога вечером говорили старый новый",
+        "tr": "ve bir bu için çok şehir nehir sabah insanlar evler zaman kitap yol akşam eski yeni güzel büyük geldi gitti",
+        "el": "και το να η πόλη ποτάμι πρωί άνθρωποι σπίτια χρόνος βιβλίο δρόμος βράδυ παλιός νέος ωραίος μεγάλος ήρθε",
+    }
+    texts = [(lang, " ".join(draw.choice(words.split()) for _ in range(300)) + ".") for lang, words in plain.items()]
+    letters = lambda: "".join(draw.choice("bcdfghjklmnpqrstvwxz") for _ in range(7))
+    texts += [("letters", " ".join(letters() for _ in range(300))), ("signs", " ".join(f"{letters()}$%&{draw.random()}" for _ in range(300)))]
+    got = {row.doc_id: row.kept for row in quality.quality_rules(spark.createDataFrame(texts, "doc_id string, text string")).collect()}
+    assert got == {"ru": True, "tr": True, "el": True, "letters": False, "signs": False}
+
+
+def test_exact_copies_spread_one_dominant_text(spark):
+    docs = spark.range(4000).selectExpr("id AS doc_id", "if(id % 4 = 0, concat('own ', id), 'Same') AS text")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        groups = exact_copies.exact_copies(docs).withColumn("task", F.spark_partition_id()).cache()
+        sizes = [row["count"] for row in groups.groupBy("task").count().collect()]
+        assert groups.where("group_size = 3000 AND keep_id = 1").count() == 3000 and sum(sizes) == 4000
+        assert max(sizes) < 2000
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def test_exact_copies_with_repeated_and_null_ids(spark):
+    docs = spark.createDataFrame([(1, "a"), (1, "A"), (None, "a"), (None, None), (2, "")], "doc_id long, text string")
+    got = sorted((row.doc_id or 0, row.keep_id, row.group_size, row.kept) for row in exact_copies.exact_copies(docs).collect())
+    assert got == [(0, 1, 3, False), (0, 2, 2, False), (1, 1, 3, True), (1, 1, 3, True), (2, 2, 2, True)]
+
+
 def test_exact_copies(docs, rows):
     groups: dict = {}
     lower = str.maketrans(exact_copies.UPPER, exact_copies.LOWER)
