@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 
 from peerscope.llm.byte_pairs import encode_texts
 from peerscope.llm.exact_copies import exact_copies
+from peerscope.llm.meeting import number_of_parts
 from peerscope.llm.mixing import mix_sources
 from peerscope.llm.near_copies import bounded, near_copies
 from peerscope.llm.quality import quality_rules
 from peerscope.llm.queries import tokenizer_file
 from peerscope.session import fresh_dir, work_root
 
+#: Shards of the mixture, a power of two.
+SHARDS = 64
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Leave out documents that the quality rules reject."""
@@ -41,11 +45,19 @@ def dissimilar_documents(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Take every document as often as the mixture does, in shards and in random order within each."""
-    mixture = mix_sources(docs, shard_levels=6).where("taken > 0")
-    mixture = mixture.select("doc_id", F.col("place").alias("_place"), F.explode("shards").alias("_shard"))
-    mixed = docs.join(mixture, "doc_id").repartition("_shard").sortWithinPartitions("_shard", "_place")
-    return mixed.select(docs.columns)
+    """Take every document as often as the mixture does, in shards and in random order within each.
+
+    Large shards are cut into random pieces, so that the shards of any input are
+    written by as many tasks as ``spark.sql.shuffle.partitions`` allows. Rows
+    repeated with one id are taken equally often; null ids count as one id.
+    """
+    pieces = -(-number_of_parts(docs) // SHARDS)
+    mixture = mix_sources(docs, shard_levels=SHARDS.bit_length() - 1).where("taken > 0")
+    mixture = mixture.groupBy(F.col("doc_id").alias("_id")).agg(F.max(F.struct(F.size("shards"), "place", "shards")).alias("_most"))
+    mixture = mixture.select("_id", F.col("_most.place").alias("_place"), F.explode("_most.shards").alias("_shard"))
+    mixed = docs.join(mixture, docs["doc_id"].eqNullSafe(mixture["_id"])).withColumn("_piece", F.pmod("_place", F.lit(pieces)))
+    mixed = mixed.repartition("_shard", "_piece").sortWithinPartitions("_shard", "_piece", "_place")
+    return mixed.select([docs[name] for name in docs.columns])
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
