@@ -10,7 +10,7 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 def invented(seed: int, n: int) -> str:
     draw = random.Random(seed)
-    words = ["the", "of", "and", "to", "in", "that", "it"] * 6 + [f"{a}{b}" for a in ("riv", "ston", "blu", "tre", "hous") for b in ("er", "e", "ing", "ed", "al", "ly", "en", "or")]
+    words = ["the", "of", "and", "to", "in", "that", "it"] * 2 + [f"{a}{b}" for a in ("riv", "ston", "blu", "tre", "hous") for b in ("er", "e", "ing", "ed", "al", "ly", "en", "or")]
     return " ".join(draw.choice(words) for _ in range(n)) + "."
 
 
