@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from peerscope.functions.levels import ERROR_LEVELS
 from peerscope.functions.templates import message_template
-from peerscope.functions.timeutil import MINUTE_US, diff_us
+from peerscope.functions.timeutil import HOUR_US, MINUTE_US, diff_us
 from peerscope.operators.core import distinct_events
+from peerscope.operators.sequence import time_block
 from peerscope.plans.captured import CLASSPATH_ENTRIES_SQL, classpath_entries
-from peerscope.plans.common import DISTINCT_EVENTS_SQL, TEMPLATE_SQL
+from peerscope.plans.common import DISTINCT_EVENTS_SQL, PARSED_LINES_SQL, TEMPLATE_SQL, record_lines
 from peerscope.session import work_root
 from peerscope.sources import tables
 
@@ -69,6 +71,62 @@ def failure_rate_by_jar(spark: SparkSession, root: str, parsed: DataFrame | None
     )
 
 
+def crash_signatures(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
+    """``run_id, started_at, signature``: digests of the error templates of each failed run, rarest first."""
+    failed = tables.peer_runs(spark, root).where("exit_code != 0").select("run_id", "started_at")
+    received = tables.log_events(spark, root).select("run_id", "level", F.substring_index("message", "\n", 1).alias("message"))
+    printed = record_lines(spark, root, parsed).select("run_id", "level", "message")
+    errors = received.union(printed).where(F.col("level").isin(*ERROR_LEVELS) & F.col("message").isNotNull())
+    digest = F.unhex(F.md5(message_template("message"))).alias("template")
+    seen = errors.select("run_id", digest).distinct().join(failed, "run_id").checkpoint()
+    often = seen.groupBy("template").agg(F.count(F.lit(1)).alias("often"))
+    ranked = F.sort_array(F.collect_list(F.struct("often", "template")))["template"].alias("signature")
+    return seen.join(often, "template").groupBy("run_id", "started_at").agg(ranked)
+
+
+def similar_crashes(spark: SparkSession, root: str, k: int = 3, parsed: DataFrame | None = None) -> DataFrame:
+    """For each failed run, the ``k`` earlier failures whose error templates are most like its own.
+
+    The latest earlier runs with the same signature, or with one of its
+    templates, come first. If ``k`` of them are equal, the search ends there.
+    Otherwise the least similar of the best ``k`` sets a bound: whatever reaches
+    it has one of the run's rarest templates, so that the common ones are
+    hardly ever looked up.
+    """
+    work_root(spark)
+    runs = crash_signatures(spark, root, parsed).withColumn("size", F.size("signature")).checkpoint()
+    matches = runs.select(*[F.col(c).alias(f"match_{c}") for c in runs.columns])
+    best_first = [F.desc("similarity"), F.desc("match_started_at"), F.asc("match_run_id")]
+
+    def best(pairs: DataFrame) -> DataFrame:
+        """The ``k`` most similar of each run's ``pairs``."""
+        shared = F.size(F.array_intersect("signature", "match_signature")).cast("long")
+        pairs = pairs.join(runs, "run_id").join(matches, "match_run_id").where("match_started_at < started_at")
+        pairs = pairs.withColumn("n_shared", shared).withColumn("n_either", F.col("size") + F.col("match_size") - F.col("n_shared"))
+        pairs = pairs.where("n_shared > 0").withColumn("similarity", F.col("n_shared") / F.col("n_either"))
+        ranked = pairs.withColumn("rank", F.row_number().over(Window.partitionBy("run_id").orderBy(*best_first)))
+        return ranked.where(F.col("rank") <= k).select("run_id", "rank", "match_run_id", "n_shared", "n_either", "similarity")
+
+    whole = F.unhex(F.md5(F.array_join(F.transform("signature", F.hex), "")))
+    keys = runs.select("run_id", "started_at", F.explode(F.concat("signature", F.array(whole))).alias("key"))
+    latest = Window.partitionBy("key", time_block("started_at", 24 * HOUR_US)).orderBy("started_at", F.desc("run_id"))
+    near = keys.select("run_id", F.array(*[F.lag("run_id", i).over(latest) for i in range(1, k + 1)]).alias("near"))
+    near = near.select("run_id", F.explode("near").alias("match_run_id"))
+    near = best(near.where("match_run_id IS NOT NULL").distinct()).checkpoint()
+
+    kth = near.where(F.col("rank") == k).select("run_id", F.col("n_shared").alias("bound"), F.col("n_either").alias("of"))
+    bounded = runs.join(kth, "run_id", "left").fillna({"bound": 0, "of": 1})
+    # A run that is similar enough shares at least this many of the templates, so it has one of the others or the next.
+    needed = F.greatest(F.lit(1), F.ceil(F.col("bound") * F.col("size") / F.col("of") - 1e-9))
+    rarest = F.slice("signature", F.lit(1), (F.col("size") - needed + 1).cast("int"))
+    asked = bounded.where("bound < of").select("run_id", "started_at", "size", "bound", "of", F.explode(rarest).alias("key"))
+    had = matches.select("match_run_id", "match_started_at", "match_size", F.explode("match_signature").alias("key"))
+    close = "match_started_at < started_at AND least(size, match_size) * of >= bound * greatest(size, match_size)"
+    found = best(asked.join(had, "key").where(close).select("run_id", "match_run_id").distinct())
+    same = near.join(kth.where("bound = of"), "run_id", "left_semi")
+    return found.union(same).select("run_id", "rank", "match_run_id", "n_shared", "similarity")
+
+
 # ---------------------------------------------------------------------------
 # Expected-result SQL (DuckDB) for the jobs above, used by the tests.
 # ---------------------------------------------------------------------------
@@ -94,3 +152,16 @@ SELECT jar, count(*) FILTER (WHERE has) AS n_with, count(*) FILTER (WHERE has AN
   count(*) FILTER (WHERE NOT has AND failed) AS failed_without, failed_without / nullif(n_without, 0) AS rate_without
 FROM (SELECT jar, failed, list_contains(jars, jar) AS has FROM j, c) GROUP BY jar
 """
+
+SIMILAR_CRASHES_SQL = f"""
+WITH m AS (SELECT run_id, level, split_part(message, chr(10), 1) AS message FROM log_events
+           UNION ALL SELECT run_id, level, message FROM ({PARSED_LINES_SQL})),
+s AS (SELECT run_id, started_at, list(DISTINCT {TEMPLATE_SQL}) AS t FROM m JOIN peer_runs USING (run_id)
+      WHERE exit_code <> 0 AND level IN ('ERROR', 'FATAL') AND message IS NOT NULL GROUP BY run_id, started_at),
+p AS (SELECT a.run_id, b.run_id AS match_run_id, b.started_at, len(list_intersect(a.t, b.t)) AS n_shared,
+        n_shared / (len(a.t) + len(b.t) - n_shared) AS similarity
+      FROM s a JOIN s b ON b.started_at < a.started_at)
+SELECT run_id, CAST(row_number() OVER (PARTITION BY run_id ORDER BY similarity DESC, started_at DESC, match_run_id) AS INTEGER) AS rank,
+  match_run_id, n_shared, similarity
+FROM p WHERE n_shared > 0 QUALIFY rank <= 3
+"""

@@ -9,7 +9,7 @@ import os
 import pytest
 
 from compare import diff, duck, rows_of_spark
-from peerscope.plans import archive, availability, captured, collector, combined, common, config, ensemble, export, failures, learn, runs, streams, thresholds
+from peerscope.plans import archive, availability, captured, collector, combined, common, config, ensemble, export, failures, learn, runs, sharing, streams, thresholds
 
 JOBS = [
     ("log_parse", captured.ingest_rows, captured.PARSED_LINES_RESULT_SQL),
@@ -90,6 +90,8 @@ JOBS = [
     ("stream_ingest_lag_monitor", streams.stream_ingest_lag_monitor, streams.INGEST_LAG_MONITOR_SQL),
     ("stream_error_alerts", streams.stream_error_alerts, streams.ERROR_ALERTS_SQL),
     ("stream_first_seen_templates", streams.stream_first_seen_templates, streams.FIRST_SEEN_TEMPLATES_SQL),
+    ("similar_crashes", failures.similar_crashes, failures.SIMILAR_CRASHES_SQL),
+    ("shareable_log_export", sharing.shareable_log_export, sharing.SHAREABLE_LOG_EXPORT_SQL),
     ("stream_activity_sessions", streams.stream_activity_sessions, collector.SESSIONIZE_PEER_ACTIVITY_SQL),
 ]
 
@@ -100,7 +102,7 @@ OVER_PARSED_LINES = [
     captured.classpath_entries, captured.classpath_jar_drift, captured.capture_validation, captured.repeated_line_collapse,
     captured.out_of_order_lines, captured.dated_records, captured.captured_timeline_merge, captured.stack_trace_grouping,
     captured.top_exception_classes, captured.stack_signature_counts, combined.unified_log_table, failures.failure_rate_by_jar,
-    export.rebuild_records_from_output, runs.reference_integrity, learn.line_anomaly_scoring,
+    export.rebuild_records_from_output, runs.reference_integrity, learn.line_anomaly_scoring, failures.similar_crashes,
 ]
 
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
