@@ -35,6 +35,7 @@ COMMON_WORDS = {
     "ru": ("и", "в", "не", "на", "что", "с", "он", "я", "как", "это"),
     "tr": ("ve", "bir", "bu", "da", "de", "için", "ile", "çok", "ne", "gibi"),
 }
+KNOWN_WORDS = sorted({word for words in COMMON_WORDS.values() for word in words})
 #: The scripts of these languages.
 SCRIPTS = r"\p{IsLatin}\p{IsCyrillic}"
 #: Joint share of the common words among all words; the n-th of them has a part in it like 1 / (n + 2).
@@ -109,8 +110,7 @@ def quality_rules(
         """How many of these signs the text has."""
         return F.char_length(F.regexp_replace("text", f"[^{signs}]+", "")).cast("long")
 
-    known = sorted({word for words in COMMON_WORDS.values() for word in words})
-    rows = rows.withColumn("common", F.filter("words", lambda word: word.isin(known)))
+    rows = rows.withColumn("common", F.filter("words", lambda word: word.isin(KNOWN_WORDS)))
     rare = 50 * F.size("common") < F.size("words")  # only then the script matters
     counts = rows.select(
         "id",
@@ -126,6 +126,7 @@ def quality_rules(
         F.concat(F.lit(" "), F.array_join("common", "  "), F.lit(" ")).alias("common"),
         F.when(rare, only(SCRIPTS)).alias("n_letters"),
     )
+    counts = counts.withColumn("known_shares", known_shares())
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     known_script = F.col("n_letters").isNull() | (2 * F.col("n_letters") >= F.col("word_chars"))
     judged = counts.withColumns({"base_failed": failed, "class_distance": class_distance(), "word_distance": F.when(known_script, word_distance())})
@@ -143,12 +144,22 @@ def class_distance() -> Column:
     return js_distance(with_rest(F.transform(counts, lambda n: n / F.greatest("length", F.lit(1)))), CLASS_SHARES)
 
 
-def word_distance() -> Column:
-    """Distance from the common words of the nearest language."""
+def known_shares() -> Column:
+    """Share of each of KNOWN_WORDS among all words."""
     common, n_words = F.col("common"), F.greatest(F.col("n_words"), F.lit(1))
 
     def share(word: Column) -> Column:  # the words stand between two spaces each
         return (F.octet_length(common) - F.octet_length(F.replace(common, word, F.lit("")))) / F.octet_length(word) / n_words
 
-    languages = [F.array(*(F.lit(f" {word} ") for word in words)) for words in COMMON_WORDS.values()]
-    return F.least(*(js_distance(with_rest(F.transform(words, share)), common_word_reference()) for words in languages))
+    return F.transform(F.array(*(F.lit(f" {word} ") for word in KNOWN_WORDS)), share)
+
+
+def word_distance() -> Column:
+    """Distance from the common words of the nearest language."""
+    places = F.array(*(F.array(*(F.lit(KNOWN_WORDS.index(word)) for word in words)) for words in COMMON_WORDS.values()))
+
+    def distance(language: Column) -> Column:
+        return js_distance(with_rest(F.transform(language, lambda place: F.get("known_shares", place))), common_word_reference())
+
+    # One expression for all languages keeps the generated code short enough to be compiled.
+    return F.array_min(F.transform(places, distance))
