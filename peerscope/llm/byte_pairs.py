@@ -29,8 +29,8 @@ from peerscope.llm.words import slices, unicode_spaces
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-#: Encoded pieces that one Python worker remembers.
-REMEMBERED_PIECES = 1_000_000
+#: Encoded pieces that one Python worker remembers, half of them for sure: those it met last.
+REMEMBERED_PIECES = 500_000
 #: Longer texts are cut piece by piece instead of all at once.
 LONG_TEXT = 1 << 20
 
@@ -45,6 +45,7 @@ class Encoder(dict):
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         super().__init__()
+        self.older: dict[str, bytes] = {}
         self.ranks, self.pattern = ranks, regex.compile(unicode_spaces(pattern))
         self.packed = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
         self.longest = max(map(len, ranks), default=0)
@@ -55,10 +56,13 @@ class Encoder(dict):
         self.used = [0] * (size // 64 + 1)
 
     def __missing__(self, piece: str) -> bytes:
-        data = piece.encode()
-        ids = self.packed.get(data) or self.merge(data)
+        ids = self.older.get(piece)
+        if ids is None:
+            data = piece.encode()
+            ids = self.packed.get(data) or self.merge(data)
         if len(piece) < 64:
-            if len(self) >= REMEMBERED_PIECES:
+            if 2 * len(self) >= REMEMBERED_PIECES:
+                self.older = dict(self)
                 self.clear()
             self[piece] = ids
         return ids
