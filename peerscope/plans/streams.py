@@ -10,49 +10,57 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peerscope.session import fresh_dir
 from peerscope.plans.common import DISTINCT_EVENTS_SQL, TEMPLATE_SQL
+from peerscope.sources.tables import table_path
 from peerscope.streaming import runs
 
-EVENTS_GLOB = "log_events.parquet"
+
+def _events(root: str) -> str:
+    """The collector table as a stream's source, one file or a folder of files.
+
+    A file stream takes a single file only from a pattern, so the name is
+    written as one that nothing else matches.
+    """
+    return table_path(root, "{log_events}")
 
 
 def log_stream(spark: SparkSession, root: str, min_level: str = "INFO") -> DataFrame:
-    return runs.run_log_stream(spark, root, fresh_dir(spark, "log-stream"), min_level, glob=EVENTS_GLOB)
+    return runs.run_log_stream(spark, _events(root), fresh_dir(spark, "log-stream"), min_level)
 
 
 def stream_export_peer_logs(spark: SparkSession, root: str) -> DataFrame:
-    return runs.run_export_stream(spark, root, fresh_dir(spark, "export-stream"), glob=EVENTS_GLOB)
+    return runs.run_export_stream(spark, _events(root), fresh_dir(spark, "export-stream"))
 
 
 def stream_dedupe_events(spark: SparkSession, root: str) -> DataFrame:
-    return runs.run_dedupe_stream(spark, root, fresh_dir(spark, "dedupe-stream"), glob=EVENTS_GLOB)
+    return runs.run_dedupe_stream(spark, _events(root), fresh_dir(spark, "dedupe-stream"))
 
 
 def stream_late_events_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return runs.run_late_quarantine(spark, root, fresh_dir(spark, "late-stream"), glob=EVENTS_GLOB)
+    return runs.run_late_quarantine(spark, _events(root), fresh_dir(spark, "late-stream"))
 
 
 def stream_error_counts_per_minute(spark: SparkSession, root: str) -> DataFrame:
-    return runs.run_error_counts(spark, root, fresh_dir(spark, "error-count-stream"), glob=EVENTS_GLOB)
+    return runs.run_error_counts(spark, _events(root), fresh_dir(spark, "error-count-stream"))
 
 
 def stream_peer_last_seen(spark: SparkSession, root: str) -> DataFrame:
-    return runs.run_peer_last_seen(spark, root, fresh_dir(spark, "last-seen-stream"), glob=EVENTS_GLOB)
+    return runs.run_peer_last_seen(spark, _events(root), fresh_dir(spark, "last-seen-stream"))
 
 
 def stream_ingest_lag_monitor(spark: SparkSession, root: str) -> DataFrame:
-    return runs.run_ingest_lag_monitor(spark, root, fresh_dir(spark, "lag-stream"), glob=EVENTS_GLOB)
+    return runs.run_ingest_lag_monitor(spark, _events(root), fresh_dir(spark, "lag-stream"))
 
 
 def stream_error_alerts(spark: SparkSession, root: str, threshold: int = 5) -> DataFrame:
-    return runs.run_error_alerts(spark, root, fresh_dir(spark, "alert-stream"), threshold, glob=EVENTS_GLOB)
+    return runs.run_error_alerts(spark, _events(root), fresh_dir(spark, "alert-stream"), threshold)
 
 
 def stream_first_seen_templates(spark: SparkSession, root: str) -> DataFrame:
-    return runs.run_first_seen_templates(spark, root, fresh_dir(spark, "template-stream"), glob=EVENTS_GLOB)
+    return runs.run_first_seen_templates(spark, _events(root), fresh_dir(spark, "template-stream"))
 
 
 def stream_activity_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return runs.run_activity_sessions(spark, root, fresh_dir(spark, "session-stream"), glob=EVENTS_GLOB)
+    return runs.run_activity_sessions(spark, _events(root), fresh_dir(spark, "session-stream"))
 
 
 # ---------------------------------------------------------------------------

@@ -3,6 +3,9 @@
 import datetime as dt
 import os
 
+import pytest
+
+from peerscope.plans import streams
 from peerscope.schema import LOG_EVENTS
 from peerscope.streaming import runs
 
@@ -76,3 +79,16 @@ def test_log_stream_at_off_keeps_nothing(spark, scratch):
     source, out = os.path.join(scratch, "in6"), os.path.join(scratch, "out6")
     _stage(spark, source, "slice-0", [_event(1, 1, level="FATAL")])
     assert runs.run_log_stream(spark, os.path.join(source, "slice-*"), out, min_level="OFF").count() == 0
+
+
+TEN = dt.datetime(2026, 3, 2, 10, 0, 0)
+FOLDER_JOBS = {
+    "stream_activity_sessions": [(1, TEN, TEN, 5)],
+}
+
+
+@pytest.mark.parametrize("name", FOLDER_JOBS)
+def test_table_kept_as_a_folder_of_files(spark, scratch, name):
+    # Made-up deliveries: five errors, the first of them again two hours later.
+    _stage(spark, scratch, "log_events.parquet", [_event(i, i, level="ERROR") for i in range(1, 6)] + [_event(1, 7200, level="ERROR")])
+    assert sorted(tuple(r) for r in getattr(streams, name)(spark, scratch).collect()) == FOLDER_JOBS[name]
