@@ -84,6 +84,7 @@ def test_log_stream_at_off_keeps_nothing(spark, scratch):
 TEN = dt.datetime(2026, 3, 2, 10, 0, 0)
 FOLDER_JOBS = {
     "stream_activity_sessions": [(1, TEN, TEN, 5)],
+    "stream_error_alerts": [(1, TEN, 5)],
 }
 
 
