@@ -85,6 +85,7 @@ TEN = dt.datetime(2026, 3, 2, 10, 0, 0)
 FOLDER_JOBS = {
     "stream_activity_sessions": [(1, TEN, TEN, 5)],
     "stream_error_alerts": [(1, TEN, 5)],
+    "stream_ingest_lag_monitor": [(TEN, 5, 0, 5_000_000), (TEN.replace(hour=12), 1, 1, 7_200_000_000)],
 }
 
 
