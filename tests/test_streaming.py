@@ -86,6 +86,11 @@ FOLDER_JOBS = {
     "stream_activity_sessions": [(1, TEN, TEN, 5)],
     "stream_error_alerts": [(1, TEN, 5)],
     "stream_ingest_lag_monitor": [(TEN, 5, 0, 5_000_000), (TEN.replace(hour=12), 1, 1, 7_200_000_000)],
+    "stream_late_events_quarantine": [
+        (1, 1, TEN, TEN.replace(second=1), "ERROR", "m", False),
+        (1, 1, TEN, TEN.replace(hour=12), "ERROR", "m", True),
+        *[(i, 1, TEN, TEN.replace(second=i), "ERROR", "m", False) for i in range(2, 6)],
+    ],
 }
 
 
