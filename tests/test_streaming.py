@@ -91,6 +91,7 @@ FOLDER_JOBS = {
         (1, 1, TEN, TEN.replace(hour=12), "ERROR", "m", True),
         *[(i, 1, TEN, TEN.replace(second=i), "ERROR", "m", False) for i in range(2, 6)],
     ],
+    "stream_peer_last_seen": [(1, TEN, 5, "ERROR", 5)],
 }
 
 
