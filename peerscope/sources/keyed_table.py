@@ -53,6 +53,16 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def by_folder(rows: DataFrame, *columns: str) -> DataFrame:
+    """``rows`` with those of each folder in as few tasks as their size asks for.
+
+    Every task writes a file of its own into each folder it has rows for. Dealt
+    out like this, the files grow with the rows, not with tasks times folders,
+    and a folder that gets very many rows is still spread.
+    """
+    return rows.hint("rebalance", *columns)
+
+
 def _numbers(spark: SparkSession, folder: str) -> set[int]:
     fs, p, _ = _fs(spark, folder)
     names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []

@@ -20,7 +20,7 @@ from peerscope.functions.templates import message_template
 from peerscope.functions.timeutil import HOUR_US, MINUTE_US, diff_us, floor_ts
 from peerscope.operators.core import parse_lines
 from peerscope.operators.sequence import time_block
-from peerscope.sources.keyed_table import path_exists
+from peerscope.sources.keyed_table import by_folder, path_exists
 from peerscope.streaming.changelog import append_changes
 
 
@@ -84,7 +84,8 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int, fmt: str = "p
     after a failure rewrites exactly the partitions it wrote before.
     """
     (
-        df.withColumn("batch", F.lit(batch_id).cast("long"))
+        (by_folder(df, *partition_by) if partition_by else df)
+        .withColumn("batch", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("lineSep", "\n")

@@ -55,6 +55,15 @@ def test_export_stream_writes_each_event_once(spark, scratch):
     assert rows == [(1, "[INFO ]10:00:00,000, [t:B@1], m"), (2, "[FATAL]10:00:00,000, [t:B@1], m")]
 
 
+def test_export_stream_writes_few_files(spark, scratch):
+    source, out = os.path.join(scratch, "in7"), os.path.join(scratch, "out7")
+    _stage(spark, source, "slice-0", [_event(i, i, peer=i % 3) for i in range(60)])
+    assert runs.run_export_stream(spark, os.path.join(source, "slice-*"), out).count() == 60
+    for peer in range(3):
+        files = os.listdir(os.path.join(out, "text", f"peer_id={peer}", "batch=0"))
+        assert len([f for f in files if f.startswith("part-")]) == 1
+
+
 def test_restart_with_an_earlier_clock_loses_nothing(spark, scratch):
     source, out = os.path.join(scratch, "in4"), os.path.join(scratch, "out4")
     _stage(spark, source, "slice-0", [_event(1, 7200), _event(2, 7200)])
