@@ -16,6 +16,7 @@ from peerscope.session import fresh_dir
 from peerscope.plans.captured import dated_records
 from peerscope.plans.common import DISTINCT_EVENTS_SQL, PARSED_LINES_SQL, RENDER_SQL
 from peerscope.sources import tables
+from peerscope.sources.keyed_table import by_folder
 from peerscope.sources.text import log_write as write_lines, read_captures, read_text_folder
 
 _RENDER_COLS = ["peer_id", "ts", "level", "thread", "logger", "line_no", "message"]
@@ -64,7 +65,8 @@ def write_peer_logs_by_day(events: DataFrame, path: str, min_level: str = "INFO"
     """
     lines = export_lines(events, min_level)
     (
-        lines.write.mode("overwrite")
+        by_folder(lines, "peer_id", "day")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("peer_id", "day")
         .option("lineSep", "\n")

@@ -1,6 +1,7 @@
 """Batch exports: folders per peer and day, save modes, quarantine."""
 
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -42,3 +43,11 @@ def test_export_by_day_replaces_only_days_written(spark, scratch):
     write_peer_logs_by_day(spark.createDataFrame([_event(5, 3, message="new")], LOG_EVENTS), path)
     back = sorted((str(r["day"]), r["line"]) for r in read_by_day(spark, path).collect())
     assert back == [("2026-03-02", "[INFO ]08:30:15,123, [w:1:Z@7], m"), ("2026-03-03", "[INFO ]08:30:15,123, [w:1:Z@7], new")]
+
+
+def test_export_by_day_writes_few_files(spark, scratch):
+    """A day's lines go to one file, however many tasks held them."""
+    events = [_event(i, 2 + i % 2, peer=i % 3) for i in range(60)]
+    write_peer_logs_by_day(spark.createDataFrame(events, LOG_EVENTS).repartition(4), scratch)
+    folders = glob.glob(os.path.join(scratch, "peer_id=*", "day=*"))
+    assert [len(glob.glob(os.path.join(folder, "part-*"))) for folder in folders] == [1] * 6
