@@ -28,7 +28,7 @@ LINE_KEY = ("run_id", "line_pos")
 
 def merge_parsed_lines(batch_lines: DataFrame, root: str) -> int:
     """Parse a batch of captured lines and append it; of lines with one (run_id, line_pos) the newest counts."""
-    new = log_parse(batch_lines, keep=["run_id", "line_pos", "peer_id"]).select(*PARSED_COLUMNS)
+    new = log_parse(keyed_table.by_folder(batch_lines, "peer_id"), keep=["run_id", "line_pos", "peer_id"]).select(*PARSED_COLUMNS)
     return keyed_table.append(new, root, "peer_id")
 
 

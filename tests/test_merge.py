@@ -112,3 +112,13 @@ def test_compacted_events_keep_first_arrivals(spark, scratch):
     merge.compact_log_events(spark, root)
     assert sorted(merge.read_log_events(spark, root).collect()) == rows
     assert rows[0]["ingest_ts"].second == 5 and len(rows) == 4
+
+
+def test_line_merge_writes_one_file_for_each_peer(spark, scratch):
+    lines = [(run, pos, run % 3, f"line {pos}") for run in range(6) for pos in range(1, 9)]
+    batch = spark.createDataFrame(lines, "run_id long, line_pos int, peer_id int, line string").repartition(4)
+    version = merge.merge_parsed_lines(batch, scratch)
+    for peer in range(3):
+        files = os.listdir(os.path.join(scratch, f"peer_id={peer}", f"v={version}"))
+        assert len([f for f in files if f.startswith("part-")]) == 1
+    assert merge.read_parsed_lines(spark, scratch).count() == 48
