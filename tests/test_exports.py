@@ -48,6 +48,10 @@ def test_export_by_day_replaces_only_days_written(spark, scratch):
 def test_export_by_day_writes_few_files(spark, scratch):
     """A day's lines go to one file, however many tasks held them."""
     events = [_event(i, 2 + i % 2, peer=i % 3) for i in range(60)]
-    write_peer_logs_by_day(spark.createDataFrame(events, LOG_EVENTS).repartition(4), scratch)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as if there were too many lines for one task
+    try:
+        write_peer_logs_by_day(spark.createDataFrame(events, LOG_EVENTS), scratch)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     folders = glob.glob(os.path.join(scratch, "peer_id=*", "day=*"))
     assert [len(glob.glob(os.path.join(folder, "part-*"))) for folder in folders] == [1] * 6
