@@ -157,29 +157,26 @@ def line_anomaly_scoring(spark: SparkSession, root: str, parsed: DataFrame | Non
     """Surprise of each captured record line given its peer and logger, in nats.
 
     score = -ln P(template | peer, logger) - ln P(level | peer, logger), both
-    with add-one smoothing. All counts come from one grouping-sets aggregation
-    (one pass over the lines). Each combination of template and level is scored
-    once, and the lines look their score up by all four columns, so those of a
-    busy peer and logger are spread.
+    with add-one smoothing. The lines are parsed and masked once and stored. Those
+    of one peer, logger, template and level are counted together, and all other
+    counts are sums of these. Each combination is scored once, and the lines look
+    their score up by all four columns, so those of a busy peer and logger are
+    spread.
     """
-    rec = record_lines(spark, root, parsed).select(
+    stored = fresh_dir(spark, "record-lines")
+    record_lines(spark, root, parsed).select(
         "run_id", "line_pos", "peer_id", "logger", "level", message_template("message").alias("template")
-    )
+    ).write.parquet(stored)
+    schema = "run_id BIGINT, line_pos INT, peer_id INT, logger STRING, level STRING, template STRING"
+    rec = spark.read.schema(schema).parquet(stored)
     key = ["peer_id", "logger"]
-    sets = [[*key, "template", "level"], [*key, "template"], [*key, "level"], key]
-    counts = rec.groupingSets(sets, "peer_id", "logger", "template", "level").agg(
-        F.count(F.lit(1)).alias("c"), F.grouping_id().alias("g")
-    )
-    by_template = counts.where(F.col("g") == 1).select(
-        "peer_id", "logger", "template", F.col("c").alias("n_t")
-    )
-    by_level = counts.where(F.col("g") == 2).select("peer_id", "logger", "level", F.col("c").alias("n_l"))
-    by_key = counts.where(F.col("g") == 3).select("peer_id", "logger", F.col("c").alias("n"))
-    distinct_templates = by_template.groupBy("peer_id", "logger").agg(F.count(F.lit(1)).alias("k"))
+    counts = rec.groupBy(*key, "template", "level").agg(F.count(F.lit(1)).alias("c")).checkpoint()
+    by_template = counts.groupBy(*key, "template").agg(F.sum("c").alias("n_t"))
+    by_level = counts.groupBy(*key, "level").agg(F.sum("c").alias("n_l"))
+    by_key = by_template.groupBy(*key).agg(F.sum("n_t").alias("n"), F.count(F.lit(1)).alias("k"))
     kinds = (
-        counts.where(F.col("g") == 0)
-        .select(*key, "template", "level")
-        .join(by_key.join(distinct_templates, key), key)
+        counts.select(*key, "template", "level")
+        .join(by_key, key)
         .join(by_template, [*key, "template"])
         .join(by_level, [*key, "level"])
     )

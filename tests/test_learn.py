@@ -60,6 +60,12 @@ def test_line_scores_cover_record_lines(spark, data_dir):
     assert scored.where(F.col("score") <= 0).count() == 0
 
 
+def test_line_scores_parse_the_lines_once(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    files = learn.line_anomaly_scoring(spark, root).inputFiles()
+    assert files and not any("peer_lines" in file for file in files)
+
+
 def test_forecast_has_24_hours_per_peer(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     out = learn.log_volume_forecast(spark, root)
