@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from peerscope.functions.layout import strip_cr
+from peerscope.session import work_root
 from peerscope.sources.keyed_table import list_folders, path_exists
 
+# Most scan splits of captured files whose offsets are sent to every task, at some 200 bytes each.
+BROADCAST_SPLITS = 500_000
+
 SAVE_MODES = ("errorifexists", "error", "overwrite", "append", "ignore")
 
 
@@ -63,10 +67,10 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
 
     A text scan gives no line numbers, so positions are rebuilt from file
     offsets: each scan split (file, block start) yields its lines in file
-    order, a row number inside the split gives the local position, and a
-    running count over the splits of a file gives the offset. Every window
-    covers one split (bounded by ``spark.sql.files.maxPartitionBytes``), so a
-    huge capture is numbered by many tasks.
+    order and in one task, so ``monotonically_increasing_id`` counts them from
+    the split's first line, and a running count over the splits of a file gives the
+    offset. Only the splits' summaries are shuffled, unless there are very many,
+    and a huge capture is numbered by many tasks.
     """
     parts = T.StructType(
         [T.StructField("peer_id", T.IntegerType()), T.StructField("run_id", T.LongType())]
@@ -82,15 +86,16 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_seq"),
     )
-    local = raw.withColumn("_n", F.row_number().over(Window.partitionBy("_file", "_split").orderBy("_seq")))
-    sizes = raw.groupBy("_file", "_split").agg(F.count(F.lit(1)).alias("_cnt"))
+    splits = raw.groupBy("_file", "_split").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_seq").alias("_first"))
     before = F.sum("_cnt").over(
         Window.partitionBy("_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     )
-    offsets = sizes.select("_file", "_split", F.coalesce(before, F.lit(0)).alias("_off"))
-    return local.join(offsets, ["_file", "_split"]).select(
+    work_root(spark)
+    offsets = splits.select("_file", "_split", (F.coalesce(before, F.lit(0)) - F.col("_first") + 1).alias("_off")).checkpoint()
+    offsets = F.broadcast(offsets) if offsets.count() <= BROADCAST_SPLITS else offsets
+    return raw.join(offsets, ["_file", "_split"]).select(
         "run_id",
         "peer_id",
-        (F.col("_off") + F.col("_n")).cast("int").alias("line_pos"),
+        (F.col("_off") + F.col("_seq")).cast("int").alias("line_pos"),
         strip_cr(F.col("value")).alias("line"),
     )

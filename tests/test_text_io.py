@@ -90,6 +90,13 @@ def test_read_captures_recovers_positions(spark, scratch):
     assert [got[(78, i)][1] for i in (1, 2, 3)] == ["only", "", "blank above"]
 
 
+def test_captured_lines_are_numbered_where_they_are_read(spark, scratch):
+    runs = os.path.join(scratch, "runs")
+    _write(os.path.join(runs, "peer_id=4", "run_id=77", "part-0.txt"), f"{CLASSPATH}\n{STARTED}\n".encode())
+    plan = read_captures(spark, runs)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "hashpartitioning" not in plan
+
+
 def test_a_folder_without_lines_is_an_empty_table(spark, scratch):
     path = os.path.join(scratch, "nothing")
     nothing = spark.createDataFrame([], "peer_id INT, line STRING")
