@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from peerscope.plans import streams
 from peerscope.schema import LOG_EVENTS
@@ -109,3 +110,14 @@ def test_table_kept_as_a_folder_of_files(spark, scratch, name):
     # Made-up deliveries: five errors, the first of them again two hours later.
     _stage(spark, scratch, "log_events.parquet", [_event(i, i, level="ERROR") for i in range(1, 6)] + [_event(1, 7200, level="ERROR")])
     assert sorted(tuple(r) for r in getattr(streams, name)(spark, scratch).collect()) == FOLDER_JOBS[name]
+
+
+def test_long_captures_are_dealt_to_several_tasks(spark, scratch):
+    source = os.path.join(scratch, "captures")
+    for run in range(64):
+        os.makedirs(os.path.join(source, f"peer_id=1/run_id={run}"))
+        with open(os.path.join(source, f"peer_id=1/run_id={run}/part-0.txt"), "w") as f:
+            f.write(("x" * 99 + "\n") * (10_000 if run % 16 == 0 else 1))
+    lines = runs.run_ingest_stream(spark, source, os.path.join(scratch, "ingested"))
+    by_task = [r["count"] for r in lines.groupBy(F.input_file_name()).count().collect()]
+    assert sum(by_task) == 40_060 and max(by_task) < 20_000
