@@ -16,25 +16,32 @@ is at them; :func:`replaced_files` names them.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from peerscope.plans.common import small
 from peerscope.plans.export import EXPORT_PEER_LOGS_SQL
-from peerscope.session import work_root
+from peerscope.session import small_file_session, work_root
 from peerscope.sources.keyed_table import begin, commit, commits
 
 TARGET_SIZE = 128 * 1024 * 1024
+# Most files that a reader opens by name; their names pass through the driver.
+NAMED_FILES = 10_000
 
 
 def _area(path: str) -> str:
     return f"{path.rstrip('/')}/_compacted"
 
 
-def _scan(spark: SparkSession, path: str, runs: set[int], source: str) -> DataFrame:
-    """All files of the export and of ``runs``, whatever folders lie below those of the peers."""
-    reader = spark.read.format(source).option("recursiveFileLookup", "true").option("lineSep", "\n")
-    return reader.load([path, *(f"{_area(path)}/run={i}" for i in sorted(runs))])
+def _folders(path: str, runs: set[int]) -> list[str]:
+    return [path, *(f"{_area(path)}/run={i}" for i in sorted(runs))]
+
+
+def _scan(spark: SparkSession, places: list[str], source: str) -> DataFrame:
+    """All files at or below ``places``, whatever folders lie below those of the peers."""
+    return spark.read.format(source).option("recursiveFileLookup", "true").option("lineSep", "\n").load(places)
 
 
 def _file() -> Column:
@@ -54,18 +61,38 @@ def replaced_files(spark: SparkSession, path: str, runs: set[int] | None = None)
     return spark.read.schema("file string, piece long").parquet(*(f"{_area(path)}/replaced/run={i}" for i in sorted(runs)))
 
 
+def _left(spark: SparkSession, path: str, runs: set[int]) -> list[str]:
+    """What to read for the files that ``runs`` have not replaced: their names if they are few, else all folders."""
+    work_root(spark)
+    spark = small_file_session(spark)
+    files = _scan(spark, _folders(path, runs), "binaryFile").select(_file(), "path")
+    files = files.join(small(replaced_files(spark, path, runs)), "file", "left_anti").checkpoint()
+    if not 0 < files.count() <= NAMED_FILES:
+        return _folders(path, runs)
+    return [re.sub(r"([\\\[\]{}*?])", r"\\\1", row["path"]) for row in files.collect()]
+
+
 def read_compacted(spark: SparkSession, path: str) -> DataFrame:
     """Every physical line of the export as ``peer_id, line``, from old or new files, never both.
 
     Lines end at LF only. Files that arrived since the last run are read as they are.
+    Replaced files are not opened, unless very many others are left.
     """
     runs = commits(spark, _area(path))
-    lines = _scan(spark, path, runs, "text").select(_file(), F.col("value").alias("line"))
+    places = _left(spark, path, runs) if runs else [path]
+    lines = _scan(spark, places, "text").select(_file(), F.col("value").alias("line"))
     if runs:
         lines = lines.join(small(replaced_files(spark, path, runs)), "file", "left_anti")
     return lines.where("file != ''").select(_peer(), "line")
 
 
+def _lines_of_file() -> Column:
+    """A whole file's text as the text reader sees it: without a byte order mark and without its last LF."""
+    text = F.col("content")
+    text = F.when(F.startswith(text, F.lit(b"\xef\xbb\xbf")), F.substring(text, 4, 1 << 30)).otherwise(text)
+    return F.when(F.endswith(text, F.lit(b"\n")), F.substring(text, F.lit(1), F.octet_length(text) - 1)).otherwise(text).cast("string")
+
+
 def compact_peer_logs(spark: SparkSession, path: str, target_size: int = TARGET_SIZE) -> int | None:
     """Rewrite each peer's small files into files of about ``target_size`` bytes.
 
@@ -76,10 +103,12 @@ def compact_peer_logs(spark: SparkSession, path: str, target_size: int = TARGET_
     folder must not overlap in time.
     """
     work_root(spark)
+    spark = small_file_session(spark)
     area = _area(path)
     runs = commits(spark, area)
-    files = _scan(spark, path, runs, "binaryFile").select(_file(), F.col("_metadata.file_size").alias("size"))
-    files = files.where((F.col("file") != "") & (F.col("size") * 2 < target_size))
+    size = F.col("_metadata.file_size")
+    found = _scan(spark, _folders(path, runs), "binaryFile").where(size * 2 < target_size)
+    files = found.select(_file(), size.alias("size")).where("file != ''")
     files = files.join(small(replaced_files(spark, path, runs)), "file", "left_anti").withColumn("peer_id", _peer())
     before = F.sum("size").over(Window.partitionBy("peer_id").orderBy("file").rowsBetween(Window.unboundedPreceding, -1))
     pieces = files.withColumn("piece", F.floor(F.coalesce(before, F.lit(0)) / target_size))
@@ -90,9 +119,12 @@ def compact_peer_logs(spark: SparkSession, path: str, target_size: int = TARGET_
 
     run = begin(spark, area)
     chosen.write.parquet(f"{area}/replaced/run={run}")
-    lines = _scan(spark, path, runs, "text").where(F.col("_metadata.file_size") * 2 < target_size)
-    lines = lines.select(_file(), "value").join(small(chosen), "file").select(_peer(), "piece", "value")
-    lines = lines.repartition("peer_id", "piece")
+    # The text reader takes several times as long to open a file, but only it unpacks compressed ones.
+    if chosen.where("file NOT LIKE '%.txt'").isEmpty():
+        lines = found.where("length > 0").select(_file(), _lines_of_file().alias("value"))
+    else:
+        lines = _scan(spark, _folders(path, runs), "text").where(size * 2 < target_size).select(_file(), "value")
+    lines = lines.join(small(chosen), "file").select(_peer(), "piece", "value").repartition("peer_id", "piece")
     lines.write.partitionBy("peer_id", "piece").option("lineSep", "\n").text(f"{area}/run={run}")
     commit(spark, area, run)
     return run

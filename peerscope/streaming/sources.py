@@ -6,24 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from peerscope.schema import LOG_EVENTS
-
-# Captures are many files of very different length. Spark counts 4 MB for opening one, which deals
-# tasks nearly equal numbers of files, so that one task gets all the long ones; and it lists each
-# of a micro-batch's files in a task of its own.
-MANY_SMALL_FILES = {
-    "spark.sql.files.openCostInBytes": str(64 * 1024),
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
-}
-
-
-def _session_for_small_files(spark: SparkSession) -> SparkSession:
-    """A session like ``spark``, which stays as it is, that deals small files to tasks by their bytes."""
-    session = spark.newSession()
-    for key, value in {**spark.conf.getAll, **MANY_SMALL_FILES}.items():
-        if session.conf.isModifiable(key):
-            session.conf.set(key, value)
-    return session
-
+from peerscope.session import small_file_session
 
 def event_stream(
     spark: SparkSession, folder: str, glob: str | None = None, max_files_per_trigger: int | None = None
@@ -40,7 +23,7 @@ def event_stream(
 def capture_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of captured stdout files appearing under ``folder/peer_id=<n>/``, split at LF only."""
     schema = T.StructType([T.StructField("value", T.StringType()), T.StructField("peer_id", T.IntegerType())])
-    reader = _session_for_small_files(spark).readStream.schema(schema).option("lineSep", "\n")
+    reader = small_file_session(spark).readStream.schema(schema).option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.text(folder)

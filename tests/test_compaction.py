@@ -1,6 +1,7 @@
 """Compaction of text exports: the same lines at any time, few files, safe to interrupt and repeat."""
 
 import glob
+import gzip
 import os
 from collections import Counter
 
@@ -57,6 +58,28 @@ def test_lines_stay_the_same_through_runs(spark, scratch, monkeypatch):
     assert _lines(spark, path) == before + Counter({(2, "late"): 1})
 
 
+def test_replaced_files_are_not_opened_again(spark, scratch):
+    path = os.path.join(scratch, "export")
+    for i in range(20):
+        _write(path, f"peer_id={i % 2}/hour={i}/part-0.txt", f"\ufeffline {i}\n\n")
+    before = _lines(spark, path)
+    compact_peer_logs(spark, path)
+    _write(path, "peer_id=1/hour=[20]/part-0.txt", "late\n")
+    read = read_compacted(spark, path)
+    texts = [f for f in read.inputFiles() if f.endswith(".txt")]
+    assert len(texts) == 3 and Counter(map(tuple, read.collect())) == before + Counter({(1, "late"): 1})
+
+
+def test_compressed_files_are_unpacked(spark, scratch):
+    path = os.path.join(scratch, "export")
+    for i in range(4):
+        _write(path, f"peer_id=1/hour={i}/part-0.txt", "plain\n")
+        with gzip.open(f"{path}/peer_id=1/hour={i}/part-1.txt.gz", "wt") as f:
+            f.write("packed\n")
+    compact_peer_logs(spark, path)
+    assert _lines(spark, path) == {(1, "plain"): 4, (1, "packed"): 4}
+
+
 def test_empty_export(spark, scratch):
     assert compact_peer_logs(spark, scratch) is None
     assert read_compacted(spark, scratch).collect() == []
