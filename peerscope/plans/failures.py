@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from peerscope.functions.levels import ERROR_LEVELS
@@ -72,7 +72,7 @@ def failure_rate_by_jar(spark: SparkSession, root: str, parsed: DataFrame | None
 
 
 def crash_signatures(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
-    """``run_id, started_at, signature``: digests of the error templates of each failed run, rarest first."""
+    """``run_id, started_at, signature``: numbers of the error templates of each failed run, rarest first."""
     failed = tables.peer_runs(spark, root).where("exit_code != 0").select("run_id", "started_at")
     received = tables.log_events(spark, root).select("run_id", "level", F.substring_index("message", "\n", 1).alias("message"))
     printed = record_lines(spark, root, parsed).select("run_id", "level", "message")
@@ -80,49 +80,82 @@ def crash_signatures(spark: SparkSession, root: str, parsed: DataFrame | None =
     digest = F.unhex(F.md5(message_template("message"))).alias("template")
     seen = errors.select("run_id", digest).distinct().join(failed, "run_id").checkpoint()
     often = seen.groupBy("template").agg(F.count(F.lit(1)).alias("often"))
-    ranked = F.sort_array(F.collect_list(F.struct("often", "template")))["template"].alias("signature")
+    often = often.withColumn("number", F.monotonically_increasing_id()).checkpoint()
+    ranked = F.sort_array(F.collect_list(F.struct("often", "number")))["number"].alias("signature")
     return seen.join(often, "template").groupBy("run_id", "started_at").agg(ranked)
 
 
+# Earlier runs with one template that are compared first.
+LATEST = 12
+SKETCH_WORDS = 4
+# Parts that the runs with one template are dealt to.
+PARTS = 16
+
+
+def sketch(numbers: Column) -> list[Column]:
+    """One bit for each of ``numbers``, in ``SKETCH_WORDS`` words of 64; several may share a bit."""
+    bit = lambda x: F.pmod(F.xxhash64(x), F.lit(64 * SKETCH_WORDS))
+    word = lambda w: F.filter(numbers, lambda x: F.floor(bit(x) / 64) == w)
+    mask = lambda x: F.call_function("shiftleft", F.lit(1).cast("long"), (bit(x) % 64).cast("int"))
+    return [F.aggregate(word(w), F.lit(0).cast("long"), lambda a, x: a.bitwiseOR(mask(x))).alias(f"bits_{w}") for w in range(SKETCH_WORDS)]
+
+
+def most_shared() -> Column:
+    """No run shares more templates with its match: each bit that only one of them has is a template that the other lacks."""
+    lacks = lambda a, b: sum(F.bit_count(F.col(f"{a}bits_{w}").bitwiseAND(F.bitwise_not(f"{b}bits_{w}"))) for w in range(SKETCH_WORDS))
+    return F.least(F.col("size") - lacks("", "match_"), F.col("match_size") - lacks("match_", ""))
+
+
 def similar_crashes(spark: SparkSession, root: str, k: int = 3, parsed: DataFrame | None = None) -> DataFrame:
     """For each failed run, the ``k`` earlier failures whose error templates are most like its own.
 
-    The latest earlier runs with the same signature, or with one of its
-    templates, come first. If ``k`` of them are equal, the search ends there.
+    The latest earlier runs of the day with the same signature, or with one of
+    its templates, come first. If ``k`` of them are equal, the search ends there.
     Otherwise the least similar of the best ``k`` sets a bound: whatever reaches
     it has one of the run's rarest templates, so that the common ones are
-    hardly ever looked up.
+    seldom looked up, and a sketch of both signatures leaves out most of the
+    runs found that way before the signatures themselves are compared.
     """
     work_root(spark)
-    runs = crash_signatures(spark, root, parsed).withColumn("size", F.size("signature")).checkpoint()
+    runs = crash_signatures(spark, root, parsed).select("*", F.size("signature").alias("size"), *sketch(F.col("signature"))).checkpoint()
     matches = runs.select(*[F.col(c).alias(f"match_{c}") for c in runs.columns])
     best_first = [F.desc("similarity"), F.desc("match_started_at"), F.asc("match_run_id")]
 
     def best(pairs: DataFrame) -> DataFrame:
         """The ``k`` most similar of each run's ``pairs``."""
         shared = F.size(F.array_intersect("signature", "match_signature")).cast("long")
-        pairs = pairs.join(runs, "run_id").join(matches, "match_run_id").where("match_started_at < started_at")
+        pairs = pairs.join(runs.select("run_id", "started_at", "size", "signature"), "run_id")
+        pairs = pairs.join(matches.select("match_run_id", "match_started_at", "match_size", "match_signature"), "match_run_id")
+        pairs = pairs.where("match_started_at < started_at")
         pairs = pairs.withColumn("n_shared", shared).withColumn("n_either", F.col("size") + F.col("match_size") - F.col("n_shared"))
         pairs = pairs.where("n_shared > 0").withColumn("similarity", F.col("n_shared") / F.col("n_either"))
         ranked = pairs.withColumn("rank", F.row_number().over(Window.partitionBy("run_id").orderBy(*best_first)))
-        return ranked.where(F.col("rank") <= k).select("run_id", "rank", "match_run_id", "n_shared", "n_either", "similarity")
+        return ranked.where(F.col("rank") <= k).select(
+            "run_id", "rank", "match_run_id", "match_started_at", "n_shared", "n_either", "similarity"
+        )
 
-    whole = F.unhex(F.md5(F.array_join(F.transform("signature", F.hex), "")))
+    whole = F.xxhash64("signature")
     keys = runs.select("run_id", "started_at", F.explode(F.concat("signature", F.array(whole))).alias("key"))
     latest = Window.partitionBy("key", time_block("started_at", 24 * HOUR_US)).orderBy("started_at", F.desc("run_id"))
-    near = keys.select("run_id", F.array(*[F.lag("run_id", i).over(latest) for i in range(1, k + 1)]).alias("near"))
+    near = keys.select("run_id", F.array(*[F.lag("run_id", i).over(latest) for i in range(1, max(k, LATEST) + 1)]).alias("near"))
     near = near.select("run_id", F.explode("near").alias("match_run_id"))
     near = best(near.where("match_run_id IS NOT NULL").distinct()).checkpoint()
 
-    kth = near.where(F.col("rank") == k).select("run_id", F.col("n_shared").alias("bound"), F.col("n_either").alias("of"))
+    kth = near.where(F.col("rank") == k).select("run_id", F.col("n_shared").alias("bound"), F.col("n_either").alias("of"), F.col("match_started_at").alias("since"))
     bounded = runs.join(kth, "run_id", "left").fillna({"bound": 0, "of": 1})
     # A run that is similar enough shares at least this many of the templates, so it has one of the others or the next.
     needed = F.greatest(F.lit(1), F.ceil(F.col("bound") * F.col("size") / F.col("of") - 1e-9))
     rarest = F.slice("signature", F.lit(1), (F.col("size") - needed + 1).cast("int"))
-    asked = bounded.where("bound < of").select("run_id", "started_at", "size", "bound", "of", F.explode(rarest).alias("key"))
-    had = matches.select("match_run_id", "match_started_at", "match_size", F.explode("match_signature").alias("key"))
-    close = "match_started_at < started_at AND least(size, match_size) * of >= bound * greatest(size, match_size)"
-    found = best(asked.join(had, "key").where(close).select("run_id", "match_run_id").distinct())
+    bits = [f"bits_{w}" for w in range(SKETCH_WORDS)]
+    # Every part of the matches meets every run that asks, so that no template's pairs are all in one task.
+    asked = bounded.where("bound < of").select("run_id", "started_at", "size", "bound", "of", "since", *bits, F.explode(rarest).alias("key"))
+    asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))).repartition(PARTS * 4, "key", "part")
+    had = matches.select("match_run_id", "match_started_at", "match_size", *[f"match_{b}" for b in bits], F.explode("match_signature").alias("key"))
+    had = had.withColumn("part", F.pmod(F.hash("match_run_id"), F.lit(PARTS))).repartition(PARTS * 4, "key", "part")
+    reached = most_shared() * F.col("of") - F.col("bound") * (F.col("size") + F.col("match_size") - most_shared())
+    later = F.col("since").isNull() | (F.col("match_started_at") >= F.col("since"))
+    close = (F.col("match_started_at") < F.col("started_at")) & ((reached > 0) | ((reached == 0) & later))
+    found = best(asked.join(had, ["key", "part"]).where(close).select("run_id", "match_run_id").distinct())
     same = near.join(kth.where("bound = of"), "run_id", "left_semi")
     return found.union(same).select("run_id", "rank", "match_run_id", "n_shared", "similarity")
 
